@@ -132,3 +132,85 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, now: dt.datetime | s
         .unionByName(hist_rows(sums, "comment_sum_hist", "comment_sum"))
         .unionByName(hist_rows(hourly, "fetch_time_hist", "fetch_time_mean"))
     )
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) stating what the jobs above return with their default parameters.
+# Buckets are computed from epoch microseconds, so the session time zone
+# does not matter; ``make_timestamp`` returns UTC wall-clock timestamps.
+
+
+def _series_sql(width_us: int, agg: str) -> str:
+    return f"""
+WITH p AS (SELECT epoch_us(time) AS us, * FROM metric_points WHERE measurement = 'submissions'),
+b AS (SELECT us - (us % {width_us}) AS b, {agg} AS val FROM p GROUP BY 1),
+g AS (SELECT unnest(generate_series((SELECT min(b) FROM b), (SELECT max(b) FROM b), {width_us})) AS b)
+SELECT g.b AS b, b.val AS val FROM g LEFT JOIN b ON b.b = g.b
+"""
+
+
+def _histogram_sql(series: str, zero_fill: bool = False) -> str:
+    v = "coalesce(val, 0)" if zero_fill else "val"
+    return f"""
+WITH s AS ({series}),
+v AS (SELECT CAST({v} AS DOUBLE) AS v FROM s WHERE {v} IS NOT NULL),
+st AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
+bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(10) r(i), st WHERE st.lo IS NOT NULL AND (i = 0 OR st.hi > st.lo)),
+c AS (SELECT CASE WHEN hi = lo THEN 0 ELSE least(CAST(floor((v - lo) * 10 / (hi - lo)) AS INTEGER), 9) END AS bin,
+             count(*) AS n
+      FROM v, st GROUP BY 1)
+SELECT bins.bin, st.lo + bins.bin * (st.hi - st.lo) / 10 AS bin_lo,
+       st.lo + (bins.bin + 1) * (st.hi - st.lo) / 10 AS bin_hi, CAST(coalesce(c.n, 0) AS BIGINT) AS buckets
+FROM bins CROSS JOIN st LEFT JOIN c ON c.bin = bins.bin
+"""
+
+
+_TEN_MIN_US = 600_000_000
+_HOUR_US = 3_600_000_000
+
+POST_COUNT_10M_SQL = f"""
+SELECT make_timestamp(b) AS bucket_start, CAST(coalesce(val, 0) AS BIGINT) AS post_count
+FROM ({_series_sql(_TEN_MIN_US, 'count(post_id)')}) ORDER BY 1
+"""
+
+COMMENT_SUM_10M_SQL = f"""
+SELECT make_timestamp(b) AS bucket_start, CAST(val AS BIGINT) AS comment_sum
+FROM ({_series_sql(_TEN_MIN_US, 'sum(num_comments)')}) ORDER BY 1
+"""
+
+FETCH_TIME_MEAN_10M_SQL = f"""
+SELECT make_timestamp(b) AS bucket_start, val AS fetch_time_mean
+FROM ({_series_sql(_TEN_MIN_US, 'avg(exec_time)')}) ORDER BY 1
+"""
+
+BUCKET_GAP_FILL_SQL = f"""
+WITH p AS (SELECT epoch_us(time) AS us, * FROM metric_points WHERE measurement = 'submissions'),
+b AS (SELECT us - (us % {_TEN_MIN_US}) AS b, count(post_id) AS n, sum(num_comments) AS s FROM p GROUP BY 1),
+g AS (SELECT unnest(generate_series((SELECT min(b) FROM b), (SELECT max(b) FROM b), {_TEN_MIN_US})) AS b)
+SELECT make_timestamp(g.b) AS bucket_start, CAST(coalesce(b.n, 0) AS BIGINT) AS post_count,
+       CAST(b.s AS BIGINT) AS comment_sum
+FROM g LEFT JOIN b ON b.b = g.b ORDER BY 1
+"""
+
+POST_COUNT_HISTOGRAM_SQL = _histogram_sql(_series_sql(_TEN_MIN_US, "count(post_id)"), zero_fill=True)
+COMMENT_SUM_HISTOGRAM_SQL = _histogram_sql(_series_sql(_TEN_MIN_US, "sum(num_comments)"))
+FETCH_TIME_HISTOGRAM_SQL = _histogram_sql(_series_sql(_HOUR_US, "avg(exec_time)"))
+
+SERIES_SUMMARY_SQL = f"""
+SELECT 'post_count_10m' AS series, CAST(min(coalesce(val, 0)) AS DOUBLE) AS min_value,
+       CAST(max(coalesce(val, 0)) AS DOUBLE) AS max_value, avg(coalesce(val, 0)) AS mean_value
+FROM ({_series_sql(_TEN_MIN_US, 'count(post_id)')})
+UNION ALL
+SELECT 'comment_sum_10m', CAST(min(val) AS DOUBLE), CAST(max(val) AS DOUBLE), avg(val)
+FROM ({_series_sql(_TEN_MIN_US, 'sum(num_comments)')})
+UNION ALL
+SELECT 'fetch_time_mean_10m', min(val), max(val), avg(val) FROM ({_series_sql(_TEN_MIN_US, 'avg(exec_time)')})
+UNION ALL
+SELECT 'fetch_time_mean_1h', min(val), max(val), avg(val) FROM ({_series_sql(_HOUR_US, 'avg(exec_time)')})
+"""
+
+TIME_RANGE_FILTER_SQL = """
+SELECT * FROM metric_points
+WHERE time >= (SELECT max(time) FROM metric_points) - INTERVAL 6 HOUR
+  AND time <= (SELECT max(time) FROM metric_points)
+"""

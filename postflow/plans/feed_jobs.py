@@ -195,3 +195,129 @@ def poll_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).join(prev, "clock_id")
     out = listing.listings_at_clocks(posts, clocks)
     return out.select(F.col("clock_id").alias("poll_id"), "subreddit", "id", "created_utc")
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) stating what the jobs above return with their default parameters.
+# The tests compare each job with its statement.
+
+_WS = r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+TEXT_LENGTHS_SQL = """
+SELECT id, CAST(length(title) AS BIGINT) AS title_length,
+       CAST(length(title) + length(selftext) AS BIGINT) AS post_length
+FROM submission_feed
+"""
+
+QUOTE_ESCAPE_SQL = """
+SELECT id, title, replace(title, '''', '''''') AS stored_title FROM submission_feed
+"""
+
+SUBMISSION_SCAN_SQL = """
+SELECT f.* FROM submission_feed f
+WHERE f.subreddit IN (SELECT subreddit FROM channels WHERE active)
+"""
+
+POST_RECORD_SQL = """
+SELECT id AS post_id, url, author AS author_name, subreddit AS subreddit_name, title AS post_title,
+       selftext AS post_text, CAST(NULL AS DOUBLE[]) AS post_text_embedding,
+       CAST(length(title) + length(selftext) AS BIGINT) AS post_length, score AS num_votes,
+       over_18 AS is_nsfw, num_comments, num_crossposts AS num_shares,
+       created_utc AS post_timestamp, exec_time
+FROM submission_feed WHERE author IS NOT NULL
+"""
+
+METRIC_RECORD_SQL = """
+SELECT id AS post_id, replace(title, '''', '''''') AS post_title, CAST(length(title) AS BIGINT) AS post_title_length,
+       author AS post_author, score AS post_score, url AS post_url, ups AS num_ups, downs AS num_downs,
+       num_crossposts AS num_shares, num_comments, created_utc AS post_timestamp, exec_time
+FROM submission_feed WHERE author IS NOT NULL
+"""
+
+RECENCY_FILTER_SQL = """
+SELECT * FROM submission_feed
+WHERE created_utc > (SELECT max(created_utc) FROM submission_feed) - 60.0
+"""
+
+HIGH_WATER_FILTER_SQL = """
+SELECT * FROM submission_feed
+WHERE (SELECT max(post_timestamp) FROM metric_points) IS NULL
+   OR created_utc > (SELECT max(post_timestamp) FROM metric_points)
+"""
+
+LATEST_TIMESTAMP_SQL = """
+SELECT max(post_timestamp) AS latest FROM metric_points
+"""
+
+LATEST_POST_SNAPSHOT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS fetch_count,
+         row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, score DESC, ups DESC,
+                            num_comments DESC, exec_time DESC) AS rn
+  FROM submission_feed)
+WHERE rn = 1
+"""
+
+NEWEST_POSTS_SQL = """
+WITH d AS (SELECT DISTINCT id, created_utc FROM submission_feed WHERE subreddit = 'AskAnything'),
+r AS (SELECT id, created_utc, row_number() OVER (ORDER BY created_utc DESC, id) AS position FROM d)
+SELECT CAST(position AS INTEGER) AS position, id, created_utc FROM r WHERE position <= 20
+"""
+
+NEWEST_PER_CHANNEL_SQL = """
+WITH c AS (SELECT subreddit, poll_limit FROM channels WHERE active),
+d AS (SELECT DISTINCT f.subreddit, f.id, f.created_utc FROM submission_feed f JOIN c USING (subreddit)),
+r AS (SELECT d.*, c.poll_limit,
+             row_number() OVER (PARTITION BY d.subreddit ORDER BY created_utc DESC, id) AS position
+      FROM d JOIN c USING (subreddit))
+SELECT subreddit, CAST(position AS INTEGER) AS position, id, created_utc FROM r WHERE position <= poll_limit
+"""
+
+_ACCEPTED = """
+WITH c AS (SELECT subreddit, poll_limit FROM channels WHERE active),
+clock AS (SELECT max(created_utc) AS now FROM submission_feed),
+d AS (SELECT DISTINCT f.subreddit, f.id, f.created_utc FROM submission_feed f JOIN c USING (subreddit), clock
+      WHERE f.created_utc <= clock.now),
+r AS (SELECT d.*, c.poll_limit,
+             row_number() OVER (PARTITION BY d.subreddit ORDER BY created_utc DESC, id) AS position
+      FROM d JOIN c USING (subreddit)),
+accepted AS (SELECT subreddit, id, created_utc FROM r, clock
+             WHERE position <= poll_limit AND created_utc > clock.now - 60.0)
+"""
+
+POLL_CHANNELS_SQL = _ACCEPTED + "SELECT subreddit, id, created_utc FROM accepted"
+
+SUBMISSION_LOOKUP_SQL = _ACCEPTED + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT f.*, row_number() OVER (PARTITION BY f.id ORDER BY f.fetched_at DESC, f.score DESC, f.ups DESC,
+                                 f.num_comments DESC, f.exec_time DESC) AS rn
+  FROM submission_feed f WHERE f.id IN (SELECT id FROM accepted))
+WHERE rn = 1
+"""
+
+NEW_POST_COUNTS_SQL = _ACCEPTED + """
+SELECT ch.subreddit, CAST(count(a.id) AS BIGINT) AS new_posts
+FROM channels ch LEFT JOIN accepted a ON a.subreddit = ch.subreddit
+GROUP BY ch.subreddit
+"""
+
+_TICK_LISTINGS = """
+WITH c AS (SELECT subreddit, poll_limit FROM channels WHERE active),
+t AS (SELECT poll_id, epoch_us(started_at) / 1000000.0 AS now, interval_s,
+             lag(epoch_us(started_at) / 1000000.0) OVER (ORDER BY started_at, poll_id) AS prev_now
+      FROM poll_ticks WHERE started_at IS NOT NULL),
+d AS (SELECT DISTINCT f.subreddit, f.id, f.created_utc FROM submission_feed f JOIN c USING (subreddit)),
+l AS (SELECT t.poll_id, t.now, t.interval_s, t.prev_now, d.subreddit, d.id, d.created_utc, c.poll_limit,
+             row_number() OVER (PARTITION BY t.poll_id, d.subreddit ORDER BY d.created_utc DESC, d.id) AS position
+      FROM t JOIN d ON d.created_utc <= t.now JOIN c ON c.subreddit = d.subreddit)
+"""
+
+POLL_TICK_BACKFILL_SQL = _TICK_LISTINGS + """
+SELECT poll_id, subreddit, id, created_utc, CAST(position AS INTEGER) AS position
+FROM l WHERE position <= poll_limit AND created_utc > now - interval_s
+"""
+
+POLL_HISTORY_REPLAY_SQL = _TICK_LISTINGS + """
+SELECT poll_id, subreddit, id, created_utc
+FROM l WHERE position <= poll_limit AND (prev_now IS NULL OR created_utc > prev_now)
+"""

@@ -97,3 +97,54 @@ def least_squares_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
         "dataset", "size_rank", "row_count", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         "intercept", "slope", "sse",
     ).orderBy("size_rank")
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) stating what the jobs above return. The tests compare each job
+# with its statement.
+
+_LINES = """
+WITH m AS (SELECT dataset, regr_count(y, x) AS n, regr_avgx(y, x) AS mean_x, regr_avgy(y, x) AS mean_y,
+                  regr_sxx(y, x) AS sxx, regr_sxy(y, x) AS sxy
+           FROM xy_points GROUP BY dataset),
+l AS (SELECT *, CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope FROM m)
+"""
+
+OLS_MOMENTS_SQL = _LINES + "SELECT dataset, CAST(n AS BIGINT) AS n, mean_x, mean_y, sxx, sxy FROM m"
+
+OLS_FIT_SQL = _LINES + "SELECT dataset, CAST(n AS BIGINT) AS n, mean_y - slope * mean_x AS intercept, slope FROM l"
+
+OLS_PREDICT_SQL = _LINES + """
+SELECT p.dataset, p.x, p.y, l.mean_y + l.slope * (p.x - l.mean_x) AS prediction
+FROM xy_points p LEFT JOIN l ON l.dataset = p.dataset
+"""
+
+_SSE = _LINES + """,
+r AS (SELECT p.dataset, sum(((p.y - l.mean_y) - l.slope * (p.x - l.mean_x)) ^ 2) AS sse
+      FROM xy_points p JOIN l ON l.dataset = p.dataset
+      WHERE p.x IS NOT NULL AND p.y IS NOT NULL GROUP BY p.dataset)
+"""
+
+OLS_SSE_SQL = _SSE + """
+SELECT l.dataset, CASE WHEN l.slope IS NOT NULL THEN r.sse END AS sse FROM l LEFT JOIN r ON r.dataset = l.dataset
+"""
+
+REGRESSION_RMSE_SQL = _SSE + """
+SELECT l.dataset, CAST(l.n AS BIGINT) AS n, CASE WHEN l.slope IS NOT NULL THEN sqrt(r.sse / l.n) END AS rmse
+FROM l LEFT JOIN r ON r.dataset = l.dataset
+"""
+
+DATASET_CATALOG_SQL = """
+SELECT dataset, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(row_number() OVER (ORDER BY count(*), dataset) AS INTEGER) AS size_rank
+FROM xy_points GROUP BY dataset
+"""
+
+LEAST_SQUARES_EXPERIMENT_SQL = _SSE + """,
+k AS (SELECT dataset, CAST(count(*) AS BIGINT) AS row_count,
+             CAST(row_number() OVER (ORDER BY count(*), dataset) AS INTEGER) AS size_rank
+      FROM xy_points GROUP BY dataset)
+SELECT k.dataset, k.size_rank, k.row_count, CAST(l.n AS BIGINT) AS n, l.mean_y - l.slope * l.mean_x AS intercept,
+       l.slope, CASE WHEN l.slope IS NOT NULL THEN r.sse END AS sse
+FROM k JOIN l ON l.dataset = k.dataset LEFT JOIN r ON r.dataset = k.dataset
+"""

@@ -118,3 +118,64 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_balance_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As the class balance, from mergeable distinct-count sketches (within 5%)."""
     return sampling.class_balance(split_posts(_store(spark, tables_dir)), approximate=True)
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) stating what the jobs above return. The tests compare each job
+# with its statement.
+
+_TOKEN = (
+    r"[^\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+)
+_SPLIT = "CASE WHEN CAST(concat('0x', substr(md5(concat('1234:', post_id)), 1, 8)) AS BIGINT) < 3221225472 THEN 'train' ELSE 'test' END"
+_FLAG = (
+    "CASE WHEN is_nsfw IN ('N', 'false') THEN 'False' WHEN is_nsfw IN ('Y', 'true') THEN 'True' ELSE is_nsfw END"
+)
+
+POST_STORE_SCAN_SQL = "SELECT * FROM post_store"
+
+FULL_TEXT_SQL = "SELECT _id, post_title || ' ' || post_text AS text FROM post_store"
+
+WHITESPACE_TOKENS_SQL = f"""
+SELECT _id, regexp_extract_all(post_title || ' ' || post_text, '{_TOKEN}') AS tokens FROM post_store
+"""
+
+FLAG_NORMALIZE_SQL = f"SELECT _id, is_nsfw AS raw, {_FLAG} AS is_nsfw FROM post_store"
+
+TRAINING_PROJECTION_SQL = f"""
+SELECT post_id, subreddit_name, {_FLAG} AS is_nsfw, post_length, num_votes, num_comments, num_shares,
+       post_text_embedding
+FROM post_store
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"SELECT _id, post_id, {_SPLIT} AS split FROM post_store"
+
+CLASS_BALANCE_SQL = f"""
+WITH s AS (SELECT post_id, subreddit_name, {_SPLIT} AS split FROM post_store),
+c AS (SELECT split, subreddit_name, CAST(count(DISTINCT post_id) AS BIGINT) AS post_count FROM s GROUP BY 1, 2)
+SELECT split, subreddit_name, post_count,
+       round(100.0 * post_count / sum(post_count) OVER (PARTITION BY split), 2) AS percentage
+FROM c
+"""
+
+TOKEN_VECTOR_LOOKUP_SQL = f"""
+WITH t AS (SELECT _id, regexp_extract_all(post_title || ' ' || post_text, '{_TOKEN}') AS toks FROM post_store),
+o AS (SELECT _id, unnest(toks) AS token, unnest(range(len(toks))) AS position FROM t)
+SELECT o._id, CAST(o.position AS INTEGER) AS position, o.token, w.vector
+FROM o LEFT JOIN word_vectors w ON w.token = o.token
+"""
+
+TEXT_EMBEDDING_SQL = f"""
+WITH d AS (SELECT DISTINCT id, title, selftext FROM submission_feed),
+t AS (SELECT id, title, selftext, regexp_extract_all(title || ' ' || selftext, '{_TOKEN}') AS toks FROM d),
+o AS (SELECT id, title, selftext, unnest(toks) AS token FROM t),
+v AS (SELECT o.id, o.title, o.selftext, unnest(w.vector) AS x, unnest(range(50)) AS i
+      FROM o JOIN word_vectors w ON w.token = o.token),
+s AS (SELECT id, title, selftext, i, sum(x) AS sx FROM v GROUP BY ALL),
+e AS (SELECT id, title, selftext, list(sx ORDER BY i) AS sums FROM s GROUP BY ALL)
+SELECT t.id, t.title, t.selftext,
+       CASE WHEN len(t.toks) = 0 THEN NULL
+            WHEN e.sums IS NULL THEN list_transform(range(50), lambda i: 0.0)
+            ELSE list_transform(e.sums, lambda x: x / len(t.toks)) END AS embedding
+FROM t LEFT JOIN e ON e.id = t.id AND e.title = t.title AND e.selftext = t.selftext
+"""

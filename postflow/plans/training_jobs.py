@@ -273,3 +273,41 @@ def label_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Majority-label baseline weighted F1 per classification task."""
     return majority_baseline(spark, tables_dir)
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) for the jobs above whose result SQL can state exactly.
+
+_CORPUS_SQL = """
+WITH s AS (
+  SELECT post_id, subreddit_name,
+         CASE WHEN is_nsfw IN ('N', 'false') THEN 'False' WHEN is_nsfw IN ('Y', 'true') THEN 'True' ELSE is_nsfw END
+           AS is_nsfw,
+         CASE WHEN CAST(concat('0x', substr(md5(concat('1234:', post_id)), 1, 8)) AS BIGINT) < 3221225472
+              THEN 'train' ELSE 'test' END AS split
+  FROM post_store)
+"""
+
+CATEGORY_INDEX_SQL = _CORPUS_SQL + """,
+f AS (SELECT 'subreddit_name' AS "column", subreddit_name AS label, count(*) AS frequency
+      FROM s WHERE split = 'train' AND subreddit_name IS NOT NULL GROUP BY 2
+      UNION ALL
+      SELECT 'is_nsfw', is_nsfw, count(*) FROM s WHERE split = 'train' AND is_nsfw IS NOT NULL GROUP BY 2)
+SELECT "column", label, CAST(frequency AS BIGINT) AS frequency,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY frequency DESC, label) - 1 AS INTEGER) AS idx
+FROM f
+"""
+
+WEIGHTED_F1_SQL = _CORPUS_SQL + """,
+c AS (SELECT * FROM s WHERE is_nsfw IS NOT NULL),
+lab AS (SELECT 'flag' AS task, is_nsfw AS label, split FROM c
+        UNION ALL SELECT 'channel', subreddit_name, split FROM c),
+maj AS (SELECT task, label AS majority_label FROM (
+          SELECT task, label, row_number() OVER (PARTITION BY task ORDER BY count(*) DESC, label) AS r
+          FROM lab WHERE split = 'train' GROUP BY task, label) WHERE r = 1),
+t AS (SELECT task, count(*) AS n, count(*) FILTER (WHERE label = majority_label) AS s
+      FROM lab JOIN maj USING (task) WHERE split = 'test' GROUP BY task)
+SELECT maj.task, maj.majority_label, CAST(t.n AS BIGINT) AS test_rows,
+       (t.s * 1.0 / t.n) * 2.0 * t.s / (t.s + t.n) AS value
+FROM maj JOIN t USING (task)
+"""
