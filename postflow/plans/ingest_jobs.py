@@ -25,8 +25,21 @@ from postflow.operators.records import (
     rejected_submissions,
 )
 from postflow.plans.feed_jobs import DEFAULT_CHANNEL, POLL_INTERVAL, accepted_posts
-from postflow.schemas import METRIC_POINT_COLUMNS, POST_RECORD_COLUMNS, POST_STORE_COLUMNS
-from postflow.sources.stores import append_partitioned, overwrite_partitions, write_rejects, write_table
+from postflow.schemas import (
+    METRIC_POINT,
+    METRIC_POINT_COLUMNS,
+    POST_RECORD,
+    POST_RECORD_COLUMNS,
+    POST_STORE,
+    POST_STORE_COLUMNS,
+)
+from postflow.sources.stores import (
+    append_partitioned,
+    overwrite_partitions,
+    read_written,
+    write_rejects,
+    write_table,
+)
 from postflow.sources.tables import read_table
 from postflow.workspace import new_run_dir, workspace_root
 
@@ -148,8 +161,10 @@ def dual_sink_ingest(
     write_rejects(rejected_submissions(records), f"{run}/rejects")
     overwrite_partitions(posts, posts_dir, ["poll_at"])
     overwrite_partitions(points, metrics_dir, ["poll_at"])
-    written_posts = spark.read.parquet(posts_dir).select(F.lit("posts").alias("sink"), "post_id", "post_title")
-    written_points = spark.read.parquet(metrics_dir).select(F.lit("metrics").alias("sink"), "post_id", "post_title")
+    written_posts = read_written(spark, posts_dir, POST_RECORD).select(F.lit("posts").alias("sink"), "post_id", "post_title")
+    written_points = read_written(spark, metrics_dir, METRIC_POINT).select(
+        F.lit("metrics").alias("sink"), "post_id", "post_title"
+    )
     return written_posts.unionByName(written_points)
 
 
@@ -175,7 +190,7 @@ def post_store_append(spark: SparkSession, tables_dir: str, store_dir: str | Non
     new_rows = fresh_ids(feed.where(F.col("author").isNotNull()).select(*post_record_columns(flag_as_string=True)))
     write_rejects(rejected_submissions(feed), f"{run}/rejects")
     append_partitioned(new_rows.withColumn("created_date", post_date()), store_dir, ["created_date"])
-    appended = spark.read.parquet(store_dir).select(*POST_STORE_COLUMNS)
+    appended = read_written(spark, store_dir, POST_STORE).select(*POST_STORE_COLUMNS)
     return store.unionByName(appended)
 
 
@@ -189,7 +204,7 @@ def metric_point_append(
     existing = read_table(spark, tables_dir, "metric_points")
     write_rejects(rejected_submissions(feed), f"{run}/rejects")
     append_partitioned(metric_points(feed, measurement).withColumn("date", F.to_date("time")), store_dir, ["date"])
-    appended = spark.read.parquet(store_dir).select(*METRIC_POINT_COLUMNS)
+    appended = read_written(spark, store_dir, METRIC_POINT).select(*METRIC_POINT_COLUMNS)
     return existing.unionByName(appended)
 
 
@@ -227,7 +242,7 @@ def post_store_upsert(spark: SparkSession, tables_dir: str, store_dir: str | Non
     cols = [c for c in POST_STORE_COLUMNS if c != "_id"]
     merged = merged_feed.select(*cols).unionByName(store_only.select(*cols))
     write_table(merged, store_dir)
-    return spark.read.parquet(store_dir).select(*cols)
+    return read_written(spark, store_dir, merged.schema).select(*cols)
 
 
 def embedding_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -40,3 +40,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Append rejected records with their reason; jobs continue past them."""
     rejects.write.mode("append").parquet(path)
+
+
+def read_written(spark, path: str, schema) -> DataFrame:
+    """Read back a folder this run wrote, with its schema; empty when nothing was written.
+
+    A write of zero rows may leave no data files (or no folder) behind, so
+    the read falls back to an empty frame of the same schema.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise

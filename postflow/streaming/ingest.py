@@ -10,13 +10,19 @@ from postflow.functions.text import full_text
 from postflow.operators.embedding import embed
 from postflow.operators.feed import stored_mark
 from postflow.operators.records import metric_points, post_record_columns, rejected_submissions
-from postflow.schemas import METRIC_POINT_COLUMNS, POST_RECORD_COLUMNS
-from postflow.sources.stores import overwrite_partitions
+from pyspark.sql import types as T
+
+from postflow.schemas import METRIC_POINT, METRIC_POINT_COLUMNS, POST_RECORD, POST_RECORD_COLUMNS
+from postflow.sources.stores import overwrite_partitions, read_written
 from postflow.sources.tables import read_stream_table, read_table
 from postflow.streaming.common import DEFAULT_TRIGGER, StreamPaths, drain, start
 from postflow.workspace import new_run_dir
 
 BATCH = "batch_id"
+_POSTS_SINK = T.StructType(
+    list(POST_RECORD.fields) + [T.StructField("fetched_at", T.TimestampType()), T.StructField(BATCH, T.LongType())]
+)
+_POINTS_SINK = T.StructType(list(METRIC_POINT.fields) + [T.StructField(BATCH, T.LongType())])
 
 
 def embedded_posts(batch: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None)
     """Run the streaming ingest over everything landed; the post store it wrote."""
     paths = StreamPaths(root or new_run_dir(spark, "stream_ingest"))
     drain(start_ingest(spark, tables_dir, paths, available_now=True))
-    return spark.read.parquet(paths.sink("posts")).select(*POST_RECORD_COLUMNS, "fetched_at")
+    return read_written(spark, paths.sink("posts"), _POSTS_SINK).select(*POST_RECORD_COLUMNS, "fetched_at")
 
 
 def minute_marks(batch: DataFrame, mark_before) -> DataFrame:
@@ -99,12 +105,8 @@ def start_incremental(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         marks = [stored_mark(base).first()["latest"]]
-        try:
-            earlier = spark.read.parquet(sink).where(F.col(BATCH) < batch_id)
-            marks.append(earlier.agg(F.max("post_timestamp")).first()[0])
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        earlier = read_written(spark, sink, _POINTS_SINK).where(F.col(BATCH) < batch_id)
+        marks.append(earlier.agg(F.max("post_timestamp")).first()[0])
         known = [m for m in marks if m is not None]
         mark_before = max(known) if known else None
         marked = minute_marks(batch, mark_before)
@@ -120,7 +122,7 @@ def stream_incremental(spark: SparkSession, tables_dir: str, root: str | None =
     """Run the high-water-mark stream over everything landed; the points it wrote."""
     paths = StreamPaths(root or new_run_dir(spark, "stream_incremental"))
     drain(start_incremental(spark, tables_dir, paths, available_now=True))
-    return spark.read.parquet(paths.sink("metrics")).select(*METRIC_POINT_COLUMNS)
+    return read_written(spark, paths.sink("metrics"), _POINTS_SINK).select(*METRIC_POINT_COLUMNS)
 
 
 def start_dual_sink(spark: SparkSession, tables_dir: str, paths: StreamPaths, trigger: str = DEFAULT_TRIGGER, available_now: bool = False):
@@ -148,10 +150,10 @@ def stream_dual_sink(spark: SparkSession, tables_dir: str, root: str | None = No
     """Run the dual-sink stream over everything landed; one row per record and sink."""
     paths = StreamPaths(root or new_run_dir(spark, "stream_dual_sink"))
     drain(start_dual_sink(spark, tables_dir, paths, available_now=True))
-    posts = spark.read.parquet(paths.sink("posts")).select(
+    posts = read_written(spark, paths.sink("posts"), _POSTS_SINK).select(
         F.lit("posts").alias("sink"), "post_id", "fetched_at", "post_title"
     )
-    points = spark.read.parquet(paths.sink("metrics")).select(
+    points = read_written(spark, paths.sink("metrics"), _POINTS_SINK).select(
         F.lit("metrics").alias("sink"), "post_id", F.col("time").alias("fetched_at"), "post_title"
     )
     return posts.unionByName(points)

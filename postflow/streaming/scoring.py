@@ -10,7 +10,7 @@ from postflow.operators import scoring
 from postflow.operators.models import FittedModel
 from postflow.plans.scoring_jobs import score_table
 from postflow.plans.training_jobs import load_text_models, save_text_models
-from postflow.sources.stores import overwrite_partitions
+from postflow.sources.stores import overwrite_partitions, read_written
 from postflow.sources.tables import read_stream_table, read_table
 from postflow.streaming.common import DEFAULT_TRIGGER, StreamPaths, drain, start
 from postflow.workspace import new_run_dir
@@ -53,4 +53,5 @@ def stream_request_scoring(spark: SparkSession, tables_dir: str, models_dir: str
         save_text_models(spark, tables_dir, models_dir)
     models = load_text_models(models_dir)
     drain(start_request_scoring(spark, tables_dir, models, paths, available_now=True))
-    return spark.read.parquet(paths.sink("scored")).select("request_id", "model", "accepted", "reason", "prediction")
+    schema = "request_id bigint, model string, accepted boolean, reason string, prediction string, batch_id bigint"
+    return read_written(spark, paths.sink("scored"), schema).select("request_id", "model", "accepted", "reason", "prediction")

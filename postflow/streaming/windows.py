@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.sources.stores import read_written
 from postflow.sources.tables import read_stream_table, read_table
 from postflow.streaming.common import DEFAULT_TRIGGER, StreamPaths, drain
 from postflow.workspace import new_run_dir
 
 WINDOW_COLUMNS = ["window_start", "window_end", "post_count", "comment_sum", "fetch_time_mean"]
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, post_count bigint, comment_sum bigint, fetch_time_mean double"
 
 
 def window_metrics(points: DataFrame, width: str = "10 minutes") -> DataFrame:
@@ -69,7 +71,7 @@ def flush_open_windows(spark: SparkSession, tables_dir: str, paths: StreamPaths,
     """
     sink = paths.sink("windows")
     points = read_table(spark, tables_dir, "metric_points").where(F.col("measurement") == measurement)
-    emitted = spark.read.parquet(sink).select("window_start")
+    emitted = read_written(spark, sink, WINDOW_SCHEMA).select("window_start")
     keyed = points.withColumn("_start", F.window("time", width).getField("start"))
     rest = keyed.join(emitted, keyed["_start"] == emitted["window_start"], "left_anti").drop("_start")
     window_metrics(rest, width).write.mode("append").parquet(sink)
@@ -80,4 +82,4 @@ def stream_window_metrics(spark: SparkSession, tables_dir: str, delay_minutes: i
     paths = StreamPaths(root or new_run_dir(spark, "stream_window_metrics"))
     drain(start_window_metrics(spark, tables_dir, paths, delay=f"{delay_minutes} minutes", available_now=True))
     flush_open_windows(spark, tables_dir, paths)
-    return spark.read.parquet(paths.sink("windows")).select(*WINDOW_COLUMNS)
+    return read_written(spark, paths.sink("windows"), WINDOW_SCHEMA).select(*WINDOW_COLUMNS)
