@@ -42,6 +42,15 @@ _CORPORA: dict[tuple, Corpus] = {}
 _MODELS: dict[tuple, FittedModel] = {}
 
 
+def clear_cache() -> None:
+    """Forget prepared corpora and fitted models (and release cached splits)."""
+    for corpus in _CORPORA.values():
+        corpus.train.unpersist()
+        corpus.test.unpersist()
+    _CORPORA.clear()
+    _MODELS.clear()
+
+
 def _key(spark: SparkSession, tables_dir: str, *rest) -> tuple:
     return (spark.sparkContext.applicationId, tables_dir.rstrip("/"), *rest)
 
