@@ -2,9 +2,12 @@
 
 The corpus is the post store with the flag normalised, split by the MD5
 rule on post id, and rows unusable for a feature set left out. Channel and
-flag are numbered by descending frequency over the training rows (ties in
-binary order, 0 the most frequent); test rows whose channel or flag never
-occurs in training are left out, since no index exists for them.
+flag are numbered by descending frequency over the training split of the
+store (ties in binary order, 0 the most frequent) -- the same numbering for
+every model and for the category index report, so a predicted index always
+decodes to the label the report shows. Test rows whose channel or flag
+never occurs in the training split are left out, since no index exists for
+them.
 """
 
 from __future__ import annotations
@@ -65,20 +68,30 @@ def feature_names(task: str, features: str, dim: int = EMBEDDING_DIM) -> list[st
     return names
 
 
-def model_corpus(store: DataFrame, features: str = "tabular", dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Store rows usable by a feature set, with the normalised flag and the split."""
-    if features not in FEATURE_SETS:
-        raise ValueError(f"features must be one of {FEATURE_SETS}")
-    rows = with_split(
+def split_store(store: DataFrame) -> DataFrame:
+    """All store rows with the flag normalised and the split attached."""
+    return with_split(
         store.select(
             "_id", "post_id", CHANNEL, normalize_flag(FLAG).alias(FLAG), "post_length", *COUNTERS, EMBEDDING
         )
-    ).where(F.col(FLAG).isNotNull())
+    )
+
+
+def usable_rows(rows: DataFrame, features: str = "tabular", dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Rows a feature set can learn from: a flag, and for text a full-width vector."""
+    if features not in FEATURE_SETS:
+        raise ValueError(f"features must be one of {FEATURE_SETS}")
+    rows = rows.where(F.col(FLAG).isNotNull())
     if features == "text":
         rows = rows.where(F.col(EMBEDDING).isNotNull() & (F.size(EMBEDDING) == dim))
     return rows
 
 
+def model_corpus(store: DataFrame, features: str = "tabular", dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Store rows usable by a feature set, with the normalised flag and the split."""
+    return usable_rows(split_store(store), features, dim)
+
+
 def frequency_index(train: DataFrame, column: str) -> DataFrame:
     """``label, frequency, idx``: values by descending training frequency, ties by value.
 

@@ -147,17 +147,18 @@ class FittedModel:
         return FittedModel(spec, pipeline, label)
 
 
-def fit_model(spec: ModelSpec, train: DataFrame) -> FittedModel:
-    """Fit the indexers on the training rows, then the pipeline."""
+def fit_model(spec: ModelSpec, train: DataFrame, index_rows: DataFrame | None = None) -> FittedModel:
+    """Fit the indexers on ``index_rows`` (default: the training rows), then the pipeline."""
+    source = index_rows if index_rows is not None else train
     indexers = {
-        "channel_index": fit_indexer(train, CHANNEL, "channel_index"),
-        "flag_index": fit_indexer(train, FLAG, "flag_index"),
+        "channel_index": fit_indexer(source, CHANNEL, "channel_index"),
+        "flag_index": fit_indexer(source, FLAG, "flag_index"),
     }
     label_indexer = None
     if spec.label_source == CHANNEL:
-        label_indexer = fit_indexer(train, CHANNEL, "label")
+        label_indexer = fit_indexer(source, CHANNEL, "label")
     elif spec.label_source == FLAG:
-        label_indexer = fit_indexer(train, FLAG, "label")
+        label_indexer = fit_indexer(source, FLAG, "label")
     stages = feature_stages(spec, indexers) + [_estimator(spec)]
     pipeline = Pipeline(stages=stages).fit(with_label(train, spec, label_indexer))
     return FittedModel(spec, pipeline, label_indexer)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.flags import normalize_flag
 from postflow.operators import metrics
-from postflow.operators.features import CHANNEL, FLAG, drop_unseen, frequency_index, model_corpus
+from postflow.operators.features import CHANNEL, FLAG, drop_unseen, frequency_index, split_store, usable_rows
 from postflow.operators.models import FittedModel, ModelSpec, fit_model
 from postflow.operators.sampling import class_balance, with_split
 from postflow.plans.store_jobs import summarize
@@ -34,6 +34,7 @@ class Corpus:
     test: DataFrame
     train_rows: int
     test_rows: int
+    index_rows: DataFrame
 
 
 # Prepared corpora and fitted models, reused by later jobs of the same
@@ -68,12 +69,14 @@ def prepare_corpus(spark: SparkSession, tables_dir: str, features: str = "tabula
     from postflow.workspace import workspace_root
 
     workspace_root(spark)
-    corpus = model_corpus(read_table(spark, tables_dir, "post_store"), features).checkpoint(eager=True)
+    base = split_store(read_table(spark, tables_dir, "post_store")).checkpoint(eager=True)
+    index_rows = base.where(F.col("split") == "train").select(CHANNEL, FLAG)
+    corpus = usable_rows(base, features)
     train = corpus.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = drop_unseen(corpus.where(F.col("split") == "test"), train, [CHANNEL, FLAG]).persist(
+    test = drop_unseen(corpus.where(F.col("split") == "test"), index_rows, [CHANNEL, FLAG]).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    prepared = Corpus(train, test, train.count(), test.count())
+    prepared = Corpus(train, test, train.count(), test.count(), index_rows)
     _CORPORA[key] = prepared
     return prepared
 
@@ -82,7 +85,7 @@ def fitted_model(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> tuple
     corpus = prepare_corpus(spark, tables_dir, spec.features)
     key = _key(spark, tables_dir, spec)
     if key not in _MODELS:
-        _MODELS[key] = fit_model(spec, corpus.train)
+        _MODELS[key] = fit_model(spec, corpus.train, corpus.index_rows)
     return _MODELS[key], corpus
 
 
