@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.operators.joins import broadcast_if_small
+from postflow.workspace import workspace_root
 
 RANK_BUCKET_SECONDS = 3600
 
@@ -120,6 +121,7 @@ def listings_at_clocks(
     posts: DataFrame,
     clocks: DataFrame,
     bucket_seconds: int = RANK_BUCKET_SECONDS,
+    persist: bool = True,
 ) -> DataFrame:
     """Listings for many (clock, channel) pairs at once.
 
@@ -129,6 +131,12 @@ def listings_at_clocks(
     Returns ``clock_id, subreddit, id, created_utc, position``.
     """
     ranked, offsets = rank_posts(posts, bucket_seconds)
+    if persist:
+        # Both are read several times below; computing them once (into the
+        # shared checkpoint folder) keeps the feed scan and the distinct out of
+        # every later stage.
+        workspace_root(posts.sparkSession)
+        ranked, offsets = ranked.checkpoint(eager=True), offsets.checkpoint(eager=True)
     span = offsets.groupBy("subreddit").agg(F.min("bucket").alias("b_lo"), F.max("bucket").alias("b_hi"))
     q = (
         clocks.join(span, "subreddit")

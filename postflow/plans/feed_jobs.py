@@ -321,3 +321,63 @@ POLL_HISTORY_REPLAY_SQL = _TICK_LISTINGS + """
 SELECT poll_id, subreddit, id, created_utc
 FROM l WHERE position <= poll_limit AND (prev_now IS NULL OR created_utc > prev_now)
 """
+
+
+def fetch_delay_report(spark: SparkSession, tables_dir: str, late_after_seconds: float = 3600.0) -> DataFrame:
+    """Ingest health per channel: how long after creation records are fetched.
+
+    One row per channel of the landed feed: ``fetches`` (records, replays
+    included), ``late_fetches`` (fetched more than ``late_after_seconds``
+    after creation), ``late_share``, ``max_delay_s`` and ``median_delay_s``
+    (approximate, from mergeable quantile sketches). All aggregates combine
+    map-side, so a hot channel never gathers its records in one task.
+    """
+    feed = _feed(spark, tables_dir)
+    delay = F.unix_micros("fetched_at") / F.lit(1_000_000.0) - F.col("created_utc")
+    per = feed.select("subreddit", delay.alias("delay")).groupBy("subreddit").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count(F.when(F.col("delay") > late_after_seconds, 1)).alias("late_fetches"),
+        F.max("delay").alias("max_delay_s"),
+        F.percentile_approx("delay", 0.5, 10_000).alias("median_delay_s"),
+    )
+    return per.select(
+        "subreddit", "fetches", "late_fetches",
+        (F.col("late_fetches") / F.col("fetches")).alias("late_share"), "max_delay_s", "median_delay_s",
+    )
+
+
+def channel_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and UTC creation day: distinct posts and their latest engagement.
+
+    Built on the per-post snapshot (latest fetch of every post), so re-fetches
+    and replays count once: ``posts``, ``comments`` and ``votes`` (sums of the
+    latest values) and ``flagged`` posts.
+    """
+    latest = feed_ops.latest_records(_feed(spark, tables_dir))
+    day = F.to_date(F.timestamp_seconds("created_utc"))
+    return latest.groupBy("subreddit", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("num_comments").alias("comments"),
+        F.sum("score").alias("votes"),
+        F.count(F.when(F.col("over_18"), 1)).alias("flagged"),
+    )
+
+
+FETCH_DELAY_EXACT_SQL = """
+SELECT subreddit, CAST(count(*) AS BIGINT) AS fetches,
+       CAST(count(*) FILTER (WHERE epoch_us(fetched_at) / 1000000.0 - created_utc > 3600.0) AS BIGINT) AS late_fetches,
+       max(epoch_us(fetched_at) / 1000000.0 - created_utc) AS max_delay_s
+FROM submission_feed GROUP BY subreddit
+"""
+
+CHANNEL_DAILY_ACTIVITY_SQL = """
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, score DESC, ups DESC,
+                                 num_comments DESC, exec_time DESC) AS rn
+    FROM submission_feed) WHERE rn = 1)
+SELECT subreddit, CAST(make_timestamp(CAST(floor(created_utc / 86400) * 86400000000 AS BIGINT)) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS posts, CAST(sum(num_comments) AS BIGINT) AS comments,
+       CAST(sum(score) AS BIGINT) AS votes, CAST(count(*) FILTER (WHERE over_18) AS BIGINT) AS flagged
+FROM latest GROUP BY ALL
+"""

@@ -67,14 +67,15 @@ def flush_open_windows(spark: SparkSession, tables_dir: str, paths: StreamPaths,
 
     Only for replays of a finished table: the input is complete, so the
     windows not yet emitted are final too. They are aggregated from the
-    points of those windows alone and appended to the same sink.
+    points of those windows alone.
     """
-    sink = paths.sink("windows")
     points = read_table(spark, tables_dir, "metric_points").where(F.col("measurement") == measurement)
-    emitted = read_written(spark, sink, WINDOW_SCHEMA).select("window_start")
+    emitted = read_written(spark, paths.sink("windows"), WINDOW_SCHEMA).select("window_start")
     keyed = points.withColumn("_start", F.window("time", width).getField("start"))
     rest = keyed.join(emitted, keyed["_start"] == emitted["window_start"], "left_anti").drop("_start")
-    window_metrics(rest, width).write.mode("append").parquet(sink)
+    # The streaming sink folder only lists files committed by the stream, so the
+    # closing windows go to a folder of their own.
+    window_metrics(rest, width).write.mode("errorifexists").parquet(paths.sink("windows_closed_at_end"))
 
 
 def stream_window_metrics(spark: SparkSession, tables_dir: str, delay_minutes: int = 10, root: str | None = None) -> DataFrame:
@@ -82,4 +83,6 @@ def stream_window_metrics(spark: SparkSession, tables_dir: str, delay_minutes: i
     paths = StreamPaths(root or new_run_dir(spark, "stream_window_metrics"))
     drain(start_window_metrics(spark, tables_dir, paths, delay=f"{delay_minutes} minutes", available_now=True))
     flush_open_windows(spark, tables_dir, paths)
-    return read_written(spark, paths.sink("windows"), WINDOW_SCHEMA).select(*WINDOW_COLUMNS)
+    streamed = read_written(spark, paths.sink("windows"), WINDOW_SCHEMA).select(*WINDOW_COLUMNS)
+    closed = read_written(spark, paths.sink("windows_closed_at_end"), WINDOW_SCHEMA).select(*WINDOW_COLUMNS)
+    return streamed.unionByName(closed)

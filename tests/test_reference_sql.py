@@ -23,6 +23,8 @@ CASES = [
     (feed_jobs.submission_lookup, feed_jobs.SUBMISSION_LOOKUP_SQL),
     (feed_jobs.new_post_counts, feed_jobs.NEW_POST_COUNTS_SQL),
     (feed_jobs.poll_tick_backfill, feed_jobs.POLL_TICK_BACKFILL_SQL),
+    (feed_jobs.poll_history_replay, feed_jobs.POLL_HISTORY_REPLAY_SQL),
+    (feed_jobs.channel_daily_activity, feed_jobs.CHANNEL_DAILY_ACTIVITY_SQL),
     (store_jobs.post_store_scan, store_jobs.POST_STORE_SCAN_SQL),
     (store_jobs.full_text, store_jobs.FULL_TEXT_SQL),
     (store_jobs.whitespace_tokens, store_jobs.WHITESPACE_TOKENS_SQL),
@@ -63,3 +65,15 @@ def test_job_matches_reference_sql(spark, data_dir, job, sql, which):
     if not os.path.isdir(tables):
         pytest.skip(f"no {which} tables")
     assert_same_rows(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_fetch_delay_exact_columns(spark, data_dir, which):
+    import os
+
+    tables = f"{data_dir}/{which}"
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {which} tables")
+    report = feed_jobs.fetch_delay_report(spark, tables)
+    assert_same_rows(report.select("subreddit", "fetches", "late_fetches", "max_delay_s"), tables, feed_jobs.FETCH_DELAY_EXACT_SQL)
+    assert report.where("median_delay_s > max_delay_s OR late_share < 0 OR late_share > 1").count() == 0
