@@ -147,18 +147,32 @@ class FittedModel:
         return FittedModel(spec, pipeline, label)
 
 
-def fit_model(spec: ModelSpec, train: DataFrame, index_rows: DataFrame | None = None) -> FittedModel:
-    """Fit the indexers on ``index_rows`` (default: the training rows), then the pipeline."""
-    source = index_rows if index_rows is not None else train
-    indexers = {
-        "channel_index": fit_indexer(source, CHANNEL, "channel_index"),
-        "flag_index": fit_indexer(source, FLAG, "flag_index"),
+def fit_indexers(index_rows: DataFrame) -> dict[str, StringIndexerModel]:
+    """The channel and flag indexers, fitted once: one pass per column over ``index_rows``."""
+    channel = fit_indexer(index_rows, CHANNEL, "channel_index")
+    flag = fit_indexer(index_rows, FLAG, "flag_index")
+    return {
+        "channel_index": channel,
+        "flag_index": flag,
+        "channel_label": channel.copy().setOutputCol("label"),
+        "flag_label": flag.copy().setOutputCol("label"),
     }
+
+
+def fit_model(
+    spec: ModelSpec,
+    train: DataFrame,
+    index_rows: DataFrame | None = None,
+    indexers: dict[str, StringIndexerModel] | None = None,
+) -> FittedModel:
+    """Fit (or reuse) the indexers of ``index_rows`` (default: the training rows), then the pipeline."""
+    if indexers is None:
+        indexers = fit_indexers(index_rows if index_rows is not None else train)
     label_indexer = None
     if spec.label_source == CHANNEL:
-        label_indexer = fit_indexer(source, CHANNEL, "label")
+        label_indexer = indexers["channel_label"]
     elif spec.label_source == FLAG:
-        label_indexer = fit_indexer(source, FLAG, "label")
+        label_indexer = indexers["flag_label"]
     stages = feature_stages(spec, indexers) + [_estimator(spec)]
     pipeline = Pipeline(stages=stages).fit(with_label(train, spec, label_indexer))
     return FittedModel(spec, pipeline, label_indexer)

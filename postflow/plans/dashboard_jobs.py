@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators import timeseries as ts
 from postflow.sources.tables import read_table
+from postflow.workspace import workspace_root
 
 SERIES_MEASUREMENT = "submissions"
 
@@ -21,7 +22,7 @@ def _now(points: DataFrame, now: dt.datetime | str | None) -> Column:
     """A given time, or else the latest write time in the store."""
     if now is None:
         return points.select(F.max("time")).scalar()
-    return F.lit(now).cast("timestamp") if isinstance(now, str) else F.lit(now)
+    return F.lit(now).cast("timestamp") if isinstance(now, str) else F.lit(now).cast("timestamp")
 
 
 def time_range_filter(spark: SparkSession, tables_dir: str, now: dt.datetime | str | None = None, span_hours: float = 6) -> DataFrame:
@@ -103,9 +104,15 @@ def series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, tables_dir: str, now: dt.datetime | str | None = None, bins: int = 10) -> DataFrame:
     """All six panels for the six hours up to ``now`` (default: the latest write), in one job."""
     points = _points(spark, tables_dir)
+    if now is None:
+        # Resolve the clock first, so the time filter reaches the scan as a
+        # literal (row-group and date-partition pruning).
+        now = points.agg(F.max("time")).first()[0]
     now_c = _now(points, now)
     lo = now_c - F.expr("INTERVAL 6 HOURS")
-    window = ts.time_range_filter(points, now_c, ts.SIX_HOURS)
+    # Six hours of points are read once and shared by all six panels.
+    workspace_root(spark)
+    window = ts.time_range_filter(points, now_c, ts.SIX_HOURS).checkpoint(eager=True)
     counts = ts.post_count_series(window, ts.TEN_MINUTES, lo, now_c)
     sums = ts.comment_sum_series(window, ts.TEN_MINUTES, lo, now_c)
     means = ts.fetch_time_series(window, ts.TEN_MINUTES, lo, now_c)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postflow.functions.flags import normalize_flag
 from postflow.operators import metrics
 from postflow.operators.features import CHANNEL, FLAG, drop_unseen, frequency_index, split_store, usable_rows
-from postflow.operators.models import FittedModel, ModelSpec, fit_model
+from postflow.operators.models import FittedModel, ModelSpec, fit_indexers, fit_model
 from postflow.operators.sampling import class_balance, with_split
 from postflow.plans.store_jobs import summarize
 from postflow.sources.tables import read_table
@@ -35,6 +35,7 @@ class Corpus:
     train_rows: int
     test_rows: int
     index_rows: DataFrame
+    indexers: dict
 
 
 # Prepared corpora and fitted models, reused by later jobs of the same
@@ -76,7 +77,7 @@ def prepare_corpus(spark: SparkSession, tables_dir: str, features: str = "tabula
     test = drop_unseen(corpus.where(F.col("split") == "test"), index_rows, [CHANNEL, FLAG]).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    prepared = Corpus(train, test, train.count(), test.count(), index_rows)
+    prepared = Corpus(train, test, train.count(), test.count(), index_rows, fit_indexers(index_rows))
     _CORPORA[key] = prepared
     return prepared
 
@@ -85,7 +86,7 @@ def fitted_model(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> tuple
     corpus = prepare_corpus(spark, tables_dir, spec.features)
     key = _key(spark, tables_dir, spec)
     if key not in _MODELS:
-        _MODELS[key] = fit_model(spec, corpus.train, corpus.index_rows)
+        _MODELS[key] = fit_model(spec, corpus.train, indexers=corpus.indexers)
     return _MODELS[key], corpus
 
 
@@ -94,8 +95,9 @@ def score_value(model: FittedModel, corpus: Corpus) -> float:
     from postflow.operators.models import with_label
 
     scored = model.transform(with_label(corpus.test, model.spec, model.label_indexer))
-    frame = metrics.rmse(scored) if model.spec.task == "length" else metrics.weighted_f1(scored)
-    return float(frame.first()["value"])
+    if model.spec.task == "length":
+        return float(metrics.rmse(scored).first()["value"])
+    return metrics.weighted_f1_of(metrics.confusion_counts(scored))
 
 
 def evaluate(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> tuple:
