@@ -45,7 +45,7 @@ def token_vectors(docs: DataFrame, keys: list[str], text: Column, vocab: DataFra
     return occ.join(v, "token", "left").select(*keys, F.col("position").cast("int").alias("position"), "token", "vector")
 
 
-def embed(
+def pooled_vectors(
     docs: DataFrame,
     keys: list[str],
     text: Column,
@@ -55,11 +55,13 @@ def embed(
     out: str = "embedding",
     count_col: str | None = None,
 ) -> DataFrame:
-    """``docs`` with an ``out`` column: the mean word vector of ``text``.
+    """``keys`` and ``out``: the mean word vector of ``text`` per key.
 
-    ``keys`` must identify a document. ``oov='zero'`` counts unknown tokens
-    in the denominator, ``'skip'`` leaves them out. With ``count_col`` the
-    number of tokens is kept as a column too.
+    Rows sharing a key must share the text; they may repeat, since repeats
+    scale the sums and the token count alike and leave the mean unchanged.
+    ``oov='zero'`` counts unknown tokens in the denominator, ``'skip'``
+    leaves them out. With ``count_col`` the number of tokens is kept too.
+    The result is hash-partitioned by ``keys``.
     """
     if oov not in ("zero", "skip"):
         raise ValueError("oov must be 'zero' or 'skip'")
@@ -81,4 +83,19 @@ def embed(
     cols = [*keys, mean.alias(out)]
     if count_col:
         cols.append(F.col("_n").cast("bigint").alias(count_col))
-    return docs.join(counted.select(*cols), keys, "left")
+    return counted.select(*cols)
+
+
+def embed(
+    docs: DataFrame,
+    keys: list[str],
+    text: Column,
+    vocab: DataFrame,
+    oov: str = "zero",
+    dim: int = EMBEDDING_DIM,
+    out: str = "embedding",
+    count_col: str | None = None,
+) -> DataFrame:
+    """``docs`` with an ``out`` column: the mean word vector of ``text`` (see :func:`pooled_vectors`)."""
+    pooled = pooled_vectors(docs, keys, text, vocab, oov, dim, out, count_col)
+    return docs.join(pooled, keys, "left")

@@ -33,7 +33,7 @@ def fit_lines(points: DataFrame, key: str = "dataset") -> DataFrame:
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
     slope = F.when(ok, F.col("sxy") / F.col("sxx"))
     return m.select(
-        key, "n", "mean_x", "mean_y", "sxx", "sxy",
+        key, "n", "mean_x", "mean_y", "sxx", "sxy", "syy",
         (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
         slope.alias("slope"),
     )
@@ -63,3 +63,15 @@ def residual_sums(points: DataFrame, lines: DataFrame, key: str = "dataset") ->
     return lines.select(key, "n", "slope").join(sse, key, "left").select(
         key, "n", F.when(F.col("slope").isNotNull(), F.col("sse")).alias("sse")
     )
+
+
+def fit_with_error(points: DataFrame, key: str = "dataset") -> DataFrame:
+    """Line and error in one pass: ``n, intercept, slope, sse`` per dataset.
+
+    ``sse = Syy - Sxy^2 / Sxx`` from the same centred sums as the line, so
+    each fit reads its points once. Centring keeps the cancellation small:
+    the relative error grows only with ``Syy / sse``.
+    """
+    m = fit_lines(points, key)
+    sse = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
+    return m.select(key, "n", "intercept", "slope", F.when(F.col("slope").isNotNull(), sse).alias("sse"))

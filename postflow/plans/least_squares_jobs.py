@@ -87,9 +87,7 @@ def least_squares_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, rank in order:
         start = time.perf_counter()
         one = stored.where(F.col("dataset") == name)
-        lines = ols.fit_lines(one)
-        fitted = ols.residual_sums(one, lines).join(lines.select("dataset", "intercept", "slope"), "dataset")
-        fitted.write.mode("append").parquet(f"{run}/fits")
+        ols.fit_with_error(one).write.mode("append").parquet(f"{run}/fits")
         timings.append((name, int(rank), time.perf_counter() - start))
     spark.createDataFrame(timings, "dataset string, size_rank int, fit_seconds double").write.parquet(f"{run}/timings")
     fits = spark.read.parquet(f"{run}/fits")

@@ -87,11 +87,15 @@ def text_embedding(spark: SparkSession, tables_dir: str, oov: str = "zero") -> D
     """
     feed = read_table(spark, tables_dir, "submission_feed")
     vocab = read_table(spark, tables_dir, "word_vectors")
-    docs = feed.select("id", "title", "selftext").distinct().withColumn(
+    keyed = feed.select("id", "title", "selftext").withColumn(
         "_k", F.sha2(F.to_json(F.array("id", "title", "selftext")), 256)
     )
-    out = embedding.embed(docs, ["_k"], text_of("title", "selftext"), vocab, oov=oov)
-    return out.select("id", "title", "selftext", "embedding")
+    # Pool over every landed copy (copies leave the mean unchanged), then keep
+    # one row per key; both sides are partitioned by the key, so the join
+    # adds no shuffle and the text crosses the network once.
+    pooled = embedding.pooled_vectors(keyed, ["_k"], text_of("title", "selftext"), vocab, oov=oov)
+    docs = keyed.dropDuplicates(["_k"])
+    return docs.join(pooled, "_k", "left").select("id", "title", "selftext", "embedding")
 
 
 def split_posts(store: DataFrame) -> DataFrame:
