@@ -23,7 +23,8 @@ from postflow.functions.text import whitespace_tokens
 from postflow.operators.joins import broadcast_if_small
 
 EMBEDDING_DIM = 50
-VOCAB_BROADCAST_ROWS = 2_000_000
+# About 45 MB at 50 doubles a row; a larger vocabulary joins by shuffle instead.
+VOCAB_BROADCAST_ROWS = 100_000
 
 
 def vocabulary_columns(vocab: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:

@@ -75,3 +75,19 @@ def fit_with_error(points: DataFrame, key: str = "dataset") -> DataFrame:
     m = fit_lines(points, key)
     sse = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
     return m.select(key, "n", "intercept", "slope", F.when(F.col("slope").isNotNull(), sse).alias("sse"))
+
+
+def generate_dataset(spark, n: int, slope: float, noise: float = 0.1, seed: int | None = None, partitions: int | None = None, name: str | None = None) -> DataFrame:
+    """A one-feature linear dataset: x standard normal, ``y = slope * x + noise * N(0, 1)``.
+
+    Rows are generated on the executors (``spark.range`` plus seeded
+    ``randn``), so a dataset of any size never passes through the driver.
+    With a ``name`` the rows carry it as ``dataset``, ready to store next to
+    other datasets.
+    """
+    rows = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
+    x = F.randn(seed)
+    out = rows.select(x.alias("x")).select(
+        "x", (F.lit(float(slope)) * F.col("x") + F.lit(float(noise)) * F.randn(None if seed is None else seed + 1)).alias("y")
+    )
+    return out.select(F.lit(name).alias("dataset"), "x", "y") if name else out

@@ -97,3 +97,11 @@ def test_parse_long_is_strict(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: r["v"] for r in df.select("t", parse_long("t").alias("v")).collect()}
     assert got == cases
+
+
+def test_embedding_vector_round_trip(spark):
+    from postflow.functions.vectors import embedding_vector, vector_values
+
+    df = spark.createDataFrame([([1.0, -2.5, 0.0],), (None,), ([],)], "e array<double>")
+    back = df.select("e", vector_values(embedding_vector("e")).alias("b")).collect()
+    assert all(r.b == r.e for r in back)

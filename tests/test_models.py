@@ -68,3 +68,18 @@ def test_decoded_labels_follow_the_category_index(spark, sf001):
     column = {"flag": "is_nsfw", "channel": "subreddit_name"}
     for r in training_jobs.label_decode(spark, sf001).collect():
         assert index[(column[r.task], r.predicted_index)] == r.predicted_label
+
+
+def test_saving_over_a_model_needs_overwrite(spark, sf001):
+    import tempfile
+
+    import pytest
+
+    model, _ = training_jobs.fitted_model(spark, sf001, training_jobs.TEXT_MODELS["flag"])
+    path = tempfile.mkdtemp(prefix="postflow-model-") + "/flag"
+    model.save(path)
+    with pytest.raises(Exception):
+        model.save(path)
+    model.save(path, overwrite=True)
+    loaded = type(model).load(path, model.spec)
+    assert loaded.labels == model.labels

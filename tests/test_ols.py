@@ -50,3 +50,11 @@ def test_moments_do_not_depend_on_partitioning(spark):
     # Pairwise merging of centred sums keeps about nine significant digits even
     # for a spread of 10 around 1.7e9 (raw power sums would lose all of them).
     assert math.isclose(a.sxx, b.sxx, rel_tol=1e-7) and math.isclose(a.sxy, b.sxy, rel_tol=1e-7)
+
+
+def test_generated_dataset_recovers_its_slope(spark):
+    pts = ols.generate_dataset(spark, 20_000, slope=3.5, noise=0.1, seed=11, partitions=4, name="gen")
+    line = ols.fit_lines(pts).first()
+    assert line.n == 20_000 and abs(line.slope - 3.5) < 0.01 and abs(line.intercept) < 0.01
+    rmse = ols.residual_sums(pts, ols.fit_lines(pts)).first().sse / 20_000
+    assert abs(rmse ** 0.5 - 0.1) < 0.01
