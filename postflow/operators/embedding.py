@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import whitespace_tokens
-from postflow.operators.joins import broadcast_if_small
+from postflow.operators.joins import broadcast_if_small, spread_for_cpu
 
 EMBEDDING_DIM = 50
 # About 45 MB at 50 doubles a row; a larger vocabulary joins by shuffle instead.
@@ -41,7 +41,7 @@ def token_occurrences(docs: DataFrame, keys: list[str], text: Column) -> DataFra
 
 def token_vectors(docs: DataFrame, keys: list[str], text: Column, vocab: DataFrame) -> DataFrame:
     """Every token occurrence paired with its vector (null when the token is unknown)."""
-    occ = token_occurrences(docs, keys, text)
+    occ = token_occurrences(spread_for_cpu(docs), keys, text)
     v = broadcast_if_small(vocab.select("token", "vector"), VOCAB_BROADCAST_ROWS)
     return occ.join(v, "token", "left").select(*keys, F.col("position").cast("int").alias("position"), "token", "vector")
 
@@ -68,7 +68,9 @@ def pooled_vectors(
         raise ValueError("oov must be 'zero' or 'skip'")
     # explode_outer keeps blank texts as one row with a null token, so every
     # document survives the aggregation with its token count.
-    occ = docs.select(*keys, F.explode_outer(whitespace_tokens(text)).alias("token"))
+    occ = spread_for_cpu(docs.select(*keys, text.alias("_text"))).select(
+        *keys, F.explode_outer(whitespace_tokens(F.col("_text"))).alias("token")
+    )
     vec = broadcast_if_small(
         vocabulary_columns(vocab, dim).withColumn("_hit", F.lit(1)), VOCAB_BROADCAST_ROWS
     )
