@@ -7,6 +7,8 @@ types and Parquet reads only the columns a job selects.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,13 +28,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
 def read_stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one landed table as a stream: every new part file becomes input.
 
-    The file source watches the folder that holds the table and picks up only
-    files named like the table, so several tables can land side by side.
+    A table stored as a folder of part files is watched as that folder. A
+    table stored as a single file is watched through the folder that holds
+    it, picking up only files named like the table, so several tables can
+    land side by side.
     """
-    reader = (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir.rstrip("/"))
+    path = table_path(tables_dir, name)
+    if _is_local_file(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+    # A table landed as a folder of part files: watch the folder itself.
+    return reader.parquet(path)
+
+
+def _is_local_file(path: str) -> bool:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return "://" not in local and os.path.isfile(local)

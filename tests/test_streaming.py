@@ -87,3 +87,12 @@ def test_stream_scoring_equals_batch_scoring(spark, sf0001):
     streamed = stream_scoring.stream_request_scoring(spark, sf0001, root=_fresh().root)
     batch = scoring_jobs.batch_request_scoring(spark, sf0001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
+    tables = tempfile.mkdtemp(prefix="postflow-tables-")
+    feed = spark.read.parquet(f"{sf0001}/submission_feed.parquet")
+    feed.repartition(3).write.parquet(f"{tables}/submission_feed.parquet")
+    spark.read.parquet(f"{sf0001}/word_vectors.parquet").write.parquet(f"{tables}/word_vectors.parquet")
+    out = ingest.stream_ingest(spark, tables, root=_fresh().root)
+    assert out.count() == feed.where("author IS NOT NULL").count()
