@@ -78,43 +78,45 @@ def listing_at(
     return top.select("subreddit", F.col("position").cast("int").alias("position"), "id", "created_utc").distinct()
 
 
-def rank_posts(posts: DataFrame, bucket_seconds: int = RANK_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """Rank each channel's distinct posts in ascending (creation, id descending) order.
+def bucket_offsets(posts: DataFrame, bucket_seconds: int = RANK_BUCKET_SECONDS) -> DataFrame:
+    """``subreddit, bucket, before``: each channel's posts in earlier buckets.
 
-    Returns ``(ranked, offsets)``: ``ranked`` has ``subreddit, id,
-    created_utc, bucket, rank`` (1-based, dense over the channel) and
-    ``offsets`` has ``subreddit, bucket, before`` -- the number of the
-    channel's posts in earlier buckets -- for every bucket of the span plus
-    one past the end.
+    Covers every bucket of the channel's span plus one past its end; the
+    grid is sized by the time span, not by the number of posts.
     """
     b = F.floor(F.col("created_utc") / bucket_seconds).cast("long")
-    posts = posts.withColumn("bucket", b)
-    counts = posts.groupBy("subreddit", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    # Every bucket of each channel's span, plus one past its end: the grid is
-    # sized by the time span, not by the number of posts.
+    counts = posts.groupBy("subreddit", b.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
     grid = counts.groupBy("subreddit").agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi")).select(
         "subreddit", F.explode(F.sequence("lo", F.col("hi") + 1)).alias("bucket")
     )
-    offsets = (
+    earlier = Window.partitionBy("subreddit").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return (
         grid.join(counts, ["subreddit", "bucket"], "left")
-        .withColumn(
-            "before",
-            F.coalesce(
-                F.sum("n").over(
-                    Window.partitionBy("subreddit").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
+        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
         .select("subreddit", "bucket", "before")
     )
+
+
+def rank_within(posts: DataFrame, offsets: DataFrame, bucket_seconds: int = RANK_BUCKET_SECONDS) -> DataFrame:
+    """``subreddit, id, created_utc, bucket, rank``: 1-based rank over the channel, ascending
+    by (creation, id descending) -- a row number inside one (channel, bucket) plus the offset."""
+    b = F.floor(F.col("created_utc") / bucket_seconds).cast("long")
     within = Window.partitionBy("subreddit", "bucket").orderBy(F.asc("created_utc"), F.desc("id"))
-    ranked = (
-        posts.withColumn("r", F.row_number().over(within))
+    return (
+        posts.withColumn("bucket", b)
+        .withColumn("r", F.row_number().over(within))
         .join(offsets, ["subreddit", "bucket"])
         .select("subreddit", "id", "created_utc", "bucket", (F.col("before") + F.col("r")).alias("rank"))
     )
-    return ranked, offsets
+
+
+def rank_posts(posts: DataFrame, bucket_seconds: int = RANK_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Rank each channel's distinct posts in ascending (creation, id descending) order.
+
+    Returns ``(ranked, offsets)`` (see :func:`rank_within` and :func:`bucket_offsets`).
+    """
+    offsets = bucket_offsets(posts, bucket_seconds)
+    return rank_within(posts, offsets, bucket_seconds), offsets
 
 
 def listings_at_clocks(
@@ -130,13 +132,16 @@ def listings_at_clocks(
     exclusive creation-time bound applied after the listing cap (null: none).
     Returns ``clock_id, subreddit, id, created_utc, position``.
     """
-    ranked, offsets = rank_posts(posts, bucket_seconds)
     if persist:
-        # Both are read several times below; computing them once (into the
-        # shared checkpoint folder) keeps the feed scan and the distinct out of
-        # every later stage.
+        # The posts, their bucket offsets and their ranks are each read several
+        # times below; computing each once (into the shared checkpoint folder)
+        # keeps the feed scan and the distinct out of every later stage.
         workspace_root(posts.sparkSession)
-        ranked, offsets = ranked.checkpoint(eager=True), offsets.checkpoint(eager=True)
+        posts = posts.checkpoint(eager=True)
+        offsets = bucket_offsets(posts, bucket_seconds).checkpoint(eager=True)
+        ranked = rank_within(posts, offsets, bucket_seconds).checkpoint(eager=True)
+    else:
+        ranked, offsets = rank_posts(posts, bucket_seconds)
     span = offsets.groupBy("subreddit").agg(F.min("bucket").alias("b_lo"), F.max("bucket").alias("b_hi"))
     q = (
         clocks.join(span, "subreddit")
