@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postflow.functions.text import full_text
 from postflow.operators import feed as feed_ops
@@ -161,13 +162,21 @@ def dual_sink_ingest(
     write_rejects(rejected_submissions(records), f"{run}/rejects")
     overwrite_partitions(posts, posts_dir, ["poll_at"])
     overwrite_partitions(points, metrics_dir, ["poll_at"])
-    written_posts = read_written(spark, posts_dir, POST_RECORD).select(F.lit("posts").alias("sink"), "post_id", "post_title")
-    written_points = read_written(spark, metrics_dir, METRIC_POINT).select(
+    # Read back only this poll's partition: the sinks may hold earlier polls.
+    this_poll = F.col("poll_at") == clock
+    written_posts = read_written(spark, posts_dir, _with_poll(POST_RECORD)).where(this_poll).select(
+        F.lit("posts").alias("sink"), "post_id", "post_title"
+    )
+    written_points = read_written(spark, metrics_dir, _with_poll(METRIC_POINT)).where(this_poll).select(
         F.lit("metrics").alias("sink"), "post_id", "post_title"
     )
     return written_posts.unionByName(written_points)
 
 
+def _with_poll(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("poll_at", T.DoubleType())])
+
+
 def fresh_ids(df: DataFrame) -> DataFrame:
     """Give rows new 24-hex-digit document ids: a random run prefix and a unique row counter."""
     prefix = uuid.uuid4().hex[:8]

@@ -34,13 +34,11 @@ def start_request_scoring(
     vocab = read_table(spark, tables_dir, "word_vectors")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        scored = score_table(scoring.typed_requests(batch), models, vocab)
-        overwrite_partitions(scored.withColumn(BATCH, F.lit(batch_id)), paths.sink("scored"), [BATCH])
-        overwrite_partitions(
-            scored.where(~F.col("accepted")).withColumn(BATCH, F.lit(batch_id)), paths.rejects, [BATCH]
-        )
-        batch.unpersist()
+        scored = score_table(scoring.typed_requests(batch), models, vocab).withColumn(BATCH, F.lit(batch_id))
+        scored.persist(StorageLevel.MEMORY_AND_DISK)
+        overwrite_partitions(scored, paths.sink("scored"), [BATCH])
+        overwrite_partitions(scored.where(~F.col("accepted")), paths.rejects, [BATCH])
+        scored.unpersist()
 
     return start(read_stream_table(spark, tables_dir, "score_requests"), write_batch, paths, trigger, available_now)
 
