@@ -42,6 +42,8 @@ class Corpus:
 # application over the same tables folder.
 _CORPORA: dict[tuple, Corpus] = {}
 _MODELS: dict[tuple, FittedModel] = {}
+_SAVED: dict[tuple, str] = {}
+_LOADED: dict[tuple, dict] = {}
 
 
 def clear_cache() -> None:
@@ -51,6 +53,8 @@ def clear_cache() -> None:
         corpus.test.unpersist()
     _CORPORA.clear()
     _MODELS.clear()
+    _SAVED.clear()
+    _LOADED.clear()
 
 
 def _key(spark: SparkSession, tables_dir: str, *rest) -> tuple:
@@ -231,7 +235,27 @@ def save_text_models(spark: SparkSession, tables_dir: str, path: str, overwrite:
 
 
 def load_text_models(path: str) -> dict[str, FittedModel]:
-    return {name: FittedModel.load(f"{path}/{name}", spec) for name, spec in TEXT_MODELS.items()}
+    """Load the three saved text models from ``path`` (once per path and application)."""
+    from pyspark.sql import SparkSession as _Session
+
+    key = (_Session.getActiveSession().sparkContext.applicationId, path)
+    if key not in _LOADED:
+        _LOADED[key] = {name: FittedModel.load(f"{path}/{name}", spec) for name, spec in TEXT_MODELS.items()}
+    return _LOADED[key]
+
+
+def saved_text_models(spark: SparkSession, tables_dir: str) -> str:
+    """A folder holding the three text models fitted on ``tables_dir``'s store.
+
+    Saved once per application into a fresh run folder; later scoring jobs
+    of the same application load that copy instead of saving again.
+    """
+    key = _key(spark, tables_dir, "saved")
+    if key not in _SAVED:
+        path = f"{new_run_dir(spark, 'text_models')}/models"
+        save_text_models(spark, tables_dir, path)
+        _SAVED[key] = path
+    return _SAVED[key]
 
 
 def text_model_training_run(spark: SparkSession, tables_dir: str, models_dir: str | None = None, overwrite: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postflow.operators import scoring
 from postflow.operators.models import FittedModel
 from postflow.plans.scoring_jobs import score_table
-from postflow.plans.training_jobs import load_text_models, save_text_models
+from postflow.plans.training_jobs import load_text_models, saved_text_models
 from postflow.sources.stores import overwrite_partitions, read_written
 from postflow.sources.tables import read_stream_table, read_table
 from postflow.streaming.common import DEFAULT_TRIGGER, StreamPaths, drain, start
@@ -47,8 +47,7 @@ def stream_request_scoring(spark: SparkSession, tables_dir: str, models_dir: str
     """Score the request table as a stream with the three saved text models; the scored rows."""
     paths = StreamPaths(root or new_run_dir(spark, "stream_request_scoring"))
     if models_dir is None:
-        models_dir = paths.sink("models")
-        save_text_models(spark, tables_dir, models_dir)
+        models_dir = saved_text_models(spark, tables_dir)
     models = load_text_models(models_dir)
     drain(start_request_scoring(spark, tables_dir, models, paths, available_now=True))
     schema = "request_id bigint, model string, accepted boolean, reason string, prediction string, batch_id bigint"
