@@ -105,3 +105,21 @@ def test_embedding_vector_round_trip(spark):
     df = spark.createDataFrame([([1.0, -2.5, 0.0],), (None,), ([],)], "e array<double>")
     back = df.select("e", vector_values(embedding_vector("e")).alias("b")).collect()
     assert all(r.b == r.e for r in back)
+
+
+def test_tokens_match_python_split_on_random_text(spark):
+    import random
+
+    rng = random.Random(2024)
+    whitespace = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    # Characters that look like spaces but are not whitespace to str.split().
+    lookalikes = ["\u200b", "\u180e", "\u2060", "\ufeff", "\u00ad"]
+    letters = list("abcXYZ'é\U0001F642.,!") + lookalikes
+    texts = []
+    for _ in range(400):
+        n = rng.randrange(0, 40)
+        texts.append("".join(rng.choice(whitespace if rng.random() < 0.3 else letters) for _ in range(n)))
+    rows = _one_col(spark, texts).select("t", whitespace_tokens("t").alias("tok")).collect()
+    assert len(whitespace) == 29
+    for r in rows:
+        assert r["tok"] == r["t"].split(), repr(r["t"])
