@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postflow.operators.records import metric_points, post_records
 from postflow.sources.stores import overwrite_partitions
 from postflow.streaming import ingest, scoring as stream_scoring, windows
-from postflow.streaming.common import StreamPaths, drain
+from postflow.streaming.common import StreamPaths
 
 
 def _fresh() -> StreamPaths:
