@@ -74,6 +74,12 @@ def poll_records(spark: SparkSession, tables_dir: str, now: float | None, interv
     return feed, acc, feed_ops.lookup_records(feed, acc)
 
 
+def _materialized_poll(spark: SparkSession, tables_dir: str, now: float | None, interval: float):
+    """One poll with its accepted records computed once into the checkpoint folder."""
+    feed, acc, records = poll_records(spark, tables_dir, now, interval)
+    return feed, acc, materialize(records)
+
+
 def multi_channel_poll_ingest(
     spark: SparkSession,
     tables_dir: str,
@@ -88,7 +94,7 @@ def multi_channel_poll_ingest(
     """
     run = new_run_dir(spark, "multi_channel_poll_ingest")
     store_dir = store_dir or f"{run}/post_store"
-    _, acc, records = materialize_poll(spark, tables_dir, now, interval)
+    _, acc, records = _materialized_poll(spark, tables_dir, now, interval)
     vocab = read_table(spark, tables_dir, "word_vectors")
     posts = materialize(embedded_post_records(records, vocab))
     write_rejects(rejected_submissions(records), f"{run}/rejects")
@@ -102,11 +108,6 @@ def multi_channel_poll_ingest(
     return posts.select(*POST_RECORD_COLUMNS)
 
 
-def materialize_poll(spark: SparkSession, tables_dir: str, now: float | None, interval: float):
-    feed, acc, records = poll_records(spark, tables_dir, now, interval)
-    return feed, acc, materialize(records)
-
-
 def single_channel_incremental_ingest(
     spark: SparkSession,
     tables_dir: str,
@@ -154,7 +155,7 @@ def dual_sink_ingest(
     run = new_run_dir(spark, "dual_sink_ingest")
     posts_dir = posts_dir or f"{run}/post_store"
     metrics_dir = metrics_dir or f"{run}/metric_store"
-    feed, _, records = materialize_poll(spark, tables_dir, now, interval)
+    feed, _, records = _materialized_poll(spark, tables_dir, now, interval)
     clock = _clock(feed, now)
     vocab = read_table(spark, tables_dir, "word_vectors")
     posts = embedded_post_records(records, vocab).withColumn("poll_at", clock)

@@ -42,7 +42,14 @@ def _write_rejects(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     overwrite_partitions(rejected_submissions(batch).withColumn(BATCH, F.lit(batch_id)), paths.rejects, [BATCH])
 
 
-def start_ingest(spark: SparkSession, tables_dir: str, paths: StreamPaths, trigger: str = DEFAULT_TRIGGER, available_now: bool = False):
+def start_ingest(
+    spark: SparkSession,
+    tables_dir: str,
+    paths: StreamPaths,
+    trigger: str = DEFAULT_TRIGGER,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+):
     """Stream feed records into the post store as embedded post records."""
     vocab = read_table(spark, tables_dir, "word_vectors")
 
@@ -52,7 +59,8 @@ def start_ingest(spark: SparkSession, tables_dir: str, paths: StreamPaths, trigg
         overwrite_partitions(embedded_posts(batch, vocab).withColumn(BATCH, F.lit(batch_id)), paths.sink("posts"), [BATCH])
         batch.unpersist()
 
-    return start(read_stream_table(spark, tables_dir, "submission_feed"), write_batch, paths, trigger, available_now)
+    source = read_stream_table(spark, tables_dir, "submission_feed", max_files_per_trigger)
+    return start(source, write_batch, paths, trigger, available_now)
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -91,6 +99,7 @@ def start_incremental(
     measurement: str = "submissions_2",
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
+    max_files_per_trigger: int | None = None,
 ):
     """Stream feed records into the metric store behind a high-water mark.
 
@@ -115,13 +124,16 @@ def start_incremental(
         overwrite_partitions(metric_points(kept, measurement).withColumn(BATCH, F.lit(batch_id)), sink, [BATCH])
         batch.unpersist()
 
-    return start(read_stream_table(spark, tables_dir, "submission_feed"), write_batch, paths, trigger, available_now)
+    source = read_stream_table(spark, tables_dir, "submission_feed", max_files_per_trigger)
+    return start(source, write_batch, paths, trigger, available_now)
 
 
-def stream_incremental(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_incremental(
+    spark: SparkSession, tables_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Run the high-water-mark stream over everything landed; the points it wrote."""
     paths = StreamPaths(root or new_run_dir(spark, "stream_incremental"))
-    drain(start_incremental(spark, tables_dir, paths, available_now=True))
+    drain(start_incremental(spark, tables_dir, paths, available_now=True, max_files_per_trigger=max_files_per_trigger))
     return read_written(spark, paths.sink("metrics"), _POINTS_SINK).select(*METRIC_POINT_COLUMNS)
 
 

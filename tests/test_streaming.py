@@ -96,3 +96,31 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
     spark.read.parquet(f"{sf0001}/word_vectors.parquet").write.parquet(f"{tables}/word_vectors.parquet")
     out = ingest.stream_ingest(spark, tables, root=_fresh().root)
     assert out.count() == feed.where("author IS NOT NULL").count()
+
+
+def test_high_water_mark_carries_across_micro_batches(spark, sf001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    # The feed landed day by day: one file per fetch day, written in time order.
+    tables = tempfile.mkdtemp(prefix="postflow-daily-")
+    folder = f"{tables}/submission_feed.parquet"
+    os.makedirs(folder)
+    table = pq.read_table(f"{sf001}/submission_feed.parquet")
+    feed = spark.read.parquet(f"{sf001}/submission_feed.parquet")
+    days = sorted({r.d for r in feed.select(F.to_date("fetched_at").alias("d")).distinct().collect()})
+    frame = table.to_pandas()
+    day_of = frame["fetched_at"].dt.tz_convert("UTC").dt.date
+    for i, day in enumerate(days):
+        path = f"{folder}/part-{i:04d}.parquet"
+        pq.write_table(table.take(list(frame.index[day_of == day])), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    os.symlink(f"{sf001}/metric_points.parquet", f"{tables}/metric_points.parquet")
+    paths = _fresh()
+    got = ingest.stream_incremental(spark, tables, root=paths.root, max_files_per_trigger=1)
+    base = spark.read.parquet(f"{sf001}/metric_points.parquet").agg(F.max("post_timestamp")).first()[0]
+    want = sorted((r.id, r.fetched_at, r.created_utc) for r in _simulate_minutes(feed.collect(), base))
+    have = sorted((r.post_id, r.time, r.post_timestamp) for r in got.collect())
+    assert have == want
+    assert spark.read.parquet(paths.sink("metrics")).select("batch_id").distinct().count() > 1
