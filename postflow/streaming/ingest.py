@@ -137,7 +137,14 @@ def stream_incremental(
     return read_written(spark, paths.sink("metrics"), _POINTS_SINK).select(*METRIC_POINT_COLUMNS)
 
 
-def start_dual_sink(spark: SparkSession, tables_dir: str, paths: StreamPaths, trigger: str = DEFAULT_TRIGGER, available_now: bool = False):
+def start_dual_sink(
+    spark: SparkSession,
+    tables_dir: str,
+    paths: StreamPaths,
+    trigger: str = DEFAULT_TRIGGER,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+):
     """Stream every record with an author to both the post store and the metric store.
 
     Each micro-batch is read once (persisted) for both writes; each sink
@@ -147,15 +154,30 @@ def start_dual_sink(spark: SparkSession, tables_dir: str, paths: StreamPaths, tr
     vocab = read_table(spark, tables_dir, "word_vectors")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        _write_rejects(batch, batch_id, paths)
-        overwrite_partitions(embedded_posts(batch, vocab).withColumn(BATCH, F.lit(batch_id)), paths.sink("posts"), [BATCH])
-        overwrite_partitions(
-            metric_points(batch, "submissions").withColumn(BATCH, F.lit(batch_id)), paths.sink("metrics"), [BATCH]
-        )
-        batch.unpersist()
+        write_dual_batch(batch, batch_id, vocab, paths)
+
+    source = read_stream_table(spark, tables_dir, "submission_feed", max_files_per_trigger)
+    return start(source, write_batch, paths, trigger, available_now)
+
 
-    return start(read_stream_table(spark, tables_dir, "submission_feed"), write_batch, paths, trigger, available_now)
+def write_dual_batch(
+    batch: DataFrame, batch_id: int, vocab: DataFrame, paths: StreamPaths, sinks: tuple[str, ...] = ("posts", "metrics")
+) -> None:
+    """Write one micro-batch to the post sink and the metric sink (and its rejects).
+
+    The batch is read once (persisted) for all writes. Each write replaces
+    only this batch's partition, so running it again after a failure --
+    even one between the two sinks -- leaves every row once in each sink.
+    """
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    _write_rejects(batch, batch_id, paths)
+    if "posts" in sinks:
+        posts = embedded_posts(batch, vocab).withColumn(BATCH, F.lit(batch_id))
+        overwrite_partitions(posts, paths.sink("posts"), [BATCH])
+    if "metrics" in sinks:
+        points = metric_points(batch, "submissions").withColumn(BATCH, F.lit(batch_id))
+        overwrite_partitions(points, paths.sink("metrics"), [BATCH])
+    batch.unpersist()
 
 
 def stream_dual_sink(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -124,3 +124,14 @@ def test_high_water_mark_carries_across_micro_batches(spark, sf001):
     have = sorted((r.post_id, r.time, r.post_timestamp) for r in got.collect())
     assert have == want
     assert spark.read.parquet(paths.sink("metrics")).select("batch_id").distinct().count() > 1
+
+
+def test_batch_replayed_after_one_sink_lands_once_in_each(spark, sf0001):
+    paths = _fresh()
+    feed = spark.read.parquet(f"{sf0001}/submission_feed.parquet")
+    vocab = spark.read.parquet(f"{sf0001}/word_vectors.parquet")
+    ingest.write_dual_batch(feed, 0, vocab, paths, sinks=("posts",))  # fails before the metric sink
+    ingest.write_dual_batch(feed, 0, vocab, paths)  # the replay
+    n = feed.where("author IS NOT NULL").count()
+    assert spark.read.parquet(paths.sink("posts")).count() == n
+    assert spark.read.parquet(paths.sink("metrics")).count() == n
