@@ -35,12 +35,19 @@ def full_text(title: Column | str, body: Column | str) -> Column:
     return F.concat(_col(title), F.lit(" "), _col(body))
 
 
+# One or more whitespace characters: the separator the tokenizer splits on.
+SEPARATOR_PATTERN = f"[{WHITESPACE_CLASS}]+"
+
+
 def whitespace_tokens(text: Column | str) -> Column:
     """Split on runs of any Unicode whitespace; case, punctuation and repeats kept.
 
-    Gives an empty array for blank text, null for null text.
+    Gives an empty array for blank text, null for null text. Splitting on the
+    separator class and dropping the empty ends is several times faster in
+    the JVM than extracting matches of the negated class, with the same
+    tokens.
     """
-    return F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0)
+    return F.array_remove(F.split(_col(text), SEPARATOR_PATTERN), "")
 
 
 def quote_escape(title: Column | str) -> Column:
