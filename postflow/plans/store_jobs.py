@@ -83,13 +83,13 @@ def token_vector_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_embedding(spark: SparkSession, tables_dir: str, oov: str = "zero") -> DataFrame:
     """Mean word vector of every distinct landed (id, title, body).
 
-    A text is keyed by a SHA-256 of the triple, so the exploded tokens carry a
-    fixed-size key instead of the text.
+    A text is keyed by the 32-byte SHA-256 of the triple, so the exploded
+    tokens carry a fixed-size key instead of the text.
     """
     feed = read_table(spark, tables_dir, "submission_feed")
     vocab = read_table(spark, tables_dir, "word_vectors")
     keyed = spread_for_cpu(feed.select("id", "title", "selftext")).withColumn(
-        "_k", F.sha2(F.to_json(F.array("id", "title", "selftext")), 256)
+        "_k", F.unhex(F.sha2(F.to_json(F.array("id", "title", "selftext")), 256))
     )
     # Pool over every landed copy (copies leave the mean unchanged), then keep
     # one row per key; both sides are partitioned by the key, so the join

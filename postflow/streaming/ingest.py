@@ -32,7 +32,7 @@ def embedded_posts(batch: DataFrame, vocab: DataFrame) -> DataFrame:
     computation and records need no unique id.
     """
     good = batch.where(F.col("author").isNotNull()).withColumn(
-        "_k", F.sha2(full_text("title", "selftext"), 256)
+        "_k", F.unhex(F.sha2(full_text("title", "selftext"), 256))
     )
     emb = embed(good, ["_k"], full_text("title", "selftext"), vocab, out="_emb")
     return emb.select(*post_record_columns(F.col("_emb")), "fetched_at")
