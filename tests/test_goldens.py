@@ -70,3 +70,15 @@ def test_rejects_carry_their_reason(spark, sf0001):
     rej = rejected_submissions(feed)
     assert rej.count() == feed.where("author IS NULL").count() > 0
     assert rej.where(F.col("reason") != MISSING_AUTHOR).count() == 0
+
+
+def test_approximate_balance_stays_close_to_exact(spark, sf001):
+    from postflow.plans import store_jobs
+
+    exact = {(r.split, r.subreddit_name): r.post_count for r in store_jobs.class_balance(spark, sf001).collect()}
+    approx = store_jobs.class_balance_approx(spark, sf001).collect()
+    assert {(r.split, r.subreddit_name) for r in approx} == set(exact)
+    for r in approx:
+        assert abs(r.post_count - exact[(r.split, r.subreddit_name)]) <= 0.05 * exact[(r.split, r.subreddit_name)]
+    for split in ("train", "test"):
+        assert abs(sum(r.percentage for r in approx if r.split == split) - 100.0) <= 0.1
