@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from postflow.functions.text import full_text
 from postflow.operators import embedding
 from postflow.operators.feed import latest_records
