@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postflow.llm import exact_copies, near_copies, packing, quality_classifier, quality_rules
 from postflow.llm.tokenizing import tokenizer_file
 from postflow.workspace import new_run_dir
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """Id and text beside the whole document, whose columns no stage can then overwrite."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    return quality_rules.judge(_wrapped(docs)).where("kept").select("document.*")
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on these documents, keeps."""
-    return quality_classifier.score(docs, quality_classifier.train(docs)).where("kept").select(docs.columns)
+    model = quality_classifier.train(docs)
+    return quality_classifier.score(_wrapped(docs), model).where("kept").select("document.*")
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

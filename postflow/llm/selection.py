@@ -21,5 +21,5 @@ def keep_chosen(docs: DataFrame, text_digest: Column, chosen: DataFrame) -> Data
     they are.
     """
     keys = ["_id_key", "_digest"]
-    keyed = docs.withColumns({"_id_key": id_key(), "_digest": text_digest})
-    return keyed.join(chosen.select(keys), keys, "left_semi").dropDuplicates(keys).drop(*keys)
+    keyed = docs.select(F.struct("*").alias("document"), id_key().alias("_id_key"), text_digest.alias("_digest"))
+    return keyed.join(chosen.select(keys), keys, "left_semi").dropDuplicates(keys).select("document.*")

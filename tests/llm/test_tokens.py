@@ -104,10 +104,9 @@ def test_packing_covers_every_token_once_without_gaps(docs):
 
 def test_exact_fills_are_found_where_plain_best_fit_misses_them():
     counts = np.zeros(11, dtype=np.int64)
-    counts[[6, 5, 3, 2]] = 10, 10, 10, 15
+    counts[[5, 4, 3, 2]] = 1000, 2000, 1000, 2000  # best fit pairs 5 with 4 and needs half as many again
     made = combine(counts, 10)
-    assert sum(sum(lengths) * n for lengths, n in made) == 170
-    assert sum(n for _, n in made) == 17
+    assert sum(n for _, n in made) == 2000 and all(sum(lengths) == 10 for lengths, _ in made)
 
 
 def test_empty_tables(docs, byte_level):
