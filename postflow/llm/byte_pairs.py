@@ -89,34 +89,41 @@ def _numbers(ids: pa.Array) -> list[np.ndarray]:
     return [np.asarray(x.values, dtype="<u4") for x in ids]
 
 
-def encode(docs: DataFrame, path: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
+def encode(docs: DataFrame, path: str, piece_chars: int = PIECE_CHARS, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every document, as the tokenizer gives them for its whole text.
 
-    No special tokens are added; those written in a text are encoded as such.
+    With ``decoded``, a column of that name holds the text decoded from the ids,
+    in the same pass. No special tokens are added; those written in a text are encoded as such.
     Null and empty texts have no ids. Repeated rows each give a row. Other
     columns are not passed on.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     length = F.length("text")
+    result = "doc_id bigint, ids array<int>" + ", decoded string" * decoded
 
-    def encode_batches(batches):
+    def outputs(ids: list[np.ndarray], read_back: bool) -> dict[str, pa.Array]:
+        texts = {"decoded": pa.array(map(_codec(path).decode, ids), pa.string())} if read_back else {}
+        return {"ids": _id_lists(ids)} | texts
+
+    def encode_whole(batches):
+        return encode_batches(batches, decoded)
+
+    def encode_batches(batches, read_back: bool = False):
         codec = _codec(path)
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 rows = batch.slice(start, _ROWS)
-                ids = _id_lists(codec.encode(rows["text"].to_pylist()))
-                kept = [rows[name] for name in rows.schema.names if name != "text"]
-                names = [name for name in rows.schema.names if name != "text"]
-                yield pa.RecordBatch.from_arrays([*kept, ids], names=[*names, "ids"])
+                kept = {name: rows[name] for name in rows.schema.names if name != "text"}
+                yield pa.RecordBatch.from_pydict(kept | outputs(codec.encode(rows["text"].to_pylist()), read_back))
 
     def join_pieces(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("piece")
         place, ids = rows["piece"].to_numpy(), _numbers(rows["ids"])
         copies = int((place == 0).sum())
         whole = _codec(path).join_all(ids[::copies])
-        return pa.table({"doc_id": rows["doc_id"].slice(0, copies), "ids": _id_lists([whole] * copies)})
+        return pa.table({"doc_id": rows["doc_id"].slice(0, copies)} | outputs([whole] * copies, decoded))
 
-    short = texts.where(length <= piece_chars).mapInArrow(encode_batches, "doc_id bigint, ids array<int>")
+    short = texts.where(length <= piece_chars).mapInArrow(encode_whole, result)
     n_pieces = F.pow(F.lit(2), F.ceil(F.log2(length / piece_chars))).cast("int")
     size = F.ceil(length / F.col("n_pieces")).cast("int")
     pieces = (
@@ -129,7 +136,7 @@ def encode(docs: DataFrame, path: str, piece_chars: int = PIECE_CHARS) -> DataFr
         .repartition("doc_id", "text_hash", "piece")
         .mapInArrow(encode_batches, "doc_id bigint, text_hash string, piece int, ids array<int>")
     )
-    long = pieces.groupBy("doc_id", "text_hash").applyInArrow(join_pieces, "doc_id bigint, ids array<int>")
+    long = pieces.groupBy("doc_id", "text_hash").applyInArrow(join_pieces, result)
     return short.unionByName(long)
 
 
@@ -151,7 +158,7 @@ def encoding_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
     path = tokenizer_file("byte_bpe_50k.json")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return decode(encode(docs, path), path).select(
+    return encode(docs, path, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
