@@ -96,7 +96,7 @@ class TokenCounter:
         if len(self.recent) > REMEMBERED_WORDS:
             self.older, self.recent = self.recent, {}
         wanted = set(chain.from_iterable(cut)).difference(self.recent)
-        again = wanted.intersection(self.older)
+        again = {key for key in wanted if key in self.older}
         self.recent.update((key, self.older[key]) for key in again)
         self._learn(list(wanted - again))
         return [sum(map(self.recent.__getitem__, keys)) for keys in cut]
