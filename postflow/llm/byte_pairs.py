@@ -14,6 +14,7 @@ the three overlapping encodings.
 from __future__ import annotations
 
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ class TextCodec:
         added = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
         named = {i: token for token, i in tokenizer.get_vocab().items()}
         self.bytes_of = [added.get(i) or bytes(byte_of[c] for c in named.get(i, "")) for i in range(max(named) + 1)]
+        self.number_of = [str(i) for i in range(len(self.bytes_of))]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.frombuffer(ids, dtype="<u4") for ids in self.words.encode(texts)]
@@ -89,39 +91,41 @@ def _numbers(ids: pa.Array) -> list[np.ndarray]:
     return [np.asarray(x.values, dtype="<u4") for x in ids]
 
 
-def encode(docs: DataFrame, path: str, piece_chars: int = PIECE_CHARS, decoded: bool = False) -> DataFrame:
+def _ids(codec: TextCodec, ids: list[np.ndarray]) -> dict[str, pa.Array]:
+    return {"ids": _id_lists(ids)}
+
+
+def encode(docs: DataFrame, path: str, piece_chars: int = PIECE_CHARS, columns: str = "ids array<int>", derive=_ids) -> DataFrame:
     """``doc_id`` and ``ids`` of every document, as the tokenizer gives them for its whole text.
 
-    With ``decoded``, a column of that name holds the text decoded from the ids,
-    in the same pass. No special tokens are added; those written in a text are encoded as such.
+    A caller that needs only something made from the ids can have that instead:
+    ``derive`` gets the codec and the ids of some documents and returns the
+    ``columns`` for them, so the ids never leave the worker. No special tokens are added; those written in a text are encoded as such.
     Null and empty texts have no ids. Repeated rows each give a row. Other
     columns are not passed on.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     length = F.length("text")
-    result = "doc_id bigint, ids array<int>" + ", decoded string" * decoded
-
-    def outputs(ids: list[np.ndarray], read_back: bool) -> dict[str, pa.Array]:
-        texts = {"decoded": pa.array(map(_codec(path).decode, ids), pa.string())} if read_back else {}
-        return {"ids": _id_lists(ids)} | texts
+    result = f"doc_id bigint, {columns}"
 
     def encode_whole(batches):
-        return encode_batches(batches, decoded)
+        return encode_batches(batches, derive)
 
-    def encode_batches(batches, read_back: bool = False):
+    def encode_batches(batches, derive=_ids):
         codec = _codec(path)
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 rows = batch.slice(start, _ROWS)
                 kept = {name: rows[name] for name in rows.schema.names if name != "text"}
-                yield pa.RecordBatch.from_pydict(kept | outputs(codec.encode(rows["text"].to_pylist()), read_back))
+                yield pa.RecordBatch.from_pydict(kept | derive(codec, codec.encode(rows["text"].to_pylist())))
 
     def join_pieces(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("piece")
         place, ids = rows["piece"].to_numpy(), _numbers(rows["ids"])
         copies = int((place == 0).sum())
-        whole = _codec(path).join_all(ids[::copies])
-        return pa.table({"doc_id": rows["doc_id"].slice(0, copies)} | outputs([whole] * copies, decoded))
+        codec = _codec(path)
+        whole = codec.join_all(ids[::copies])
+        return pa.table({"doc_id": rows["doc_id"].slice(0, copies)} | derive(codec, [whole] * copies))
 
     short = texts.where(length <= piece_chars).mapInArrow(encode_whole, result)
     n_pieces = F.pow(F.lit(2), F.ceil(F.log2(length / piece_chars))).cast("int")
@@ -154,13 +158,18 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decode_batches, "doc_id bigint, ids array<int>, decoded string")
 
 
+def _digests(codec: TextCodec, ids: list[np.ndarray]) -> dict[str, pa.Array]:
+    """Token count, and SHA-256 of the comma-joined ids and of the text decoded from them."""
+    listed = (",".join(map(codec.number_of.__getitem__, x.tolist())) for x in ids)
+    return {
+        "n_tokens": pa.array(map(len, ids), pa.int64()),
+        "ids_sha256": pa.array([sha256(x.encode()).hexdigest() for x in listed], pa.string()),
+        "decoded_sha256": pa.array([sha256(codec.decode(x).encode()).hexdigest() for x in ids], pa.string()),
+    }
+
+
 def encoding_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
-    path = tokenizer_file("byte_bpe_50k.json")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return encode(docs, path, decoded=True).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return encode(docs, tokenizer_file("byte_bpe_50k.json"), columns=columns, derive=_digests)
