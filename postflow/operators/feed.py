@@ -66,10 +66,9 @@ def lookup_records(feed: DataFrame, accepted_ids: DataFrame) -> DataFrame:
     """Resolve accepted post ids to their latest landed record.
 
     The accepted set of one poll is bounded by the sum of the channels' poll
-    limits, so it is broadcast into a semi join that prunes the feed before
-    the per-id aggregation.
+    limits, so a semi join prunes the feed before the per-id aggregation.
     """
-    ids = F.broadcast(accepted_ids.select("id").distinct())
+    ids = accepted_ids.select("id").distinct()
     return latest_records(feed.join(ids, "id", "left_semi"))
 
 

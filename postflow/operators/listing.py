@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import broadcast_if_small
 from postflow.workspace import workspace_root
 
 RANK_BUCKET_SECONDS = 3600
@@ -35,8 +34,9 @@ def active_channels(channels: DataFrame) -> DataFrame:
 
 
 def distinct_posts(feed: DataFrame) -> DataFrame:
-    """Distinct (channel, id, creation time) of the feed."""
-    return feed.select("subreddit", "id", "created_utc").distinct()
+    """One (channel, id, creation time) per post id, as its latest fetch has them."""
+    latest = F.max(F.struct("fetched_at", "created_utc", "subreddit")).alias("r")
+    return feed.groupBy("id").agg(latest).select("r.subreddit", "id", "r.created_utc")
 
 
 def _limit_bound(channels: DataFrame, k: int | None) -> int:
@@ -58,13 +58,13 @@ def listing_at(
     ``k`` None means each channel's own ``poll_limit``. Returns
     ``subreddit, position, id, created_utc`` with ``position`` 1 for the newest.
     """
-    rows = feed.select("subreddit", "id", "created_utc")
+    rows = distinct_posts(feed)
     if channel is not None:
         rows = rows.where(F.col("subreddit") == channel)
     if now is not None:
         rows = rows.where(F.col("created_utc") <= (now if isinstance(now, Column) else F.lit(float(now))))
     if channels is not None:
-        act = broadcast_if_small(active_channels(channels))
+        act = active_channels(channels)
         rows = rows.join(act, "subreddit")
         bound = _limit_bound(channels.where(F.col("active")), k)
         limit_col = F.lit(int(k)) if k is not None else F.col("poll_limit")

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from postflow.functions.text import char_whitelist as whitelist_chars
 from postflow.functions.text import code_points
 from postflow.functions.text import quote_escape as escape_quotes
+from postflow.functions.time import utc_date
 from postflow.operators import feed as feed_ops
 from postflow.operators import listing
 from postflow.operators.records import metric_records, post_records, rejected_submissions
 from postflow.schemas import SUBMISSION_COLUMNS
 from postflow.sources.stores import write_rejects
 from postflow.sources.tables import read_table
-from postflow.workspace import new_run_dir
+from postflow.workspace import new_run_dir, workspace_root
 
 # The single channel of the one-channel ingest and listing jobs.
 DEFAULT_CHANNEL = "AskAnything"
@@ -141,23 +142,29 @@ def new_post_counts(spark: SparkSession, tables_dir: str, now: float | None = No
     )
 
 
-def _tick_clocks(ticks: DataFrame, channels: DataFrame) -> DataFrame:
-    """Every recorded tick (started) paired with every active channel.
+def _tick_clocks(ticks: DataFrame, channels: DataFrame, posts: DataFrame) -> DataFrame:
+    """Pair every tick with the active channels that have posts in the hours it looks back on.
 
-    Each poll visits each configured channel, so this product is the work
-    itself; the channel side is the small configuration table, expanded per
-    tick from an array literal after a size check.
+    ``ticks``: ``clock_id, now, lower`` (null ``lower``: back to the first
+    post). Hours of ticks and of channels meet in an equality join, so a
+    channel without posts in a tick's reach costs nothing.
     """
-    act = listing.active_channels(channels)
-    rows = act.limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("too many active channels for a per-tick expansion")
-    config = F.array(*[F.struct(F.lit(r["subreddit"]).alias("subreddit"), F.lit(r["poll_limit"]).alias("k")) for r in rows]) if rows else F.array()
-    started = ticks.where(F.col("started_at").isNotNull())
-    now = (F.unix_micros("started_at") / F.lit(1_000_000.0))
-    return started.select("poll_id", now.alias("now"), "interval_s", F.explode(config).alias("c")).select(
-        "poll_id", "now", "interval_s", F.col("c.subreddit").alias("subreddit"), F.col("c.k").cast("int").alias("k")
+    hour = F.floor(F.col("created_utc") / 3600).cast("long")
+    hours = posts.select("subreddit", hour.alias("hour")).distinct()
+    first = posts.select(F.min(hour)).scalar()
+    reach = ticks.withColumn("since", F.coalesce(F.floor(F.col("lower") / 3600).cast("long"), first)).withColumn(
+        "until", F.floor(F.col("now") / 3600).cast("long")
     )
+    asked = reach.where("since <= until").select("clock_id", "now", "lower", F.explode(F.sequence("since", "until")).alias("hour"))
+    pairs = asked.join(hours, "hour").select("clock_id", "subreddit", "now", "lower").distinct()
+    limits = listing.active_channels(channels).where("poll_limit >= 1")
+    return pairs.join(limits, "subreddit").select("clock_id", "subreddit", "now", F.col("poll_limit").cast("int").alias("k"), "lower")
+
+
+def _active_posts(feed: DataFrame, channels: DataFrame) -> DataFrame:
+    """Distinct posts of the active channels, computed once for a replay."""
+    workspace_root(feed.sparkSession)
+    return feed_ops.keep_channels(listing.distinct_posts(feed), channels.where(F.col("active"))).checkpoint()
 
 
 def poll_tick_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,12 +172,12 @@ def poll_tick_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = _feed(spark, tables_dir)
     channels = read_table(spark, tables_dir, "channels")
     ticks = read_table(spark, tables_dir, "poll_ticks")
-    posts = listing.distinct_posts(feed_ops.keep_channels(feed, channels.where(F.col("active"))))
-    clocks = _tick_clocks(ticks, channels).select(
-        F.col("poll_id").alias("clock_id"), "subreddit", "now", "k",
-        (F.col("now") - F.col("interval_s")).alias("lower"),
+    posts = _active_posts(feed, channels)
+    now = F.unix_micros("started_at") / F.lit(1_000_000.0)
+    started = ticks.where(F.col("started_at").isNotNull()).select(
+        F.col("poll_id").alias("clock_id"), now.alias("now"), (now - F.col("interval_s")).alias("lower")
     )
-    out = listing.listings_at_clocks(posts, clocks)
+    out = listing.listings_at_clocks(posts, _tick_clocks(started, channels, posts))
     return out.select(F.col("clock_id").alias("poll_id"), "subreddit", "id", "created_utc", "position")
 
 
@@ -185,15 +192,12 @@ def poll_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = _feed(spark, tables_dir)
     channels = read_table(spark, tables_dir, "channels")
     ticks = read_table(spark, tables_dir, "poll_ticks")
-    posts = listing.distinct_posts(feed_ops.keep_channels(feed, channels.where(F.col("active"))))
+    posts = _active_posts(feed, channels)
     started = ticks.where(F.col("started_at").isNotNull()).select(
         F.col("poll_id").alias("clock_id"), (F.unix_micros("started_at") / F.lit(1_000_000.0)).alias("now")
     )
-    prev = listing.previous_clock(started).select("clock_id", F.col("prev_now").alias("lower"))
-    clocks = _tick_clocks(ticks, channels).select(
-        F.col("poll_id").alias("clock_id"), "subreddit", "now", "k"
-    ).join(prev, "clock_id")
-    out = listing.listings_at_clocks(posts, clocks)
+    bounded = listing.previous_clock(started).select("clock_id", "now", F.col("prev_now").alias("lower"))
+    out = listing.listings_at_clocks(posts, _tick_clocks(bounded, channels, posts))
     return out.select(F.col("clock_id").alias("poll_id"), "subreddit", "id", "created_utc")
 
 
@@ -259,14 +263,18 @@ WHERE rn = 1
 """
 
 NEWEST_POSTS_SQL = """
-WITH d AS (SELECT DISTINCT id, created_utc FROM submission_feed WHERE subreddit = 'AskAnything'),
+WITH one AS (SELECT subreddit, id, created_utc FROM submission_feed
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, created_utc DESC, subreddit DESC) = 1),
+d AS (SELECT id, created_utc FROM one WHERE subreddit = 'AskAnything'),
 r AS (SELECT id, created_utc, row_number() OVER (ORDER BY created_utc DESC, id) AS position FROM d)
 SELECT CAST(position AS INTEGER) AS position, id, created_utc FROM r WHERE position <= 20
 """
 
 NEWEST_PER_CHANNEL_SQL = """
-WITH c AS (SELECT subreddit, poll_limit FROM channels WHERE active),
-d AS (SELECT DISTINCT f.subreddit, f.id, f.created_utc FROM submission_feed f JOIN c USING (subreddit)),
+WITH one AS (SELECT subreddit, id, created_utc FROM submission_feed
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, created_utc DESC, subreddit DESC) = 1),
+c AS (SELECT subreddit, poll_limit FROM channels WHERE active),
+d AS (SELECT f.subreddit, f.id, f.created_utc FROM one f JOIN c USING (subreddit)),
 r AS (SELECT d.*, c.poll_limit,
              row_number() OVER (PARTITION BY d.subreddit ORDER BY created_utc DESC, id) AS position
       FROM d JOIN c USING (subreddit))
@@ -274,9 +282,11 @@ SELECT subreddit, CAST(position AS INTEGER) AS position, id, created_utc FROM r
 """
 
 _ACCEPTED = """
-WITH c AS (SELECT subreddit, poll_limit FROM channels WHERE active),
+WITH one AS (SELECT subreddit, id, created_utc FROM submission_feed
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, created_utc DESC, subreddit DESC) = 1),
+c AS (SELECT subreddit, poll_limit FROM channels WHERE active),
 clock AS (SELECT max(created_utc) AS now FROM submission_feed),
-d AS (SELECT DISTINCT f.subreddit, f.id, f.created_utc FROM submission_feed f JOIN c USING (subreddit), clock
+d AS (SELECT f.subreddit, f.id, f.created_utc FROM one f JOIN c USING (subreddit), clock
       WHERE f.created_utc <= clock.now),
 r AS (SELECT d.*, c.poll_limit,
              row_number() OVER (PARTITION BY d.subreddit ORDER BY created_utc DESC, id) AS position
@@ -302,11 +312,13 @@ GROUP BY ch.subreddit
 """
 
 _TICK_LISTINGS = """
-WITH c AS (SELECT subreddit, poll_limit FROM channels WHERE active),
+WITH one AS (SELECT subreddit, id, created_utc FROM submission_feed
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, created_utc DESC, subreddit DESC) = 1),
+c AS (SELECT subreddit, poll_limit FROM channels WHERE active),
 t AS (SELECT poll_id, epoch_us(started_at) / 1000000.0 AS now, interval_s,
              lag(epoch_us(started_at) / 1000000.0) OVER (ORDER BY started_at, poll_id) AS prev_now
       FROM poll_ticks WHERE started_at IS NOT NULL),
-d AS (SELECT DISTINCT f.subreddit, f.id, f.created_utc FROM submission_feed f JOIN c USING (subreddit)),
+d AS (SELECT f.subreddit, f.id, f.created_utc FROM one f JOIN c USING (subreddit)),
 l AS (SELECT t.poll_id, t.now, t.interval_s, t.prev_now, d.subreddit, d.id, d.created_utc, c.poll_limit,
              row_number() OVER (PARTITION BY t.poll_id, d.subreddit ORDER BY d.created_utc DESC, d.id) AS position
       FROM t JOIN d ON d.created_utc <= t.now JOIN c ON c.subreddit = d.subreddit)
@@ -354,7 +366,7 @@ def channel_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest values) and ``flagged`` posts.
     """
     latest = feed_ops.latest_records(_feed(spark, tables_dir))
-    day = F.to_date(F.timestamp_seconds("created_utc"))
+    day = utc_date(F.col("created_utc"))
     return latest.groupBy("subreddit", day.alias("day")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("num_comments").alias("comments"),

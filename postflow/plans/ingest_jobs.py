@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.functions.text import full_text
+from postflow.functions.time import utc_date
 from postflow.operators import feed as feed_ops
 from postflow.operators import listing
 from postflow.operators.embedding import embed
@@ -56,7 +57,7 @@ def _clock(feed: DataFrame, now: float | None):
 
 
 def post_date(col: str = "post_timestamp"):
-    return F.to_date(F.timestamp_seconds(F.col(col)))
+    return utc_date(F.col(col))
 
 
 def embedded_post_records(records: DataFrame, vocab: DataFrame, flag_as_string: bool = False) -> DataFrame:
@@ -100,7 +101,7 @@ def multi_channel_poll_ingest(
     write_rejects(rejected_submissions(records), f"{run}/rejects")
     append_partitioned(posts.withColumn("created_date", post_date()), store_dir, ["created_date"])
     channels = read_table(spark, tables_dir, "channels")
-    per = posts.groupBy(F.col("subreddit_name").alias("subreddit")).agg(F.count(F.lit(1)).alias("n"))
+    per = acc.groupBy("subreddit").agg(F.count(F.lit(1)).alias("n"))
     report = channels.select("subreddit").join(per, "subreddit", "left").select(
         "subreddit", F.coalesce("n", F.lit(0)).cast("bigint").alias("new_posts")
     )
@@ -134,7 +135,7 @@ def single_channel_incremental_ingest(
     records = materialize(feed_ops.lookup_records(feed, acc))
     write_rejects(rejected_submissions(records), f"{run}/rejects")
     new_points = materialize(metric_points(records, measurement))
-    append_partitioned(new_points.withColumn("date", F.to_date("time")), store_dir, ["date"])
+    append_partitioned(new_points.withColumn("date", utc_date(F.unix_micros("time") / 1_000_000)), store_dir, ["date"])
     return new_points.select(*METRIC_POINT_COLUMNS)
 
 
@@ -213,7 +214,7 @@ def metric_point_append(
     feed = read_table(spark, tables_dir, "submission_feed")
     existing = read_table(spark, tables_dir, "metric_points")
     write_rejects(rejected_submissions(feed), f"{run}/rejects")
-    append_partitioned(metric_points(feed, measurement).withColumn("date", F.to_date("time")), store_dir, ["date"])
+    append_partitioned(metric_points(feed, measurement).withColumn("date", utc_date(F.unix_micros("time") / 1_000_000)), store_dir, ["date"])
     appended = read_written(spark, store_dir, METRIC_POINT).select(*METRIC_POINT_COLUMNS)
     return existing.unionByName(appended)
 

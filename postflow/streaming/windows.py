@@ -62,27 +62,23 @@ def start_window_metrics(
     return w.start()
 
 
-def flush_open_windows(spark: SparkSession, tables_dir: str, paths: StreamPaths, width: str = "10 minutes", measurement: str = "submissions") -> None:
-    """After a bounded input is fully consumed, close the windows the watermark still holds open.
+def open_windows(spark: SparkSession, tables_dir: str, paths: StreamPaths, width: str = "10 minutes", measurement: str = "submissions") -> DataFrame:
+    """The windows that the watermark still holds open, as the points so far give them.
 
-    Only for replays of a finished table: the input is complete, so the
-    windows not yet emitted are final too. They are aggregated from the
-    points of those windows alone.
+    They are computed from their own points and never stored: the stream
+    emits each of them itself once it closes, so a later run on the same
+    folder counts nothing twice.
     """
     points = read_table(spark, tables_dir, "metric_points").where(F.col("measurement") == measurement)
     emitted = read_written(spark, paths.sink("windows"), WINDOW_SCHEMA).select("window_start")
     keyed = points.withColumn("_start", F.window("time", width).getField("start"))
     rest = keyed.join(emitted, keyed["_start"] == emitted["window_start"], "left_anti").drop("_start")
-    # The streaming sink folder only lists files committed by the stream, so the
-    # closing windows go to a folder of their own.
-    window_metrics(rest, width).write.mode("errorifexists").parquet(paths.sink("windows_closed_at_end"))
+    return window_metrics(rest, width)
 
 
 def stream_window_metrics(spark: SparkSession, tables_dir: str, delay_minutes: int = 10, root: str | None = None) -> DataFrame:
-    """Run the windowed stream over all stored points, close the last windows, return every window."""
+    """Run the windowed stream over all stored points; every window, open ones as they stand."""
     paths = StreamPaths(root or new_run_dir(spark, "stream_window_metrics"))
     drain(start_window_metrics(spark, tables_dir, paths, delay=f"{delay_minutes} minutes", available_now=True))
-    flush_open_windows(spark, tables_dir, paths)
     streamed = read_written(spark, paths.sink("windows"), WINDOW_SCHEMA).select(*WINDOW_COLUMNS)
-    closed = read_written(spark, paths.sink("windows_closed_at_end"), WINDOW_SCHEMA).select(*WINDOW_COLUMNS)
-    return streamed.unionByName(closed)
+    return streamed.unionByName(open_windows(spark, tables_dir, paths).select(*WINDOW_COLUMNS))

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 from postflow.operators.records import MISSING_AUTHOR, rejected_submissions
 from postflow.operators.sampling import class_balance, with_split
 
-# A known class balance: distinct posts per channel and split, and the
-# percentages they must give.
+# Recorded values: the class balance printed by a real training run, as distinct
+# posts per channel and split with their percentages.
 GOLDEN_BALANCE = {
-    ("train", "AskAnything"): (10789, 76.52),
-    ("train", "CookingCorner"): (574, 4.07),
-    ("train", "SnapShots"): (1194, 8.47),
-    ("train", "WorldDispatch"): (492, 3.49),
-    ("train", "DailyLaughs"): (1051, 7.45),
-    ("test", "AskAnything"): (3669, 78.2),
-    ("test", "CookingCorner"): (184, 3.92),
-    ("test", "SnapShots"): (379, 8.08),
-    ("test", "WorldDispatch"): (149, 3.18),
-    ("test", "DailyLaughs"): (311, 6.63),
+    ("train", "AskReddit"): (10789, 76.52),
+    ("train", "food"): (574, 4.07),
+    ("train", "pics"): (1194, 8.47),
+    ("train", "worldnews"): (492, 3.49),
+    ("train", "funny"): (1051, 7.45),
+    ("test", "AskReddit"): (3669, 78.2),
+    ("test", "food"): (184, 3.92),
+    ("test", "pics"): (379, 8.08),
+    ("test", "worldnews"): (149, 3.18),
+    ("test", "funny"): (311, 6.63),
 }
 
 
