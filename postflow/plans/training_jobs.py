@@ -17,7 +17,7 @@ from postflow.operators.models import FittedModel, ModelSpec, fit_indexers, fit_
 from postflow.operators.sampling import class_balance, with_split
 from postflow.plans.store_jobs import summarize
 from postflow.sources.tables import read_table
-from postflow.workspace import new_run_dir
+from postflow.workspace import new_run_dir, workspace_root
 
 CLASSIFIERS = ("logistic", "tree", "forest")
 RESULT_SCHEMA = "task string, model string, metric string, value double, train_rows bigint, test_rows bigint"
@@ -38,27 +38,37 @@ class Corpus:
     indexers: dict
 
 
-# Prepared corpora and fitted models, reused by later jobs of the same
-# application over the same tables folder.
-_CORPORA: dict[tuple, Corpus] = {}
-_MODELS: dict[tuple, FittedModel] = {}
-_SAVED: dict[tuple, str] = {}
-_LOADED: dict[tuple, dict] = {}
+class Fits:
+    """The corpora and models of one job over one store, each prepared at most once.
 
+    A job makes its own, so it always sees the store as it is now, and
+    releases the cached splits when it is done; what it returned is then read
+    from the checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark, self.tables_dir = spark, tables_dir
+        self._corpora: dict[str, Corpus] = {}
+        self._models: dict[ModelSpec, FittedModel] = {}
+
+    def __enter__(self) -> Fits:
+        return self
 
-def clear_cache() -> None:
-    """Forget prepared corpora and fitted models (and release cached splits)."""
-    for corpus in _CORPORA.values():
-        corpus.train.unpersist()
-        corpus.test.unpersist()
-    _CORPORA.clear()
-    _MODELS.clear()
-    _SAVED.clear()
-    _LOADED.clear()
+    def __exit__(self, *_) -> None:
+        for corpus in self._corpora.values():
+            corpus.train.unpersist()
+            corpus.test.unpersist()
 
+    def corpus(self, features: str) -> Corpus:
+        if features not in self._corpora:
+            self._corpora[features] = prepare_corpus(self.spark, self.tables_dir, features)
+        return self._corpora[features]
 
-def _key(spark: SparkSession, tables_dir: str, *rest) -> tuple:
-    return (spark.sparkContext.applicationId, tables_dir.rstrip("/"), *rest)
+    def model(self, spec: ModelSpec) -> tuple[FittedModel, Corpus]:
+        corpus = self.corpus(spec.features)
+        if spec not in self._models:
+            self._models[spec] = fit_model(spec, corpus.train, indexers=corpus.indexers)
+        return self._models[spec], corpus
 
 
 def prepare_corpus(spark: SparkSession, tables_dir: str, features: str = "tabular") -> Corpus:
@@ -66,32 +76,27 @@ def prepare_corpus(spark: SparkSession, tables_dir: str, features: str = "tabula
 
     The checkpoint (in the session's shared checkpoint folder) cuts the
     lineage, so every later fit reads the same split and a lost executor
-    recomputes from the checkpoint, not from the raw store.
+    recomputes from the checkpoint, not from the raw store. Without text
+    features the stored vectors are not read.
     """
-    key = _key(spark, tables_dir, features)
-    if key in _CORPORA:
-        return _CORPORA[key]
-    from postflow.workspace import workspace_root
-
     workspace_root(spark)
-    base = split_store(read_table(spark, tables_dir, "post_store")).checkpoint(eager=True)
+    store = split_store(read_table(spark, tables_dir, "post_store"))
+    if features == "tabular":
+        store = store.drop("post_text_embedding")
+    base = store.checkpoint(eager=True)
     index_rows = base.where(F.col("split") == "train").select(CHANNEL, FLAG)
     corpus = usable_rows(base, features)
     train = corpus.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = drop_unseen(corpus.where(F.col("split") == "test"), index_rows, [CHANNEL, FLAG]).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    prepared = Corpus(train, test, train.count(), test.count(), index_rows, fit_indexers(index_rows))
-    _CORPORA[key] = prepared
-    return prepared
+    return Corpus(train, test, train.count(), test.count(), index_rows, fit_indexers(index_rows))
 
 
 def fitted_model(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> tuple[FittedModel, Corpus]:
-    corpus = prepare_corpus(spark, tables_dir, spec.features)
-    key = _key(spark, tables_dir, spec)
-    if key not in _MODELS:
-        _MODELS[key] = fit_model(spec, corpus.train, indexers=corpus.indexers)
-    return _MODELS[key], corpus
+    """One model fitted on the store as it is now, with its corpus."""
+    with Fits(spark, tables_dir) as fits:
+        return fits.model(spec)
 
 
 def score_value(model: FittedModel, corpus: Corpus) -> float:
@@ -104,13 +109,14 @@ def score_value(model: FittedModel, corpus: Corpus) -> float:
     return metrics.weighted_f1_of(metrics.confusion_counts(scored))
 
 
-def evaluate(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> tuple:
-    model, corpus = fitted_model(spark, tables_dir, spec)
+def evaluate(fits: Fits, spec: ModelSpec) -> tuple:
+    model, corpus = fits.model(spec)
     return (spec.task, spec.kind, spec.metric, score_value(model, corpus), corpus.train_rows, corpus.test_rows)
 
 
 def _single(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> DataFrame:
-    return spark.createDataFrame([evaluate(spark, tables_dir, spec)], RESULT_SCHEMA)
+    with Fits(spark, tables_dir) as fits:
+        return spark.createDataFrame([evaluate(fits, spec)], RESULT_SCHEMA)
 
 
 def length_regression_tabular(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,10 +151,11 @@ def channel_classifier_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _by_features(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     rows = []
-    for features in ("tabular", "text"):
-        for task in ("flag", "channel"):
-            t, m, metric, value, ntr, nte = evaluate(spark, tables_dir, ModelSpec(task, features, kind))
-            rows.append((t, features, m, metric, value, ntr, nte))
+    with Fits(spark, tables_dir) as fits:
+        for features in ("tabular", "text"):
+            for task in ("flag", "channel"):
+                t, m, metric, value, ntr, nte = evaluate(fits, ModelSpec(task, features, kind))
+                rows.append((t, features, m, metric, value, ntr, nte))
     return spark.createDataFrame(rows, RESULT_BY_FEATURES_SCHEMA)
 
 
@@ -170,7 +177,12 @@ def comparison_specs(features: str) -> list[ModelSpec]:
 
 def model_comparison(spark: SparkSession, tables_dir: str, features: str = "tabular") -> DataFrame:
     """Seven fits on one persisted split: a metrics table."""
-    return spark.createDataFrame([evaluate(spark, tables_dir, s) for s in comparison_specs(features)], RESULT_SCHEMA)
+    with Fits(spark, tables_dir) as fits:
+        return _comparison(fits, features)
+
+
+def _comparison(fits: Fits, features: str) -> DataFrame:
+    return fits.spark.createDataFrame([evaluate(fits, s) for s in comparison_specs(features)], RESULT_SCHEMA)
 
 
 def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,38 +236,27 @@ TEXT_MODELS = {
 }
 
 
-def save_text_models(spark: SparkSession, tables_dir: str, path: str, overwrite: bool = False) -> dict[str, str]:
-    """Fit (or reuse) the three text models and save each under ``path/<name>``."""
+def save_text_models(fits: Fits, path: str, overwrite: bool = False) -> dict[str, str]:
+    """Save the job's three text models, each under ``path/<name>``."""
     out = {}
     for name, spec in TEXT_MODELS.items():
-        model, _ = fitted_model(spark, tables_dir, spec)
+        model, _ = fits.model(spec)
         model.save(f"{path}/{name}", overwrite=overwrite)
         out[name] = f"{path}/{name}"
     return out
 
 
 def load_text_models(path: str) -> dict[str, FittedModel]:
-    """Load the three saved text models from ``path`` (once per path and application)."""
-    from pyspark.sql import SparkSession as _Session
-
-    key = (_Session.getActiveSession().sparkContext.applicationId, path)
-    if key not in _LOADED:
-        _LOADED[key] = {name: FittedModel.load(f"{path}/{name}", spec) for name, spec in TEXT_MODELS.items()}
-    return _LOADED[key]
+    """Load the three saved text models from ``path``; a job does this once."""
+    return {name: FittedModel.load(f"{path}/{name}", spec) for name, spec in TEXT_MODELS.items()}
 
 
 def saved_text_models(spark: SparkSession, tables_dir: str) -> str:
-    """A folder holding the three text models fitted on ``tables_dir``'s store.
-
-    Saved once per application into a fresh run folder; later scoring jobs
-    of the same application load that copy instead of saving again.
-    """
-    key = _key(spark, tables_dir, "saved")
-    if key not in _SAVED:
-        path = f"{new_run_dir(spark, 'text_models')}/models"
-        save_text_models(spark, tables_dir, path)
-        _SAVED[key] = path
-    return _SAVED[key]
+    """A fresh folder with the three text models fitted on the store as it is now."""
+    path = f"{new_run_dir(spark, 'text_models')}/models"
+    with Fits(spark, tables_dir) as fits:
+        save_text_models(fits, path)
+    return path
 
 
 def text_model_training_run(spark: SparkSession, tables_dir: str, models_dir: str | None = None, overwrite: bool = False) -> DataFrame:
@@ -270,8 +271,9 @@ def text_model_training_run(spark: SparkSession, tables_dir: str, models_dir: st
     store = read_table(spark, tables_dir, "post_store")
     summarize(store).write.parquet(f"{run}/store_summary")
     class_balance(with_split(store)).write.parquet(f"{run}/class_balance")
-    result = model_comparison(spark, tables_dir, "text")
-    save_text_models(spark, tables_dir, models_dir or f"{run}/models", overwrite=overwrite)
+    with Fits(spark, tables_dir) as fits:
+        result = _comparison(fits, "text")
+        save_text_models(fits, models_dir or f"{run}/models", overwrite=overwrite)
     result.write.parquet(f"{run}/metrics")
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{run}/metrics")
 
@@ -283,11 +285,13 @@ def _prediction_string(task: str) -> F.Column:
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the three text models, load them back, and score the test split with both copies."""
     run = new_run_dir(spark, "model_save_load")
-    save_text_models(spark, tables_dir, f"{run}/models")
+    fits = Fits(spark, tables_dir)
+    with fits:
+        save_text_models(fits, f"{run}/models")
     loaded = load_text_models(f"{run}/models")
     out = None
     for name, spec in TEXT_MODELS.items():
-        model, corpus = fitted_model(spark, tables_dir, spec)
+        model, corpus = fits.model(spec)
         test = corpus.test.drop("split")
         a = model.predict(test).select("_id", _prediction_string(spec.task).alias("prediction"))
         b = loaded[name].predict(test).select("_id", _prediction_string(spec.task).alias("reloaded"))
@@ -299,8 +303,9 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted class indexes of the text flag and channel models with their decoded labels."""
     out = None
-    for name in ("flag", "channel"):
-        model, corpus = fitted_model(spark, tables_dir, TEXT_MODELS[name])
+    with Fits(spark, tables_dir) as fits:
+        fitted = {name: fits.model(TEXT_MODELS[name]) for name in ("flag", "channel")}
+    for name, (model, corpus) in fitted.items():
         part = model.predict(corpus.test).select(
             F.lit(name).alias("task"), "_id", F.col("prediction").cast("int").alias("predicted_index"), "predicted_label"
         )
