@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.workspace import new_run_dir, workspace_root
 
 VERSION_LINE = "WARC/1.1\r\n"
 _GAP = "\r\n\r\n"
-#: Records per file; pointer jumping takes as many rounds as this has bits.
+#: Records per file.
 FILE_RECORDS = 4096
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LENGTH = re.compile(r"^Content-Length: (\d{1,15})$", re.M)
@@ -93,45 +95,55 @@ def _candidates(spark: SparkSession, folder: str) -> DataFrame:
     return lines.mapInArrow(locate, "file string, at long, end long, text string")
 
 
-def reachable(steps: DataFrame) -> DataFrame:
-    """``file`` and ``at`` of the candidates that a chain of records from the file's start leads to.
+def reachable(at: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of one file's candidates a chain of records from the file's start leads to.
 
-    ``steps`` has ``file``, ``at`` and ``end``. Each round doubles the length
-    of the steps and thereby the number of records reached.
+    ``at`` is sorted; ``end`` is -1 where no length is known. Each round
+    doubles the length of the jumps and thereby the number of records reached.
     """
-    workspace_root(steps.sparkSession)
-    jumps = steps.where("end IS NOT NULL").select("file", "at", "end").checkpoint()
-    reached = steps.where("at = 0").select("file", "at").distinct().checkpoint()
-    count, before = reached.count(), -1
-    while count > before:
-        further = reached.join(jumps, ["file", "at"]).select("file", F.col("end").alias("at"))
-        reached = reached.unionByName(further).distinct().checkpoint()
-        then = jumps.select("file", F.col("at").alias("end"), F.col("end").alias("to"))
-        jumps = jumps.join(then, ["file", "end"]).select("file", "at", F.col("to").alias("end")).checkpoint()
-        before, count = count, reached.count()
-    return reached
+    nowhere = len(at)
+    jump = np.append(np.searchsorted(at, end), nowhere)
+    lands = np.append(at, -2)[jump[:-1]] == end
+    jump[:-1][~lands] = nowhere
+    reached, before = np.append(at == 0, False), -1
+    while (count := int(reached[:-1].sum())) > before:
+        reached[jump[reached]] = True
+        jump, before = jump[jump], count
+    return reached[:-1]
+
+
+def _cut_records(places: DataFrame) -> DataFrame:
+    """The candidates of records that a version line in their payload cuts, with their record's offset as ``first``.
+
+    A file's offsets go to one task, as the whole file did when it was read.
+    Candidates before a file's first real record get -1.
+    """
+
+    def own(file: pd.DataFrame) -> pd.DataFrame:
+        file = file.sort_values("at", ignore_index=True)
+        at = file["at"].to_numpy()
+        real = reachable(at, file["end"].fillna(-1).to_numpy(dtype="int64"))
+        # Every candidate belongs to the last real record at or before it.
+        file["first"] = np.maximum.accumulate(np.where(real, at, -1))
+        several = file.groupby("first")["at"].transform("size") > 1
+        return file.loc[several | (file["first"] < 0), ["file", "at", "first"]]
+
+    return places.groupBy("file").applyInPandas(own, "file string, at long, first long")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all archives in ``folder``: ``header`` and ``payload`` text of each.
 
     Candidates that no chain of records reaches are part of the payload in
-    which they lie.
+    which they lie. What comes before a file's first record is left out.
     """
     found = _candidates(spark, folder)
     work = new_run_dir(spark, "web-archives")
-    found.drop("text").write.parquet(f"{work}/candidates")
-    places = spark.read.parquet(f"{work}/candidates")
-    real = reachable(places).withColumn("first", F.col("at"))
-    # Every candidate belongs to the last real record at or before it.
-    upto = Window.partitionBy("file").orderBy("at")
-    owned = places.join(real, ["file", "at"], "left").select("file", "at", F.last("first", ignorenulls=True).over(upto).alias("first"))
-    pieces = F.count(F.lit(1)).over(Window.partitionBy("file", "first"))
-    owned.withColumn("pieces", pieces).where("pieces > 1").select("file", "at", "first").write.parquet(f"{work}/cut")
-    # Few records are cut by a version line in their payload; all others are whole as found.
+    _cut_records(found.drop("text")).write.parquet(f"{work}/cut")
+    # Few records are cut; all others are whole as found.
     cut = spark.read.parquet(f"{work}/cut")
     texts = F.sort_array(F.collect_list(F.struct("at", "text")))
-    mended = found.join(cut, ["file", "at"]).groupBy("file", "first").agg(texts.alias("texts"))
+    mended = found.join(cut.where("first >= 0"), ["file", "at"]).groupBy("file", "first").agg(texts.alias("texts"))
     joined = F.array_join(F.transform("texts", lambda x: x["text"]), VERSION_LINE)
     whole = found.join(cut, ["file", "at"], "left_anti").select("text").unionByName(mended.select(joined.alias("text")))
     header = F.substring_index("text", _GAP, 1)
