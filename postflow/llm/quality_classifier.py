@@ -9,26 +9,48 @@ all heuristics abstain.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby
+from zlib import crc32
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from postflow.llm.label_model import estimate, posterior_column, vote
-from postflow.llm.words import count_of, whole_text, words
+from postflow.llm.words import whole_text
 
 #: Rows the scorer learns from, at most about half of them bad documents.
 TRAINING_ROWS = 20_000
+#: The sample is bounded, and so is the number of tasks that learn from it.
+TRAINING_TASKS = 8
 FEATURES = 1 << 16
 _PARTS = 1_000_000
+_SYMBOLS = list(b"#*$%&|<>{}[]\\^~=_")
+#: A task remembers this many words of at most so many bytes.
+_REMEMBERED, _LONGEST = 200_000, 40
+_FIGURES = ("words", "distinct", "chars", "symbols", "shouts", "capitals")
+
+
+@F.pandas_udf(StructType([StructField(name, LongType()) for name in _FIGURES]))
+def _figures(texts: pd.Series) -> pd.DataFrame:
+    """What the labellers look at, counted in one pass over each text."""
+    rows = []
+    for text in texts:
+        data = text.encode()
+        tokens, seen = data.split(), np.bincount(np.frombuffer(data, np.uint8), minlength=256)
+        rows.append((len(tokens), len(set(tokens)), len(text), seen[_SYMBOLS].sum(), seen[ord("!")], seen[ord("A") : ord("Z") + 1].sum()))
+    return pd.DataFrame(rows, columns=_FIGURES, dtype="int64")
 
 
-def heuristic_votes(text: Column, tokens: Column) -> Column:
+def heuristic_votes(figures: str) -> Column:
     """One character per labeller: ``-`` bad, ``0`` abstains, ``+`` good."""
-    n, chars = F.size(tokens), F.greatest(F.length(text), F.lit(1))
-    symbols, shouts = count_of(r"[#*$%&|<>{}\[\]\\^~=_]", text), count_of("!", text)
-    capitals, distinct = count_of("[A-Z]", text), F.size(F.array_distinct(tokens))
+    n, distinct, chars, symbols, shouts, capitals = (F.col(f"{figures}.{name}") for name in _FIGURES)
     never = F.lit(False)
     return F.concat(
         vote(symbols * 10 > n, never),
@@ -37,31 +59,71 @@ def heuristic_votes(text: Column, tokens: Column) -> Column:
         vote((capitals * 3 > chars) & (n > 5), never),
         vote((distinct * 10 < n * 3) & (n >= 50), never),
         vote((distinct * 10 < n * 4) & n.between(50, 2000), never),
-        vote(never, (symbols == 0) & (capitals * 10 < chars) & (distinct * 2 >= n)),
+        vote(never, (symbols == 0) & (capitals * 10 < F.greatest(chars, F.lit(1))) & (distinct * 2 >= n)),
     )
 
 
-def _features(text: Column, tokens: Column) -> Column:
-    """What the scorer sees: the words, their shapes, and how much the text repeats itself.
+def _kind(character: str) -> str:
+    return "a" if character.islower() else "A" if character.isupper() else "0" if character.isnumeric() else character
 
-    A shape keeps punctuation and turns runs of small letters, capitals and
-    digits into one character each.
-    """
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"\p{Ll}+", "a"), r"\p{Lu}+", "A"), r"\p{N}+", "0")
-    variety = F.floor(F.size(F.array_distinct(tokens)) * 10 / F.greatest(F.size(tokens), F.lit(1)))
-    repeats = F.array_repeat(F.concat(F.lit("variety "), variety.cast("string")), F.greatest(F.size(tokens), F.lit(1)))
-    return F.concat(tokens, F.transform(words(shape), lambda s: F.concat(F.lit("shape "), s)), repeats)
 
+def word_features(word: bytes) -> tuple[int, int]:
+    """Hashed features of a word: itself and its shape, in which a run of letters of one case or of digits is one character."""
+    shape = "".join(kind if kind in "aA0" else "".join(run) for kind, run in groupby(map(_kind, word.decode())))
+    return crc32(word) % FEATURES, crc32(b"shape " + shape.encode()) % FEATURES
 
-def _hashed(docs: DataFrame) -> DataFrame:
-    """Add ``_vector``: the share of each hashed feature in the document."""
-    from pyspark.ml.feature import Normalizer
 
-    text = whole_text()
-    listed = docs.withColumn("_tokens", words(text)).withColumn("_terms", _features(text, F.col("_tokens")))
-    counted = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=FEATURES).transform(listed)
-    shares = Normalizer(p=1.0, inputCol="_counts", outputCol="_vector").transform(counted)
-    return shares.drop("_tokens", "_terms", "_counts")
+def _variety(distinct: int, n: int) -> int:
+    """The feature for how little a text repeats its words."""
+    return crc32(b"variety %d" % (distinct * 10 // n)) % FEATURES
+
+
+@F.udf(VectorUDT())
+def _shares(text):
+    """Each feature's share in a text; words, shapes and variety make up a third each."""
+    tokens = text.encode().split()
+    counts, found = Counter(tokens), Counter()
+    n = max(len(tokens), 1)
+    found[_variety(len(counts), n)] = n
+    for word, times in counts.items():
+        for feature in word_features(word):
+            found[feature] += times
+    return Vectors.sparse(FEATURES, {feature: times / (3 * n) for feature, times in found.items()})
+
+
+class _WordWeights(dict):
+    """The scorer's weight of each word, computed once for common words."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights = weights
+
+    def __missing__(self, word: bytes) -> float:
+        own, shape = word_features(word)
+        weight = float(self.weights[own] + self.weights[shape])
+        if len(word) <= _LONGEST:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[word] = weight
+        return weight
+
+
+def _log_odds(text: Column, weights: np.ndarray, intercept: float) -> Column:
+    """The linear scorer's log odds that a text is good."""
+
+    @F.pandas_udf("double")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        of_word = _WordWeights(weights)
+
+        def log_odds(text: str) -> float:
+            tokens = text.encode().split()
+            n = max(len(tokens), 1)
+            total = sum(map(of_word.__getitem__, tokens))
+            return intercept + (total + n * float(weights[_variety(len(set(tokens)), n)])) / (3 * n)
+
+        for texts in batches:
+            yield pd.Series([log_odds(text) for text in texts], dtype="float64")
+
+    return scored(text)
 
 
 def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LogisticRegressionModel | None:
@@ -72,7 +134,7 @@ def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LogisticRegres
     documents are well represented.
     """
     text = whole_text()
-    voted = docs.select("doc_id", "text", heuristic_votes(text, words(text)).alias("votes"))
+    voted = docs.select("doc_id", text.alias("text"), _figures(text).alias("figures")).withColumn("votes", heuristic_votes("figures"))
     seen = voted.groupBy("votes").count().orderBy("votes").collect()
     if not seen:
         return None
@@ -82,13 +144,14 @@ def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LogisticRegres
     rate = [int(_PARTS * min(1.0, training_rows / 2 / max(n, 1))) for n in (n_bad, n_good)]
     good = posterior_column(posteriors, F.col("votes"))
     sample = (
-        voted.withColumn("_good", good)
-        .withColumn("label", (F.col("_good") >= 0.5).cast("double"))
+        voted.withColumn("good", good)
+        .withColumn("label", (F.col("good") >= 0.5).cast("double"))
         .where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(_PARTS)) < F.when(F.col("label") == 0, rate[0]).otherwise(rate[1]))
-        .withColumn("weight", F.abs(F.col("_good") - 0.5) * 2 + 1e-6)
+        .select("text", "label", (F.abs(F.col("good") - 0.5) * 2 + 1e-6).alias("weight"))
+        .repartition(TRAINING_TASKS)
     )
-    rows = _hashed(sample).select("label", "weight", "_vector").persist()
-    learner = LogisticRegression(featuresCol="_vector", weightCol="weight", regParam=1e-4, maxIter=40)
+    rows = sample.select("label", "weight", _shares("text").alias("shares")).persist()
+    learner = LogisticRegression(featuresCol="shares", weightCol="weight", regParam=1e-4, maxIter=40)
     try:
         return learner.fit(rows)
     finally:
@@ -103,9 +166,8 @@ def score(docs: DataFrame, model: LogisticRegressionModel | None, least_quality:
     """
     if model is None:
         return docs.withColumns({"quality": F.lit(None).cast("double"), "kept": F.lit(False)})
-    judged = model.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("").transform(_hashed(docs))
-    quality = vector_to_array("_chances")[1]
-    return judged.withColumn("quality", quality).withColumn("kept", F.col("quality") >= least_quality).drop("_vector", "_chances")
+    odds = _log_odds(whole_text(), model.coefficients.toArray(), model.intercept)
+    return docs.withColumn("quality", 1 / (1 + F.exp(-odds))).withColumn("kept", F.col("quality") >= least_quality)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
