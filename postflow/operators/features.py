@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from postflow.functions.flags import normalize_flag
 from postflow.operators.embedding import EMBEDDING_DIM
-from postflow.operators.joins import broadcast_if_small
 from postflow.operators.sampling import with_split
 
 CHANNEL = "subreddit_name"
@@ -107,6 +106,5 @@ def frequency_index(train: DataFrame, column: str) -> DataFrame:
 def drop_unseen(test: DataFrame, train: DataFrame, columns: list[str]) -> DataFrame:
     """Test rows whose values in ``columns`` all occur among the training rows."""
     for c in columns:
-        seen = broadcast_if_small(train.select(c).distinct())
-        test = test.join(seen, c, "left_semi")
+        test = test.join(train.select(c).distinct(), c, "left_semi")
     return test

@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import broadcast_if_small
 from postflow.schemas import SUBMISSION_COLUMNS
 
-MAX_LITERAL_CHANNELS = 10_000
-
 
 def _value(v: Column | float | int) -> Column:
     return v if isinstance(v, Column) else F.lit(float(v))
@@ -76,10 +73,4 @@ def keep_channels(feed: DataFrame, names: DataFrame | list[str]) -> DataFrame:
     """Keep submissions whose channel is listed (exact, case-sensitive)."""
     if isinstance(names, list):
         return feed.where(F.col("subreddit").isin(*names))
-    # A configuration-sized list becomes a literal IN filter, which reaches
-    # the Parquet scan; a larger one is applied as a semi join.
-    listed = names.select("subreddit").distinct().limit(MAX_LITERAL_CHANNELS + 1).collect()
-    if len(listed) <= MAX_LITERAL_CHANNELS:
-        return feed.where(F.col("subreddit").isin(*[r["subreddit"] for r in listed]))
-    cols = feed.columns
-    return feed.join(broadcast_if_small(names.select("subreddit").distinct()), "subreddit", "left_semi").select(*cols)
+    return feed.join(names.select("subreddit"), "subreddit", "left_semi").select(*feed.columns)

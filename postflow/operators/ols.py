@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import broadcast_if_small
-
 
 def moments(points: DataFrame, key: str = "dataset") -> DataFrame:
     """Per dataset, over rows with x and y non-null: n, means, Sxx, Sxy and Syy."""
@@ -44,24 +42,20 @@ def predict(points: DataFrame, lines: DataFrame, key: str = "dataset") -> DataFr
 
     Evaluated in centred form, ``mean_y + slope * (x - mean_x)``, which is
     the same line without the cancellation of a huge intercept. The lines
-    table has one row per dataset and is broadcast after a size check.
+    table has one row per dataset.
     """
-    ln = broadcast_if_small(lines.select(key, "mean_x", "mean_y", "slope"))
+    ln = lines.select(key, "mean_x", "mean_y", "slope")
     pred = F.col("mean_y") + F.col("slope") * (F.col("x") - F.col("mean_x"))
     return points.join(ln, key, "left").select(key, "x", "y", pred.alias("prediction"))
 
 
 def residual_sums(points: DataFrame, lines: DataFrame, key: str = "dataset") -> DataFrame:
     """Per dataset: n and the sum of squared residuals over rows with x and y non-null."""
-    ln = broadcast_if_small(lines.select(key, "mean_x", "mean_y", "slope"))
-    used = points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    ln = lines.select(key, "mean_x", "mean_y", "slope")
     resid = (F.col("y") - F.col("mean_y")) - F.col("slope") * (F.col("x") - F.col("mean_x"))
-    sse = used.join(ln, key).groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_used"),
-        F.sum(resid * resid).alias("sse"),
-    )
-    return lines.select(key, "n", "slope").join(sse, key, "left").select(
-        key, "n", F.when(F.col("slope").isNotNull(), F.col("sse")).alias("sse")
+    # A residual is null without x, y or a line, and sums skip nulls.
+    return points.join(ln, key, "left").groupBy(key).agg(
+        F.regr_count("y", "x").alias("n"), F.sum(resid * resid).alias("sse")
     )
 
 

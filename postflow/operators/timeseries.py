@@ -3,14 +3,14 @@
 Buckets are UTC, aligned to the epoch and half-open ``[start, start +
 width)``; they are computed from epoch microseconds, so the session time
 zone never shifts them. Series aggregate with partial (map-side)
-aggregation, so the shuffle carries one row per bucket and task. The
-bucket grid that fills empty buckets is generated from the series' bounds:
-its size follows the time span, not the number of points.
+aggregation, so the shuffle carries one row per bucket and task. Empty
+buckets are filled from the small table of buckets: its size follows the
+time span, not the number of points.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TEN_MINUTES = 600
@@ -56,6 +56,16 @@ def bucket_grid(lo_us: Column, hi_us: Column, width_seconds: float, source: Data
     return source.select(F.explode(F.sequence(lo_us, hi_us, step)).alias("bucket_us"))
 
 
+def _gaps_filled(series: DataFrame, width_seconds: float) -> DataFrame:
+    """Let every bucket also stand for the empty ones up to the next, so the points are read once."""
+    step = F.lit(_micros(width_seconds))
+    following = F.lead("bucket_us").over(Window.orderBy("bucket_us"))
+    upto = series.withColumn("_upto", F.coalesce(following - step, F.col("bucket_us")))
+    each = upto.withColumn("_at", F.explode(F.sequence("bucket_us", "_upto", step)))
+    values = [F.when(F.col("_at") == F.col("bucket_us"), F.col(c)).alias(c) for c in series.columns if c != "bucket_us"]
+    return each.select(*values, F.timestamp_micros("_at").alias("bucket_start"))
+
+
 def filled_series(
     points: DataFrame,
     width_seconds: float,
@@ -73,11 +83,9 @@ def filled_series(
     """
     series = bucket_aggregate(points, width_seconds, aggs)
     if lo is None or hi is None:
-        bounds = series.agg(F.min("bucket_us").alias("lo"), F.max("bucket_us").alias("hi"))
-        grid = bucket_grid(F.col("lo"), F.col("hi"), width_seconds, bounds.where(F.col("lo").isNotNull()))
-    else:
-        one = points.sparkSession.range(1)
-        grid = bucket_grid(bucket_micros(lo, width_seconds), bucket_micros(hi, width_seconds), width_seconds, one)
+        return _gaps_filled(series.where("bucket_us IS NOT NULL"), width_seconds)
+    one = points.sparkSession.range(1)
+    grid = bucket_grid(bucket_micros(lo, width_seconds), bucket_micros(hi, width_seconds), width_seconds, one)
     return (
         grid.join(series, "bucket_us", "left")
         .withColumn("bucket_start", F.timestamp_micros("bucket_us"))
@@ -133,12 +141,40 @@ def equal_width_histogram(series: DataFrame, value: str, bins: int = 10) -> Data
     )
 
 
-def series_summary(series: DataFrame, name: str, value: str) -> DataFrame:
-    """Legend row: minimum, maximum and unweighted mean over buckets, nulls skipped."""
-    v = F.col(value).cast("double")
-    return series.agg(
-        F.lit(name).alias("series"),
-        F.min(v).alias("min_value"),
-        F.max(v).alias("max_value"),
-        F.avg(v).alias("mean_value"),
+def series_summaries(points: DataFrame) -> DataFrame:
+    """Legend rows of the ten-minute series and of the hourly mean fetch time.
+
+    Minimum, maximum and unweighted mean over buckets; empty buckets count as
+    0 posts and are skipped elsewhere. The points are read once: hours are
+    summed up from ten-minute buckets, and the rows from hours.
+    """
+    ten = bucket_aggregate(
+        points.where(F.col("time").isNotNull()),
+        TEN_MINUTES,
+        [F.count("post_id").alias("posts"), F.sum("num_comments").alias("comments"), F.sum("exec_time").alias("seconds"), F.count("exec_time").alias("timed")],
+    ).withColumn("fetch", F.try_divide("seconds", "timed"))
+    values = ("posts", "comments", "fetch")
+    hour = F.col("bucket_us") - F.pmod("bucket_us", F.lit(_micros(ONE_HOUR)))
+    hours = ten.groupBy(hour.alias("hour_us")).agg(
+        F.min("bucket_us").alias("first_us"),
+        F.max("bucket_us").alias("last_us"),
+        F.count(F.lit(1)).alias("buckets"),
+        F.try_divide(F.sum("seconds"), F.sum("timed")).alias("hourly"),
+        *[f(v).alias(f"{name}_{v}") for v in values for name, f in (("min", F.min), ("max", F.max), ("sum", F.sum), ("count", F.count))],
+    )
+    span = (F.max("last_us") - F.min("first_us")) / F.lit(_micros(TEN_MINUTES)) + 1
+    gaps = span > F.sum("buckets")
+
+    def row(name: str, low: Column, high: Column, mean: Column) -> Column:
+        return F.struct(F.lit(name).alias("series"), low.cast("double").alias("min_value"), high.cast("double").alias("max_value"), mean.cast("double").alias("mean_value"))
+
+    def ten_minute_row(name: str, v: str) -> Column:
+        return row(name, F.min(f"min_{v}"), F.max(f"max_{v}"), F.try_divide(F.sum(f"sum_{v}"), F.sum(f"count_{v}")))
+
+    rows = F.array(
+        row("post_count_10m", F.when(gaps, 0).otherwise(F.min("min_posts")), F.max("max_posts"), F.sum("sum_posts") / span),
+        ten_minute_row("comment_sum_10m", "comments"),
+        ten_minute_row("fetch_time_mean_10m", "fetch"),
+        row("fetch_time_mean_1h", F.min("hourly"), F.max("hourly"), F.avg("hourly")),
     )
+    return hours.agg(rows.alias("rows")).select(F.inline("rows"))

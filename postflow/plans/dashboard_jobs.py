@@ -92,13 +92,7 @@ def fetch_time_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -
 
 def series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legend values (min, max, unweighted mean over buckets) of each dashboard series."""
-    points = _points(spark, tables_dir)
-    return (
-        ts.series_summary(ts.post_count_series(points), "post_count_10m", "post_count")
-        .unionByName(ts.series_summary(ts.comment_sum_series(points), "comment_sum_10m", "comment_sum"))
-        .unionByName(ts.series_summary(ts.fetch_time_series(points), "fetch_time_mean_10m", "fetch_time_mean"))
-        .unionByName(ts.series_summary(ts.fetch_time_series(points, ts.ONE_HOUR), "fetch_time_mean_1h", "fetch_time_mean"))
-    )
+    return ts.series_summaries(_points(spark, tables_dir))
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, now: dt.datetime | str | None = None, bins: int = 10) -> DataFrame:

@@ -38,9 +38,10 @@ from postflow.schemas import (
 from postflow.sources.stores import (
     append_partitioned,
     overwrite_partitions,
+    read_newest_version,
     read_written,
     write_rejects,
-    write_table,
+    write_version,
 )
 from postflow.sources.tables import read_table
 from postflow.workspace import new_run_dir, workspace_root
@@ -219,19 +220,31 @@ def metric_point_append(
     return existing.unionByName(appended)
 
 
+def _current_store(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
+    """The newest version in ``store_dir``, or the landed post store if there is none.
+
+    Merged stores hold one row per post and no document ids; there the post id serves as one.
+    """
+    store = read_newest_version(spark, store_dir, POST_STORE)
+    if store is None:
+        return read_table(spark, tables_dir, "post_store")
+    return store.withColumn("_id", F.coalesce("_id", "post_id"))
+
+
 def post_store_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the landed feed into the post store so every post is held once.
 
     An id in the feed takes its latest fetched record (records without an
     author are ignored and reported); it keeps the stored vector when the
     store holds the same title and text with a vector. Ids only in the store
-    keep one of their stored rows. The merged store is written as a new
-    version folder, which replaces the old one for readers.
+    keep one of their stored rows. The merged store is written to
+    ``store_dir`` as a new version, which replaces the old one for readers;
+    the next merge into that folder starts from it.
     """
     run = new_run_dir(spark, "post_store_upsert")
     store_dir = store_dir or f"{run}/post_store"
     feed = read_table(spark, tables_dir, "submission_feed")
-    store = read_table(spark, tables_dir, "post_store")
+    store = _current_store(spark, tables_dir, store_dir)
     write_rejects(rejected_submissions(feed), f"{run}/rejects")
     latest = feed_ops.latest_records(feed.where(F.col("author").isNotNull()))
     incoming = latest.select(*[c for c in post_record_columns(flag_as_string=True)])
@@ -252,27 +265,25 @@ def post_store_upsert(spark: SparkSession, tables_dir: str, store_dir: str | Non
     )
     cols = [c for c in POST_STORE_COLUMNS if c != "_id"]
     merged = merged_feed.select(*cols).unionByName(store_only.select(*cols))
-    write_table(merged, store_dir)
-    return read_written(spark, store_dir, merged.schema).select(*cols)
+    return spark.read.schema(merged.schema).parquet(write_version(merged, store_dir))
 
 
 def embedding_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fill in missing text vectors of stored posts and write the documents back.
 
     Only documents without a vector are tokenized and embedded; the rest
-    pass through untouched.
+    pass through untouched. The documents become a new version of the store in
+    ``store_dir``, from which the next backfill into that folder starts.
     """
     run = new_run_dir(spark, "embedding_backfill")
     store_dir = store_dir or f"{run}/post_store"
-    store = read_table(spark, tables_dir, "post_store")
+    store = _current_store(spark, tables_dir, store_dir)
     vocab = read_table(spark, tables_dir, "word_vectors")
     missing = store.where(F.col("post_text_embedding").isNull())
     filled = embed(missing, ["_id"], full_text("post_title", "post_text"), vocab, out="_emb").withColumn(
         "post_text_embedding", F.col("_emb")
     ).drop("_emb").withColumn("embedded_now", F.lit(True))
     kept = store.where(F.col("post_text_embedding").isNotNull()).withColumn("embedded_now", F.lit(False))
-    updated = materialize(kept.unionByName(filled.select(*kept.columns)))
-    write_table(
-        updated.drop("embedded_now").withColumn("created_date", post_date()), store_dir, partition_by=["created_date"]
-    )
-    return updated.select("_id", "post_id", "post_text_embedding", "embedded_now")
+    updated = kept.unionByName(filled.select(*kept.columns))
+    written = spark.read.schema(updated.schema).parquet(write_version(updated, store_dir))
+    return written.select("_id", "post_id", "post_text_embedding", "embedded_now")

@@ -8,7 +8,9 @@ makes a replay idempotent instead of duplicating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
@@ -37,6 +39,25 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def write_version(df: DataFrame, store_dir: str) -> str:
+    """Write ``df`` as the newest version of a store; returns the version's folder.
+
+    A version counts once it is listed, after all its files are written.
+    Readers of an older version, ``df`` itself included, are not disturbed.
+    """
+    version = f"{time.time_ns():020d}"
+    df.write.parquet(f"{store_dir}/{version}")
+    listed = df.sparkSession.createDataFrame([(version,)], "version string")
+    listed.coalesce(1).write.mode("append").parquet(f"{store_dir}/versions")
+    return f"{store_dir}/{version}"
+
+
+def read_newest_version(spark: SparkSession, store_dir: str, schema) -> DataFrame | None:
+    """The newest complete version of a store, or None if it has none yet."""
+    newest = read_written(spark, f"{store_dir}/versions", "version string").agg({"version": "max"}).first()[0]
+    return spark.read.schema(schema).parquet(f"{store_dir}/{newest}") if newest else None
+
+
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Append rejected records with their reason; jobs continue past them."""
     rejects.write.mode("append").parquet(path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.text import full_text
@@ -22,6 +22,7 @@ BATCH = "batch_id"
 _POSTS_SINK = T.StructType(
     list(POST_RECORD.fields) + [T.StructField("fetched_at", T.TimestampType()), T.StructField(BATCH, T.LongType())]
 )
+_MINUTES = T.StructType([T.StructField("minute", T.LongType()), T.StructField("newest", T.DoubleType()), T.StructField(BATCH, T.LongType())])
 _POINTS_SINK = T.StructType(list(METRIC_POINT.fields) + [T.StructField(BATCH, T.LongType())])
 
 
@@ -70,26 +71,31 @@ def stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None)
     return read_written(spark, paths.sink("posts"), _POSTS_SINK).select(*POST_RECORD_COLUMNS, "fetched_at")
 
 
-def minute_marks(batch: DataFrame, mark_before) -> DataFrame:
+def _minute(time: str) -> Column:
+    return F.floor(F.unix_micros(time) / F.lit(60_000_000)).cast("long")
+
+
+def minute_maxima(batch: DataFrame) -> DataFrame:
+    """Newest creation time among authored records of each UTC minute of ``fetched_at``."""
+    authored = batch.where(F.col("author").isNotNull())
+    return authored.groupBy(_minute("fetched_at").alias("minute")).agg(F.max("created_utc").alias("newest"))
+
+
+def minute_marks(batch: DataFrame, base_mark: float | None, maxima: DataFrame) -> DataFrame:
     """``batch`` plus ``mark``: the high-water mark each record is compared against.
 
-    The batch is cut into UTC minutes of ``fetched_at``, taken in time order.
-    A minute's mark is the greater of the mark stored before the
-    micro-batch and the newest creation time among authored records of
-    earlier minutes -- exactly what sequential minute batches would have
-    stored, because each minute stores its newest post whenever that post
-    beats the mark. The running maximum runs over the per-minute table.
+    A minute's mark is the greater of the base store's mark and the newest
+    creation time of all earlier minutes in ``maxima`` -- exactly what
+    batches of one minute each would have stored, because each minute stores
+    its newest post whenever that post beats the mark. How minutes are spread
+    over files and micro-batches makes no difference.
     """
-    minute = F.floor(F.unix_micros("fetched_at") / F.lit(60_000_000)).cast("long")
-    keyed = batch.withColumn("_minute", minute)
-    per_minute = keyed.where(F.col("author").isNotNull()).groupBy("_minute").agg(F.max("created_utc").alias("_mx"))
-    running = per_minute.select(
-        "_minute",
-        F.max("_mx").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-    )
-    return keyed.join(running, "_minute", "left").withColumn(
-        "mark", F.greatest(F.lit(mark_before).cast("double"), F.col("_earlier"))
-    ).drop("_minute", "_earlier")
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    merged = maxima.groupBy("minute").agg(F.max("newest").alias("newest"))
+    # Minutes without an authored record store nothing, so they need no mark.
+    running = merged.select(F.col("minute").alias("_minute"), F.max("newest").over(earlier).alias("_earlier"))
+    keyed = batch.withColumn("_minute", _minute("fetched_at")).join(running, "_minute", "left")
+    return keyed.withColumn("mark", F.greatest(F.lit(base_mark).cast("double"), "_earlier")).drop("_minute", "_earlier")
 
 
 def start_incremental(
@@ -103,22 +109,20 @@ def start_incremental(
 ):
     """Stream feed records into the metric store behind a high-water mark.
 
-    Before each micro-batch the mark is read from the base metric store and
-    from the points written by *earlier* micro-batches only, so a replayed
-    micro-batch never filters itself away; the mark survives restarts
-    because it lives in the sink.
+    The base metric store's mark is read once at the start. Each micro-batch
+    leaves its newest creation time per minute beside the sink, and a record
+    is compared with all earlier minutes of this and earlier micro-batches.
+    The marks thus survive restarts, and a replayed micro-batch never filters
+    itself away. A record fetched in an earlier minute than one already
+    processed is compared with its own past only.
     """
-    base = read_table(spark, tables_dir, "metric_points")
-    sink = paths.sink("metrics")
+    base_mark = (stored_mark(read_table(spark, tables_dir, "metric_points")).first() or {"latest": None})["latest"]
+    sink, minutes = paths.sink("metrics"), paths.sink("minutes")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
-        marks = [stored_mark(base).first()["latest"]]
-        earlier = read_written(spark, sink, _POINTS_SINK).where(F.col(BATCH) < batch_id)
-        marks.append(earlier.agg(F.max("post_timestamp")).first()[0])
-        known = [m for m in marks if m is not None]
-        mark_before = max(known) if known else None
-        marked = minute_marks(batch, mark_before)
+        overwrite_partitions(minute_maxima(batch).withColumn(BATCH, F.lit(batch_id)), minutes, [BATCH])
+        marked = minute_marks(batch, base_mark, read_written(spark, minutes, _MINUTES).where(F.col(BATCH) <= batch_id))
         _write_rejects(batch, batch_id, paths)
         kept = marked.where(F.col("mark").isNull() | (F.col("created_utc") > F.col("mark")))
         overwrite_partitions(metric_points(kept, measurement).withColumn(BATCH, F.lit(batch_id)), sink, [BATCH])

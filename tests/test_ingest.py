@@ -47,3 +47,20 @@ def test_backfill_fills_only_missing_vectors(spark, sf0001):
     assert out.where("embedded_now").count() == missing
     kept = out.where("NOT embedded_now").join(store.select("_id", F.col("post_text_embedding").alias("old")), "_id")
     assert kept.where(F.col("post_text_embedding") != F.col("old")).count() == 0
+
+
+def test_merging_the_same_feed_again_changes_nothing(spark, odd, tmp_path):
+    store = f"{tmp_path}/store"
+    first = ingest_jobs.post_store_upsert(spark, odd, store_dir=store)
+    again = ingest_jobs.post_store_upsert(spark, odd, store_dir=store)
+    assert first.count() == again.count() > 0
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+
+
+def test_backfill_updates_the_store_it_finds(spark, sf0001, tmp_path):
+    store = f"{tmp_path}/store"
+    merged = ingest_jobs.post_store_upsert(spark, sf0001, store_dir=store)
+    missing = merged.where("post_text_embedding IS NULL").count()
+    filled = ingest_jobs.embedding_backfill(spark, sf0001, store_dir=store)
+    assert filled.count() == merged.count() and filled.where("embedded_now").count() == missing > 0
+    assert ingest_jobs.embedding_backfill(spark, sf0001, store_dir=store).where("embedded_now AND post_text_embedding IS NOT NULL").count() == 0

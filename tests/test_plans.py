@@ -44,6 +44,23 @@ def test_listing_limits_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_channel_filter_reaches_the_scan(spark, sf0001):
+def test_channel_filter_joins_the_configuration_without_shuffling_the_feed(spark, sf0001):
     plan = _plan(feed_jobs.submission_scan(spark, sf0001))
-    assert "PushedFilters: [In(subreddit" in plan
+    assert "BroadcastHashJoin LeftSemi" in plan and "hashpartitioning" not in plan
+
+
+def _scans(df) -> int:
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final.count("FileScan parquet")
+
+
+SCANS = [
+    (dashboard_jobs.series_summary, 1), (dashboard_jobs.post_count_10m, 1),
+    (least_squares_jobs.ols_sse, 2), (least_squares_jobs.regression_rmse, 2), (least_squares_jobs.ols_predict, 2),
+]
+
+
+@pytest.mark.parametrize("job, most", SCANS, ids=[j.__name__ for j, _ in SCANS])
+def test_points_are_not_read_more_often_than_needed(spark, sf0001, job, most):
+    assert 1 <= _scans(job(spark, sf0001)) <= most

@@ -135,3 +135,21 @@ def test_batch_replayed_after_one_sink_lands_once_in_each(spark, sf0001):
     n = feed.where("author IS NOT NULL").count()
     assert spark.read.parquet(paths.sink("posts")).count() == n
     assert spark.read.parquet(paths.sink("metrics")).count() == n
+
+
+def test_mark_does_not_depend_on_where_a_minute_is_cut(spark, sf001, tmp_path):
+    import os
+
+    # Both records of one minute beat the mark of the stored points, whichever file brings them.
+    feed = spark.read.parquet(f"{sf001}/submission_feed.parquet").where("author IS NOT NULL")
+    minute = dt.datetime(2026, 5, 10, 12, 0)
+    rows = [r.asDict() | {"fetched_at": minute + dt.timedelta(seconds=9 * i), "created_utc": 1_790_000_000.0 - i} for i, r in enumerate(feed.limit(2).collect())]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], feed.schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/submission_feed.parquet")
+    os.symlink(f"{sf001}/metric_points.parquet", f"{tmp_path}/metric_points.parquet")
+    root = _fresh().root
+    assert ingest.stream_incremental(spark, str(tmp_path), root=root, max_files_per_trigger=1).count() == 2
+    # After a restart, an older post of a later minute stays behind the mark.
+    late = rows[1] | {"fetched_at": minute + dt.timedelta(minutes=1)}
+    spark.createDataFrame([late], feed.schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/submission_feed.parquet")
+    assert ingest.stream_incremental(spark, str(tmp_path), root=root).count() == 2
