@@ -2,12 +2,13 @@
 
 Plan, per batch of documents:
 
-1. tokenize in place (``regexp_extract_all``) and keep the token count;
+1. bring each key's text to one task, copies merged before the shuffle, so a
+   text is tokenized once and its key needs no further shuffle;
 2. explode only the document key and the tokens -- never the text itself;
 3. join the vocabulary (broadcast after a size check; a large vocabulary
    falls back to a shuffle join, where adaptive execution splits hot tokens);
 4. sum the vectors per document with one ``sum`` per dimension -- a plain
-   hash aggregate that combines map-side and stays in generated code;
+   hash aggregate that stays in generated code;
 5. divide by the token count (unknown tokens count as zero vectors) or by
    the known-token count (unknown tokens skipped), and join back by key.
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import whitespace_tokens
-from postflow.operators.joins import broadcast_if_small, spread_for_cpu
+from postflow.operators.joins import broadcast_if_small
 
 EMBEDDING_DIM = 50
 # About 45 MB at 50 doubles a row; a larger vocabulary joins by shuffle instead.
@@ -41,7 +42,7 @@ def token_occurrences(docs: DataFrame, keys: list[str], text: Column) -> DataFra
 
 def token_vectors(docs: DataFrame, keys: list[str], text: Column, vocab: DataFrame) -> DataFrame:
     """Every token occurrence paired with its vector (null when the token is unknown)."""
-    occ = token_occurrences(spread_for_cpu(docs), keys, text)
+    occ = token_occurrences(docs, keys, text)
     v = broadcast_if_small(vocab.select("token", "vector"), VOCAB_BROADCAST_ROWS)
     return occ.join(v, "token", "left").select(*keys, F.col("position").cast("int").alias("position"), "token", "vector")
 
@@ -58,8 +59,7 @@ def pooled_vectors(
 ) -> DataFrame:
     """``keys`` and ``out``: the mean word vector of ``text`` per key.
 
-    Rows sharing a key must share the text; they may repeat, since repeats
-    scale the sums and the token count alike and leave the mean unchanged.
+    Rows sharing a key must share the text; they may repeat.
     ``oov='zero'`` counts unknown tokens in the denominator, ``'skip'``
     leaves them out. With ``count_col`` the number of tokens is kept too.
     The result is hash-partitioned by ``keys``.
@@ -68,7 +68,7 @@ def pooled_vectors(
         raise ValueError("oov must be 'zero' or 'skip'")
     # explode_outer keeps blank texts as one row with a null token, so every
     # document survives the aggregation with its token count.
-    occ = spread_for_cpu(docs.select(*keys, text.alias("_text"))).select(
+    occ = docs.select(*keys, text.alias("_text")).dropDuplicates(keys).select(
         *keys, F.explode_outer(whitespace_tokens(F.col("_text"))).alias("token")
     )
     vec = broadcast_if_small(

@@ -20,18 +20,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over every core before CPU-heavy per-row work.
-
-    A small table often arrives as a single scan partition (one Parquet row
-    group), which would tokenize every text in one task. When ``df`` has
-    fewer partitions than the cluster has cores, it is redistributed
-    round-robin; a large input already has enough partitions and is returned
-    unchanged, so no extra shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.text import char_whitelist as whitelist_chars
@@ -167,17 +167,21 @@ def _active_posts(feed: DataFrame, channels: DataFrame) -> DataFrame:
     return feed_ops.keep_channels(listing.distinct_posts(feed), channels.where(F.col("active"))).checkpoint()
 
 
+def _looked_back(ticks: DataFrame) -> DataFrame:
+    """The time each started tick looks back on: after ``lower``, up to ``now``."""
+    now = F.unix_micros("started_at") / F.lit(1_000_000.0)
+    return ticks.where(F.col("started_at").isNotNull()).select(
+        F.col("poll_id").alias("clock_id"), now.alias("now"), (now - F.col("interval_s")).alias("lower")
+    )
+
+
 def poll_tick_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every recorded poll tick with the recency rule; ticks are independent."""
     feed = _feed(spark, tables_dir)
     channels = read_table(spark, tables_dir, "channels")
     ticks = read_table(spark, tables_dir, "poll_ticks")
     posts = _active_posts(feed, channels)
-    now = F.unix_micros("started_at") / F.lit(1_000_000.0)
-    started = ticks.where(F.col("started_at").isNotNull()).select(
-        F.col("poll_id").alias("clock_id"), now.alias("now"), (now - F.col("interval_s")).alias("lower")
-    )
-    out = listing.listings_at_clocks(posts, _tick_clocks(started, channels, posts))
+    out = listing.listings_at_clocks(posts, _tick_clocks(_looked_back(ticks), channels, posts))
     return out.select(F.col("clock_id").alias("poll_id"), "subreddit", "id", "created_utc", "position")
 
 
@@ -201,6 +205,49 @@ def poll_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(F.col("clock_id").alias("poll_id"), "subreddit", "id", "created_utc")
 
 
+def _polled_spans(ticks: DataFrame) -> DataFrame:
+    """Time covered by any tick, as disjoint spans (after ``lower``, up to ``now``) for each hour they touch."""
+    hours = F.sequence(F.floor(F.col("lower") / 3600), F.floor(F.col("now") / 3600))
+    touched = ticks.where("lower < now").select("lower", "now", F.explode(hours).alias("hour"))
+    in_order = Window.partitionBy("hour").orderBy("lower", "now")
+    covered = F.max("now").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = touched.withColumn("opens", F.when(covered >= F.col("lower"), 0).otherwise(1))
+    spans = opened.withColumn("span", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return spans.groupBy("hour", "span").agg(F.min("lower").alias("lower"), F.max("now").alias("now")).drop("span")
+
+
+def poll_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many posts of each channel the recorded polls accepted, and why they missed the others.
+
+    ``outcome`` is ``accepted`` if any poll took the post, ``overflow`` if
+    polls looked back on its creation but newer posts filled the channel's
+    listing, ``unpolled`` if no poll looked back on it, and ``unconfigured``
+    if its channel is not an active one. Every post counts once.
+    """
+    workspace_root(spark)
+    channels = read_table(spark, tables_dir, "channels")
+    ticks = _looked_back(read_table(spark, tables_dir, "poll_ticks"))
+    posts = listing.distinct_posts(_feed(spark, tables_dir)).checkpoint()
+    active = channels.where("active").select("subreddit").distinct()
+    reachable = feed_ops.keep_channels(posts, active)
+    listed = listing.listings_at_clocks(reachable, _tick_clocks(ticks, channels, reachable))
+    accepted = listed.select("id").distinct().withColumn("accepted", F.lit(True))
+    spans = _polled_spans(ticks).select("hour", "lower", "now")
+    in_span = (F.floor(F.col("created_utc") / 3600) == F.col("hour")) & (F.col("created_utc") > F.col("lower")) & (F.col("created_utc") <= F.col("now"))
+    judged = (
+        posts.join(active.withColumn("active", F.lit(True)), "subreddit", "left")
+        .join(accepted, "id", "left")
+        .join(spans, in_span, "left")
+    )
+    outcome = (
+        F.when(F.col("active").isNull(), "unconfigured")
+        .when(F.col("accepted"), "accepted")
+        .when(F.col("hour").isNotNull(), "overflow")
+        .otherwise("unpolled")
+    )
+    return judged.groupBy("subreddit", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("posts"))
+
+
 # Reference SQL (DuckDB, over the tables registered as views under their
 # names) stating what the jobs above return with their default parameters.
 # The tests compare each job with its statement.
@@ -335,6 +382,16 @@ FROM l WHERE position <= poll_limit AND (prev_now IS NULL OR created_utc > prev_
 """
 
 
+POLL_LOSS_REPORT_SQL = _TICK_LISTINGS + """
+, reached AS (SELECT id, bool_or(position <= poll_limit) AS taken FROM l WHERE created_utc > now - interval_s GROUP BY id)
+SELECT o.subreddit,
+       CASE WHEN o.subreddit NOT IN (SELECT subreddit FROM c) THEN 'unconfigured'
+            WHEN r.taken THEN 'accepted' WHEN r.id IS NOT NULL THEN 'overflow' ELSE 'unpolled' END AS outcome,
+       count(*) AS posts
+FROM one o LEFT JOIN reached r USING (id) GROUP BY ALL
+"""
+
+
 def fetch_delay_report(spark: SparkSession, tables_dir: str, late_after_seconds: float = 3600.0) -> DataFrame:
     """Ingest health per channel: how long after creation records are fetched.
 

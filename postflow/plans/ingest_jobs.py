@@ -34,6 +34,8 @@ from postflow.schemas import (
     POST_RECORD_COLUMNS,
     POST_STORE,
     POST_STORE_COLUMNS,
+    SUBMISSION,
+    SUBMISSION_COLUMNS,
 )
 from postflow.sources.stores import (
     append_partitioned,
@@ -220,6 +222,53 @@ def metric_point_append(
     return existing.unionByName(appended)
 
 
+DUMPED_SUBMISSION = T.StructType(
+    [
+        T.StructField("author", T.StructType([T.StructField("name", T.StringType())])),
+        T.StructField("subreddit", T.StructType([T.StructField("display_name", T.StringType())])),
+        *[f for f in SUBMISSION.fields if f.name not in ("author", "subreddit")],
+        T.StructField("_broken", T.StringType()),
+    ]
+)
+_DUMP_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_broken",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "timeZone": "UTC",
+}
+
+
+def dumped_submissions(lines: DataFrame) -> DataFrame:
+    """Feed records read from JSON lines (``value``), each with its ``line`` and whether that is ``whole``.
+
+    The source nests the author's and the channel's name in objects. A line
+    is whole if it is one complete JSON object with values of the declared
+    types; blank lines are left out.
+    """
+    parsed = lines.where(F.trim("value") != "").select(F.col("value").alias("line"), F.from_json("value", DUMPED_SUBMISSION, _DUMP_OPTIONS).alias("r"))
+    nested = {"author": F.col("r.author.name"), "subreddit": F.col("r.subreddit.display_name")}
+    fields = [nested.get(c, F.col(f"r.{c}")).alias(c) for c in SUBMISSION_COLUMNS]
+    whole = F.col("r").isNotNull() & F.col("r._broken").isNull()
+    return parsed.select("line", whole.alias("whole"), *fields)
+
+
+def ingest_json_dump(lines: DataFrame, store_dir: str | None = None) -> DataFrame:
+    """Append the submissions of a JSON dump to the post store; the post records appended.
+
+    ``lines`` is the dump as ``spark.read.text`` gives it. Lines broken by an
+    interrupted write go to a quarantine folder with their full text, records
+    without an author to the rejects with a reason. Repeated records stay.
+    """
+    run = new_run_dir(lines.sparkSession, "ingest_json_dump")
+    read = materialize(dumped_submissions(lines))
+    read.where(~F.col("whole")).select("line").write.parquet(f"{run}/quarantine")
+    records = read.where("whole").select(*SUBMISSION_COLUMNS)
+    write_rejects(rejected_submissions(records), f"{run}/rejects")
+    posts = records.where(F.col("author").isNotNull()).select(*post_record_columns())
+    append_partitioned(posts.withColumn("created_date", post_date()), store_dir or f"{run}/post_store", ["created_date"])
+    return posts
+
+
 def _current_store(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
     """The newest version in ``store_dir``, or the landed post store if there is none.
 

@@ -9,7 +9,6 @@ from postflow.functions.flags import normalize_flag
 from postflow.functions.text import full_text as text_of
 from postflow.functions.text import whitespace_tokens as tokens_of
 from postflow.operators import embedding, sampling
-from postflow.operators.joins import spread_for_cpu
 from postflow.sources.stores import write_table
 from postflow.sources.tables import read_table
 from postflow.workspace import new_run_dir
@@ -88,15 +87,14 @@ def text_embedding(spark: SparkSession, tables_dir: str, oov: str = "zero") -> D
     """
     feed = read_table(spark, tables_dir, "submission_feed")
     vocab = read_table(spark, tables_dir, "word_vectors")
-    keyed = spread_for_cpu(feed.select("id", "title", "selftext")).withColumn(
+    keyed = feed.select("id", "title", "selftext").withColumn(
         "_k", F.unhex(F.sha2(F.to_json(F.array("id", "title", "selftext")), 256))
     )
-    # Pool over every landed copy (copies leave the mean unchanged), then keep
-    # one row per key; both sides are partitioned by the key, so the join
-    # adds no shuffle and the text crosses the network once.
-    pooled = embedding.pooled_vectors(keyed, ["_k"], text_of("title", "selftext"), vocab, oov=oov)
-    docs = keyed.repartition("_k").distinct()
-    return docs.join(pooled, "_k", "left").select("id", "title", "selftext", "embedding")
+    # Copies merge before the one shuffle of texts. Both sides of the join read
+    # that shuffle, which takes equal columns on both: so the id is pooled along.
+    docs = keyed.dropDuplicates(["_k"])
+    pooled = embedding.pooled_vectors(docs, ["_k", "id"], text_of("title", "selftext"), vocab, oov=oov).drop("id")
+    return docs.join(pooled, "_k").select("id", "title", "selftext", "embedding")
 
 
 def split_posts(store: DataFrame) -> DataFrame:

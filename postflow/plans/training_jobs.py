@@ -41,13 +41,16 @@ class Corpus:
 class Fits:
     """The corpora and models of one job over one store, each prepared at most once.
 
+    ``store`` replaces the landed post store where a job changes it first.
+
     A job makes its own, so it always sees the store as it is now, and
     releases the cached splits when it is done; what it returned is then read
     from the checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark, self.tables_dir = spark, tables_dir
+    def __init__(self, spark: SparkSession, tables_dir: str, store: DataFrame | None = None):
+        self.spark = spark
+        self.store = store if store is not None else read_table(spark, tables_dir, "post_store")
         self._corpora: dict[str, Corpus] = {}
         self._models: dict[ModelSpec, FittedModel] = {}
 
@@ -61,7 +64,7 @@ class Fits:
 
     def corpus(self, features: str) -> Corpus:
         if features not in self._corpora:
-            self._corpora[features] = prepare_corpus(self.spark, self.tables_dir, features)
+            self._corpora[features] = prepare_corpus(self.store, features)
         return self._corpora[features]
 
     def model(self, spec: ModelSpec) -> tuple[FittedModel, Corpus]:
@@ -71,7 +74,7 @@ class Fits:
         return self._models[spec], corpus
 
 
-def prepare_corpus(spark: SparkSession, tables_dir: str, features: str = "tabular") -> Corpus:
+def prepare_corpus(posts: DataFrame, features: str = "tabular") -> Corpus:
     """Normalise, split and filter the store once, checkpoint it, and cache both sides.
 
     The checkpoint (in the session's shared checkpoint folder) cuts the
@@ -79,8 +82,8 @@ def prepare_corpus(spark: SparkSession, tables_dir: str, features: str = "tabula
     recomputes from the checkpoint, not from the raw store. Without text
     features the stored vectors are not read.
     """
-    workspace_root(spark)
-    store = split_store(read_table(spark, tables_dir, "post_store"))
+    workspace_root(posts.sparkSession)
+    store = split_store(posts)
     if features == "tabular":
         store = store.drop("post_text_embedding")
     base = store.checkpoint(eager=True)

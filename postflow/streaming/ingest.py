@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import full_text
 from postflow.operators.embedding import embed
-from postflow.operators.feed import stored_mark
+from postflow.operators.feed import keep_channels, stored_mark
 from postflow.operators.records import metric_points, post_record_columns, rejected_submissions
 from pyspark.sql import types as T
 
@@ -43,6 +43,20 @@ def _write_rejects(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     overwrite_partitions(rejected_submissions(batch).withColumn(BATCH, F.lit(batch_id)), paths.rejects, [BATCH])
 
 
+def pollable(batch: DataFrame, tables_dir: str, configured_only: bool, interval: float | None) -> DataFrame:
+    """The records that a poll at their own fetch time would take.
+
+    ``configured_only`` keeps the channels that are active at the time of the
+    micro-batch, ``interval`` posts created less than so many seconds before
+    they were fetched. By default every record passes.
+    """
+    if interval is not None:
+        batch = batch.where(F.col("created_utc") > F.unix_micros("fetched_at") / F.lit(1_000_000.0) - F.lit(float(interval)))
+    if configured_only:
+        batch = keep_channels(batch, read_table(batch.sparkSession, tables_dir, "channels").where("active"))
+    return batch
+
+
 def start_ingest(
     spark: SparkSession,
     tables_dir: str,
@@ -50,11 +64,14 @@ def start_ingest(
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    configured_only: bool = False,
+    interval: float | None = None,
 ):
-    """Stream feed records into the post store as embedded post records."""
+    """Stream feed records into the post store as embedded post records (which ones: see :func:`pollable`)."""
     vocab = read_table(spark, tables_dir, "word_vectors")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = pollable(batch, tables_dir, configured_only, interval)
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         _write_rejects(batch, batch_id, paths)
         overwrite_partitions(embedded_posts(batch, vocab).withColumn(BATCH, F.lit(batch_id)), paths.sink("posts"), [BATCH])
@@ -71,6 +88,19 @@ def stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None)
     return read_written(spark, paths.sink("posts"), _POSTS_SINK).select(*POST_RECORD_COLUMNS, "fetched_at")
 
 
+def stream_channel_ingest(
+    spark: SparkSession, tables_dir: str, interval: float = 60.0, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the streaming ingest for recent posts of active channels only; the post store it wrote."""
+    paths = StreamPaths(root or new_run_dir(spark, "stream_channel_ingest"))
+    drain(
+        start_ingest(
+            spark, tables_dir, paths, available_now=True, max_files_per_trigger=max_files_per_trigger, configured_only=True, interval=interval
+        )
+    )
+    return read_written(spark, paths.sink("posts"), _POSTS_SINK).select(*POST_RECORD_COLUMNS, "fetched_at")
+
+
 def _minute(time: str) -> Column:
     return F.floor(F.unix_micros(time) / F.lit(60_000_000)).cast("long")
 
@@ -148,9 +178,13 @@ def start_dual_sink(
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    configured_only: bool = False,
+    interval: float | None = None,
 ):
     """Stream every record with an author to both the post store and the metric store.
 
+    ``configured_only`` and ``interval`` limit the records as in :func:`pollable`.
+
     Each micro-batch is read once (persisted) for both writes; each sink
     overwrites only its own partition of the batch, so a batch replayed
     after one sink was written ends up once in each.
@@ -158,7 +192,7 @@ def start_dual_sink(
     vocab = read_table(spark, tables_dir, "word_vectors")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_dual_batch(batch, batch_id, vocab, paths)
+        write_dual_batch(pollable(batch, tables_dir, configured_only, interval), batch_id, vocab, paths)
 
     source = read_stream_table(spark, tables_dir, "submission_feed", max_files_per_trigger)
     return start(source, write_batch, paths, trigger, available_now)

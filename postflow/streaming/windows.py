@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.sources.stores import read_written
+from postflow.sources.stores import overwrite_partitions, read_written
 from postflow.sources.tables import read_stream_table, read_table
-from postflow.streaming.common import DEFAULT_TRIGGER, StreamPaths, drain
+from postflow.streaming.common import DEFAULT_TRIGGER, StreamPaths, drain, start
 from postflow.workspace import new_run_dir
 
 WINDOW_COLUMNS = ["window_start", "window_end", "post_count", "comment_sum", "fetch_time_mean"]
@@ -82,3 +82,97 @@ def stream_window_metrics(spark: SparkSession, tables_dir: str, delay_minutes: i
     drain(start_window_metrics(spark, tables_dir, paths, delay=f"{delay_minutes} minutes", available_now=True))
     streamed = read_written(spark, paths.sink("windows"), WINDOW_SCHEMA).select(*WINDOW_COLUMNS)
     return streamed.unionByName(open_windows(spark, tables_dir, paths).select(*WINDOW_COLUMNS))
+
+
+CREATION_WINDOW_SECONDS = 600
+BATCH = "batch_id"
+_SUMS_SCHEMA = (
+    "window_start timestamp, late boolean, post_count bigint, comment_sum bigint, fetch_time_sum double, closes bigint,"
+    " newest bigint, batch_id bigint"
+)
+
+
+def creation_window_sums(points: DataFrame, delay_seconds: int) -> DataFrame:
+    """Mergeable sums per window of post creation, apart for points written after the window had closed.
+
+    ``closes`` (the window's end plus the delay) and ``newest`` (latest write
+    time) are in microseconds.
+    """
+    start_s = (F.floor(F.col("post_timestamp") / CREATION_WINDOW_SECONDS) * CREATION_WINDOW_SECONDS).cast("long")
+    closes = (start_s + CREATION_WINDOW_SECONDS + delay_seconds) * 1_000_000
+    written = F.unix_micros("time")
+    return points.groupBy(F.timestamp_seconds(start_s).alias("window_start"), (written >= closes).alias("late")).agg(
+        F.count(F.lit(1)).alias("post_count"),
+        F.sum("num_comments").alias("comment_sum"),
+        F.sum("exec_time").alias("fetch_time_sum"),
+        F.max(closes).alias("closes"),
+        F.max(written).alias("newest"),
+    )
+
+
+def merged_windows(sums: DataFrame) -> DataFrame:
+    """The metrics of each (window, late) over all micro-batches in ``sums``."""
+    return sums.groupBy("window_start", "late").agg(
+        F.sum("post_count").alias("post_count"),
+        F.sum("comment_sum").alias("comment_sum"),
+        (F.sum("fetch_time_sum") / F.sum("post_count")).alias("fetch_time_mean"),
+        F.max("closes").alias("closes"),
+        F.max(BATCH).alias("last_batch"),
+    )
+
+
+def start_late_window_metrics(
+    spark: SparkSession,
+    tables_dir: str,
+    paths: StreamPaths,
+    delay_seconds: int = 600,
+    measurement: str = "submissions",
+    trigger: str = DEFAULT_TRIGGER,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+):
+    """Metrics per window of post creation, with late points as corrections.
+
+    Every micro-batch leaves its sums in ``sums``. Windows that the newest
+    write time has closed are appended to ``windows``, corrections to
+    ``corrections``. A window or correction that changes is written again in
+    full; the row of the newest micro-batch is the valid one. A micro-batch
+    that is replayed replaces its own partitions.
+    """
+    sums_dir = paths.sink("sums")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(creation_window_sums(batch, delay_seconds).withColumn(BATCH, F.lit(batch_id)), sums_dir, [BATCH])
+        seen = read_written(spark, sums_dir, _SUMS_SCHEMA).where(F.col(BATCH) <= batch_id)
+        mark, before = seen.agg(F.max("newest"), F.max(F.when(F.col(BATCH) < batch_id, F.col("newest")))).first()
+        changed = F.col("last_batch") == batch_id
+        just_closed = F.col("closes") > F.lit(before or 0)
+        merged = merged_windows(seen).withColumn(BATCH, F.lit(batch_id))
+        closed = merged.where(~F.col("late") & (F.col("closes") <= F.lit(mark or 0)) & (changed | just_closed))
+        overwrite_partitions(closed.drop("closes", "last_batch"), paths.sink("windows"), [BATCH])
+        overwrite_partitions(merged.where(F.col("late") & changed).drop("closes", "last_batch"), paths.sink("corrections"), [BATCH])
+
+    points = read_stream_table(spark, tables_dir, "metric_points", max_files_per_trigger).where(F.col("measurement") == measurement)
+    return start(points, write_batch, paths, trigger, available_now)
+
+
+def stream_window_metrics_late(
+    spark: SparkSession, tables_dir: str, delay_minutes: int = 10, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the stream with corrections over all stored points; every window, the last ones included."""
+    paths = StreamPaths(root or new_run_dir(spark, "stream_window_metrics_late"))
+    drain(
+        start_late_window_metrics(
+            spark, tables_dir, paths, delay_minutes * 60, available_now=True, max_files_per_trigger=max_files_per_trigger
+        )
+    )
+    return merged_windows(read_written(spark, paths.sink("sums"), _SUMS_SCHEMA)).drop("closes", "last_batch")
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+STREAM_WINDOW_METRICS_LATE_SQL = """
+WITH p AS (SELECT CAST(floor(post_timestamp / 600) * 600 AS BIGINT) AS s, * FROM metric_points WHERE measurement = 'submissions')
+SELECT make_timestamp(s * 1000000) AS window_start, epoch_us(time) >= (s + 1200) * 1000000 AS late, count(*) AS post_count,
+       CAST(sum(num_comments) AS BIGINT) AS comment_sum, avg(exec_time) AS fetch_time_mean
+FROM p GROUP BY ALL
+"""

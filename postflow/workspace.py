@@ -2,13 +2,12 @@
 
 Every job that writes (stores, rejects, saved models, checkpoints) writes
 under one shared root: the folder the cluster names in
-``spark.checkpoint.dir``. Each run takes a fresh sub-folder, so reruns never
+``spark.checkpoint.dir``, or else the session's warehouse. Each run takes a fresh sub-folder, so reruns never
 overwrite each other and nothing is ever deleted by the library.
 """
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -20,23 +19,13 @@ _ROOT_CONF = "spark.checkpoint.dir"
 def workspace_root(spark: SparkSession) -> str:
     """Return the shared folder for job outputs and make it the checkpoint dir.
 
-    The setting is read from the session. Only a local session without the
-    setting (tests, a laptop) gets a private temporary folder; a cluster
-    session without it is an error, because a machine-local folder would
-    not be visible to the executors.
+    Without ``spark.checkpoint.dir`` it is a folder of the SQL warehouse, which
+    all executors share as well.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(_ROOT_CONF, None) or sc.getConf().get(_ROOT_CONF, None)
+    root = spark.conf.get(_ROOT_CONF, None) or sc.getConf().get(_ROOT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
-        elif sc.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="postflow-")
-        else:
-            raise RuntimeError(
-                f"set {_ROOT_CONF} to a folder shared by all executors before running postflow jobs"
-            )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/postflow"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -35,11 +35,9 @@ def test_blank_text_is_null_and_case_is_kept(spark):
     assert got[2] == [1.5, 1.5]
 
 
-def test_two_texts_under_one_post_id_embed_separately(spark, sf0001):
+def test_every_distinct_text_of_a_post_is_embedded_once(spark, sf0001):
     from postflow.plans import store_jobs
 
     out = store_jobs.text_embedding(spark, sf0001)
-    per_id = out.groupBy("id").count().where("count > 1").count()
     keys = out.select("id", "title", "selftext").distinct().count()
     assert keys == out.count()
-    assert per_id >= 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 
 from pyspark.sql import functions as F
@@ -64,3 +65,26 @@ def test_backfill_updates_the_store_it_finds(spark, sf0001, tmp_path):
     filled = ingest_jobs.embedding_backfill(spark, sf0001, store_dir=store)
     assert filled.count() == merged.count() and filled.where("embedded_now").count() == missing > 0
     assert ingest_jobs.embedding_backfill(spark, sf0001, store_dir=store).where("embedded_now AND post_text_embedding IS NOT NULL").count() == 0
+
+
+def test_dump_lines_keep_odd_text_and_broken_lines_stay_out(spark, tmp_path):
+    # Made-up records, one with its fields in another order, and lines as an interrupted write leaves them.
+    fields = {
+        "id": "p1", "url": "u", "author": {"name": "ann"}, "subreddit": {"display_name": "Chan"}, "title": " it\u0001s \"q\"\t\u2028 ",
+        "selftext": "line\r\nzwei \U0001f600", "score": -3, "ups": 1, "downs": 0, "over_18": True, "num_comments": 2,
+        "num_crossposts": 0, "created_utc": 1775000000.25, "exec_time": 0.5, "fetched_at": "2026-04-01 10:00:00.000001",
+    }
+    whole = json.dumps(fields)
+    lines = [
+        whole, json.dumps(dict(reversed(fields.items())), ensure_ascii=False), json.dumps(fields | {"author": None}),
+        whole[:-1], whole[:40], whole[:40] + whole, json.dumps(fields | {"score": "many"}), "", whole,
+    ]
+    (tmp_path / "dump.json").write_text("\n".join(lines), encoding="utf-8", newline="")
+    read = ingest_jobs.dumped_submissions(spark.read.text(str(tmp_path / "dump.json"))).collect()
+    assert [r.whole for r in read] == [True, True, True, False, False, False, False, True]
+    assert [r.line for r in read if not r.whole] == lines[3:7]
+    posts = ingest_jobs.ingest_json_dump(spark.read.text(str(tmp_path / "dump.json")), f"{tmp_path}/store").collect()
+    assert len(posts) == 3 and len(set(map(str, posts))) == 1
+    assert (posts[0].post_title, posts[0].post_text) == (fields["title"], fields["selftext"])
+    assert (posts[0].author_name, posts[0].subreddit_name, posts[0].post_timestamp) == ("ann", "Chan", 1775000000.25)
+    assert spark.read.parquet(f"{tmp_path}/store").count() == 3

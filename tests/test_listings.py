@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from postflow.plans import feed_jobs
-from postflow.schemas import SUBMISSION_COLUMNS
+from postflow.schemas import SUBMISSION_COLUMNS, TABLES
 from postflow.sources.tables import read_table
 from postflow.streaming.windows import stream_window_metrics
 
@@ -79,3 +79,29 @@ def test_windows_can_be_read_again_from_the_same_folder(spark, sf0001, tmp_path)
     first = sorted(map(tuple, stream_window_metrics(spark, sf0001, root=f"{tmp_path}/run").collect()))
     again = sorted(map(tuple, stream_window_metrics(spark, sf0001, root=f"{tmp_path}/run").collect()))
     assert again == first and len({r[0] for r in first}) == len(first)
+
+
+def test_posts_that_polls_missed_are_told_apart(spark, tmp_path):
+    # Made up: two polls of a minute each, of a channel that lists one post.
+    def write(name, rows):
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def post(i, channel, created):
+        fetched = dt.datetime(2026, 1, 1)
+        return (i, "u", "a", channel, "t", "", 1, 1, 0, False, 0, 0, created, 0.1, fetched)
+
+    hour = dt.datetime(2026, 1, 1, 10, tzinfo=dt.timezone.utc)
+    at = hour.timestamp()
+    write("channels", [("busy", 1, True, hour), ("idle", 5, False, hour)])
+    write("poll_ticks", [(1, hour, hour, "w", 60.0), (2, hour, hour + dt.timedelta(seconds=30), "w", 60.0), (3, hour, None, "w", 9e9)])
+    write(
+        "submission_feed",
+        [
+            post("a", "busy", at), post("b", "busy", at - 1), post("c", "busy", at - 60), post("d", "busy", at + 30),
+            post("e", "busy", at + 31), post("f", "idle", at), post("g", "other", at), post("a", "busy", at),
+        ],
+    )
+    got = {(r.subreddit, r.outcome): r.posts for r in feed_jobs.poll_loss_report(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("busy", "accepted"): 2, ("busy", "overflow"): 1, ("busy", "unpolled"): 2, ("idle", "unconfigured"): 1, ("other", "unconfigured"): 1,
+    }

@@ -56,6 +56,8 @@ def _scans(df) -> int:
 
 
 SCANS = [
+    # The feed and the word vectors.
+    (store_jobs.text_embedding, 2),
     (dashboard_jobs.series_summary, 1), (dashboard_jobs.post_count_10m, 1),
     (least_squares_jobs.ols_sse, 2), (least_squares_jobs.regression_rmse, 2), (least_squares_jobs.ols_predict, 2),
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from postflow.plans import dashboard_jobs, feed_jobs, least_squares_jobs, scoring_jobs, store_jobs, training_jobs
+from postflow.streaming import windows
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -24,6 +25,7 @@ CASES = [
     (feed_jobs.new_post_counts, feed_jobs.NEW_POST_COUNTS_SQL),
     (feed_jobs.poll_tick_backfill, feed_jobs.POLL_TICK_BACKFILL_SQL),
     (feed_jobs.poll_history_replay, feed_jobs.POLL_HISTORY_REPLAY_SQL),
+    (feed_jobs.poll_loss_report, feed_jobs.POLL_LOSS_REPORT_SQL),
     (feed_jobs.channel_daily_activity, feed_jobs.CHANNEL_DAILY_ACTIVITY_SQL),
     (store_jobs.post_store_scan, store_jobs.POST_STORE_SCAN_SQL),
     (store_jobs.full_text, store_jobs.FULL_TEXT_SQL),
@@ -53,6 +55,7 @@ CASES = [
     (training_jobs.category_index, training_jobs.CATEGORY_INDEX_SQL),
     (training_jobs.weighted_f1, training_jobs.WEIGHTED_F1_SQL),
     (scoring_jobs.request_record, scoring_jobs.REQUEST_RECORD_SQL),
+    (windows.stream_window_metrics_late, windows.STREAM_WINDOW_METRICS_LATE_SQL),
 ]
 
 

@@ -153,3 +153,37 @@ def test_mark_does_not_depend_on_where_a_minute_is_cut(spark, sf001, tmp_path):
     late = rows[1] | {"fetched_at": minute + dt.timedelta(minutes=1)}
     spark.createDataFrame([late], feed.schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/submission_feed.parquet")
     assert ingest.stream_incremental(spark, str(tmp_path), root=root).count() == 2
+
+
+def test_channel_ingest_takes_what_polls_would_take(spark, sf0001):
+    feed = spark.read.parquet(f"{sf0001}/submission_feed.parquet")
+    active = [r.subreddit for r in spark.read.parquet(f"{sf0001}/channels.parquet").where("active").collect()]
+    age = F.unix_micros("fetched_at") / F.lit(1e6) - F.col("created_utc")
+    expected = post_records(feed.where(F.col("subreddit").isin(active) & (age < 300))).drop("post_text_embedding")
+    root = _fresh().root
+    for _ in range(2):  # a restart repeats nothing
+        got = ingest.stream_channel_ingest(spark, sf0001, interval=300, root=root).drop("post_text_embedding", "fetched_at")
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert 0 < expected.count() < post_records(feed).count()
+
+
+def test_late_points_become_corrections_however_batches_are_cut(spark, sf0001, tmp_path):
+    points = spark.read.parquet(f"{sf0001}/metric_points.parquet")
+    table = f"{tmp_path}/metric_points.parquet"
+    for part in points.randomSplit([0.5, 0.5], seed=3):
+        part.coalesce(1).write.mode("append").parquet(table)
+    paths = _fresh()
+    whole = windows.stream_window_metrics_late(spark, sf0001).drop("fetch_time_mean")
+    for _ in range(2):  # a restart counts nothing twice
+        cut = windows.stream_window_metrics_late(spark, str(tmp_path), root=paths.root, max_files_per_trigger=1).drop("fetch_time_mean")
+        assert cut.exceptAll(whole).count() == 0 and whole.exceptAll(cut).count() == 0
+    assert whole.agg(F.sum("post_count")).first()[0] == points.where("measurement = 'submissions'").count()
+    # The newest row of each published window and correction is its final one; only windows still open are missing.
+    for sink, late in (("windows", False), ("corrections", True)):
+        published = spark.read.parquet(paths.sink(sink))
+        newest = published.groupBy("window_start", "late").agg(F.max_by("post_count", "batch_id").alias("post_count"))
+        final = whole.where(F.col("late") == late).select("window_start", "late", "post_count")
+        assert newest.exceptAll(final).count() == 0
+        newest_point = points.where("measurement = 'submissions'").agg(F.max("time")).first()[0]
+        closed = final if late else final.where(F.col("window_start") <= F.lit(newest_point - dt.timedelta(minutes=20)))
+        assert closed.exceptAll(newest).count() == 0
