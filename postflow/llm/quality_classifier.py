@@ -12,11 +12,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
+from math import log
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +32,21 @@ TRAINING_ROWS = 20_000
 #: The sample is bounded, and so is the number of tasks that learn from it.
 TRAINING_TASKS = 8
 FEATURES = 1 << 16
-_PARTS = 1_000_000
+#: Fine enough that no class of documents is too large to be sampled.
+_PARTS = 1 << 52
 _SYMBOLS = list(b"#*$%&|<>{}[]\\^~=_")
 #: A task remembers this many words of at most so many bytes.
 _REMEMBERED, _LONGEST = 200_000, 40
 _FIGURES = ("words", "distinct", "chars", "symbols", "shouts", "capitals")
 
 
+class Scorer(NamedTuple):
+    """A linear scorer: the weight of each feature's share and the log odds without any."""
+
+    weights: np.ndarray
+    intercept: float
+
+
 @F.pandas_udf(StructType([StructField(name, LongType()) for name in _FIGURES]))
 def _figures(texts: pd.Series) -> pd.DataFrame:
     """What the labellers look at, counted in one pass over each text."""
@@ -126,12 +136,13 @@ def _log_odds(text: Column, weights: np.ndarray, intercept: float) -> Column:
     return scored(text)
 
 
-def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LogisticRegressionModel | None:
+def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Scorer | None:
     """Fit the scorer on weak labels; None if there are no documents.
 
     Vote patterns are counted over all documents. The sample then takes
     documents by hash, bad and good ones at their own rates, so that rare bad
-    documents are well represented.
+    documents are well represented. The intercept makes up for the difference
+    of the rates, so a quality means the same however large the corpus is.
     """
     text = whole_text()
     voted = docs.select("doc_id", text.alias("text"), _figures(text).alias("figures")).withColumn("votes", heuristic_votes("figures"))
@@ -153,12 +164,13 @@ def train(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LogisticRegres
     rows = sample.select("label", "weight", _shares("text").alias("shares")).persist()
     learner = LogisticRegression(featuresCol="shares", weightCol="weight", regParam=1e-4, maxIter=40)
     try:
-        return learner.fit(rows)
+        model = learner.fit(rows)
     finally:
         rows.unpersist()
+    return Scorer(model.coefficients.toArray(), model.intercept + log(rate[0] / rate[1]))
 
 
-def score(docs: DataFrame, model: LogisticRegressionModel | None, least_quality: float = 0.5) -> DataFrame:
+def score(docs: DataFrame, model: Scorer | None, least_quality: float = 0.5) -> DataFrame:
     """Add ``quality`` (probability of being good) and ``kept`` to every document.
 
     Null and empty texts have no words to hold against them and are scored
@@ -166,7 +178,7 @@ def score(docs: DataFrame, model: LogisticRegressionModel | None, least_quality:
     """
     if model is None:
         return docs.withColumns({"quality": F.lit(None).cast("double"), "kept": F.lit(False)})
-    odds = _log_odds(whole_text(), model.coefficients.toArray(), model.intercept)
+    odds = _log_odds(whole_text(), model.weights, model.intercept)
     return docs.withColumn("quality", 1 / (1 + F.exp(-odds))).withColumn("kept", F.col("quality") >= least_quality)
 
 

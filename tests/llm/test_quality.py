@@ -1,5 +1,7 @@
 """Quality measures against brute force, and verdicts against known labels."""
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -77,6 +79,20 @@ def test_estimated_habits_recover_simulated_labellers():
     assert posterior["+++"] > 0.95 and posterior["---"] < 0.1
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_sample(spark):
+    """Made-up texts: the more words from one list, the likelier one symbol more than a labeller allows."""
+    chance, rows = random.Random(3), []
+    for i in range(4000):
+        share = chance.random()
+        symbols = 7 if chance.random() < 1 / (1 + math.exp(12 - 15 * share)) else 6
+        words = [f"deal{chance.randrange(900)}" if chance.random() < share else "tale" + "".join(chance.choices("abcdefgh", k=3)) for _ in range(63 - symbols)]
+        rows.append((i, " ".join(words + ["#"] * symbols)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    few, every = ({r.doc_id: r.kept for r in score(docs, train(docs, n)).collect()} for n in (1000, 10**6))
+    assert 0.5 < sum(every.values()) / len(every) < 0.95
+    assert sum(few[i] != every[i] for i in every) < 0.035 * len(every)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
