@@ -34,10 +34,14 @@ TRAINING_TASKS = 8
 FEATURES = 1 << 16
 #: Fine enough that no class of documents is too large to be sampled.
 _PARTS = 1 << 52
+#: Word variety falls with length, so longer texts are measured in windows of this many words.
+WINDOW = 500
+#: Passages of this many words are looked for again in the whole of a longer text.
+_PASSAGE = 8
 _SYMBOLS = list(b"#*$%&|<>{}[]\\^~=_")
 #: A task remembers this many words of at most so many bytes.
 _REMEMBERED, _LONGEST = 200_000, 40
-_FIGURES = ("words", "distinct", "chars", "symbols", "shouts", "capitals")
+_FIGURES = ("words", "varied", "chars", "symbols", "shouts", "capitals")
 
 
 class Scorer(NamedTuple):
@@ -47,6 +51,25 @@ class Scorer(NamedTuple):
     intercept: float
 
 
+def varied_words(tokens: list[bytes]) -> int:
+    """Distinct words of a text, or as many as a longer one would have if variety did not fall with length.
+
+    That is the mean share over windows that cover the whole text. Passages
+    repeated further apart than a window show in no window, so the share of
+    distinct passages is the most it can be.
+    """
+    n = len(tokens)
+    if n <= WINDOW:
+        return len(set(tokens))
+    starts = [*range(0, n - WINDOW, WINDOW), n - WINDOW]
+    in_windows = sum(len(set(tokens[i : i + WINDOW])) for i in starts) / (WINDOW * len(starts))
+    hashes = np.fromiter(map(hash, tokens), np.int64, n)
+    passages = np.zeros(n - _PASSAGE + 1, np.int64)
+    for i in range(_PASSAGE):
+        passages = passages * 1_000_003 + hashes[i : i + len(passages)]
+    return int(n * min(in_windows, len(np.unique(passages)) / len(passages)))
+
+
 @F.pandas_udf(StructType([StructField(name, LongType()) for name in _FIGURES]))
 def _figures(texts: pd.Series) -> pd.DataFrame:
     """What the labellers look at, counted in one pass over each text."""
@@ -54,22 +77,22 @@ def _figures(texts: pd.Series) -> pd.DataFrame:
     for text in texts:
         data = text.encode()
         tokens, seen = data.split(), np.bincount(np.frombuffer(data, np.uint8), minlength=256)
-        rows.append((len(tokens), len(set(tokens)), len(text), seen[_SYMBOLS].sum(), seen[ord("!")], seen[ord("A") : ord("Z") + 1].sum()))
+        rows.append((len(tokens), varied_words(tokens), len(text), seen[_SYMBOLS].sum(), seen[ord("!")], seen[ord("A") : ord("Z") + 1].sum()))
     return pd.DataFrame(rows, columns=_FIGURES, dtype="int64")
 
 
 def heuristic_votes(figures: str) -> Column:
     """One character per labeller: ``-`` bad, ``0`` abstains, ``+`` good."""
-    n, distinct, chars, symbols, shouts, capitals = (F.col(f"{figures}.{name}") for name in _FIGURES)
+    n, varied, chars, symbols, shouts, capitals = (F.col(f"{figures}.{name}") for name in _FIGURES)
     never = F.lit(False)
     return F.concat(
         vote(symbols * 10 > n, never),
         vote(symbols * 50 > chars, never),
         vote((shouts * 3 > n) & (n > 5), never),
         vote((capitals * 3 > chars) & (n > 5), never),
-        vote((distinct * 10 < n * 3) & (n >= 50), never),
-        vote((distinct * 10 < n * 4) & n.between(50, 2000), never),
-        vote(never, (symbols == 0) & (capitals * 10 < F.greatest(chars, F.lit(1))) & (distinct * 2 >= n)),
+        vote((varied * 10 < n * 3) & (n >= 50), never),
+        vote((varied * 10 < n * 4) & (n >= 50), never),
+        vote(never, (symbols == 0) & (capitals * 10 < F.greatest(chars, F.lit(1))) & (varied * 2 >= n)),
     )
 
 
@@ -83,9 +106,9 @@ def word_features(word: bytes) -> tuple[int, int]:
     return crc32(word) % FEATURES, crc32(b"shape " + shape.encode()) % FEATURES
 
 
-def _variety(distinct: int, n: int) -> int:
+def _variety(varied: int, n: int) -> int:
     """The feature for how little a text repeats its words."""
-    return crc32(b"variety %d" % (distinct * 10 // n)) % FEATURES
+    return crc32(b"variety %d" % (varied * 10 // n)) % FEATURES
 
 
 @F.udf(VectorUDT())
@@ -94,7 +117,7 @@ def _shares(text):
     tokens = text.encode().split()
     counts, found = Counter(tokens), Counter()
     n = max(len(tokens), 1)
-    found[_variety(len(counts), n)] = n
+    found[_variety(varied_words(tokens), n)] = n
     for word, times in counts.items():
         for feature in word_features(word):
             found[feature] += times
@@ -128,7 +151,7 @@ def _log_odds(text: Column, weights: np.ndarray, intercept: float) -> Column:
             tokens = text.encode().split()
             n = max(len(tokens), 1)
             total = sum(map(of_word.__getitem__, tokens))
-            return intercept + (total + n * float(weights[_variety(len(set(tokens)), n)])) / (3 * n)
+            return intercept + (total + n * float(weights[_variety(varied_words(tokens), n)])) / (3 * n)
 
         for texts in batches:
             yield pd.Series([log_odds(text) for text in texts], dtype="float64")

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from postflow.llm.label_model import estimate
-from postflow.llm.quality_classifier import score, train
+from postflow.llm.quality_classifier import _figures, heuristic_votes, score, train, varied_words
 from postflow.llm.quality_rules import MEASURES, judge, measure
 
 PROSE = "It was a bright cold day in the town and the clocks of the old hall struck one after another while people walked home."
@@ -93,6 +93,18 @@ def test_verdicts_do_not_depend_on_the_size_of_the_sample(spark):
     assert sum(few[i] != every[i] for i in every) < 0.035 * len(every)
 
 
+def test_long_texts_are_judged_by_variety_like_short_ones(spark):
+    """Made-up texts of words as rare as in real ones: new to the end, or one long passage again and again."""
+    chance = random.Random(1)
+    words = [f"w{int(2 ** chance.uniform(0, 15))}" for _ in range(300_000)]
+    texts = [words[:400], words, words[:3000] * 30]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    votes = {r.doc_id: r.votes for r in docs.select("doc_id", _figures("text").alias("f")).select("doc_id", heuristic_votes("f").alias("votes")).collect()}
+    assert len(set(words)) < 0.3 * len(words)
+    assert votes[0] == votes[1] == "000000+" and "-" in votes[2]
+    assert varied_words([b"a", b"b", b"a"]) == 2
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
