@@ -4,14 +4,15 @@ Elements that by their kind or name are menus, adverts, forms and the like
 are left out while a page is read, and an ``article`` or ``main`` element, if
 there is one, limits what counts. On pages without such an element, site
 templates are found by repetition: every element's subtree is hashed, Spark
-counts on how many pages of its host each one occurs, and subtrees that many
-pages share are removed.
+counts on how many different pages of its host each one occurs, and subtrees
+that a good part of these share are removed.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm.url_rules import host_of
-from postflow.workspace import workspace_root
+from postflow.workspace import new_run_dir
 
-#: A subtree on this many pages of a host belongs to the site, not to a page.
+#: A subtree on this many different pages of a host, and on this share of them, belongs to the site, not to a page.
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.2
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
@@ -30,6 +32,8 @@ _BLOCKS = frozenset(
     " footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table"
     " tbody td tfoot th thead tr ul".split()
 )
+#: Elements that can be a template; the whole page cannot.
+_REPEATABLE = _BLOCKS - {"html", "body"}
 _NEVER_TEXT = frozenset(
     "aside audio button canvas dialog footer form head iframe map menu nav noscript object script search select"
     " style svg template textarea title video".split()
@@ -47,20 +51,21 @@ _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "central", "hash")
+    __slots__ = ("tag", "parent", "skipped", "central", "first", "hash")
 
-    def __init__(self, tag: str, parent: _Element | None, skipped: bool, central: bool, name: str):
-        self.tag, self.parent, self.skipped, self.central = tag, parent, skipped, central
+    def __init__(self, tag: str, parent: _Element | None, skipped: bool, central: bool, first: int, name: str):
+        self.tag, self.parent, self.skipped, self.central, self.first = tag, parent, skipped, central, first
         self.hash = xxhash.xxh64(f"<{tag} {name}>".encode("utf-8", "surrogatepass"))
 
 
 class PageText(HTMLParser):
-    """Reads one page into blocks of text, each with the element it lies in."""
+    """Reads one page into blocks of text, and notes which of them each element's subtree holds."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", None, False, False, "")]
-        self.blocks: list[tuple[str, _Element]] = []
+        self.open = [_Element("", None, False, False, 0, "")]
+        self.blocks: list[tuple[str, bool]] = []
+        self.subtrees: list[tuple[int, int, int]] = []
         self.pending: list[str] = []
         self.feed(html)
         self.close()
@@ -71,7 +76,7 @@ class PageText(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.pending).split())
         if text:
-            self.blocks.append((text, self.open[-1]))
+            self.blocks.append((text, self.open[-1].central))
         self.pending = []
 
     def _end_element(self) -> None:
@@ -79,6 +84,8 @@ class PageText(HTMLParser):
             self._end_block()
         done = self.open.pop()
         self.open[-1].hash.update(done.hash.digest())
+        if done.tag in _REPEATABLE and done.first < len(self.blocks):
+            self.subtrees.append((done.hash.intdigest() - (1 << 63), done.first, len(self.blocks)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -104,7 +111,7 @@ class PageText(HTMLParser):
             or "hidden" in named
             or (tag not in ("html", "body", "main") and not _SURROUNDING.isdisjoint(_WORD.findall(name.lower())))
         )
-        self.open.append(_Element(tag, parent, skipped, central, name))
+        self.open.append(_Element(tag, parent, skipped, central, len(self.blocks), name))
 
     def handle_endtag(self, tag: str) -> None:
         if any(e.tag == tag for e in self.open[1:]):
@@ -119,56 +126,74 @@ class PageText(HTMLParser):
             self.pending.append(data)
             self.open[-1].hash.update(data.encode("utf-8", "surrogatepass"))
 
-    def main_blocks(self) -> list[tuple[str, list[int]]]:
-        """The page's blocks with the hashes of the subtrees they lie in, if templates can hide among these."""
-        central = [text for text, element in self.blocks if element.central]
-        if central:
-            return [(text, []) for text in central]
-        found = []
-        for text, element in self.blocks:
-            subtrees = []
-            while element.parent is not None:
-                if element.tag not in ("html", "body"):
-                    subtrees.append(element.hash.intdigest() - (1 << 63))
-                element = element.parent
-            found.append((text, subtrees))
-        return found
+    def main_blocks(self) -> list[tuple[str, bool]]:
+        """The page's blocks, and whether each lies in an ``article`` or ``main`` element; only those that do, if any does."""
+        return [b for b in self.blocks if b[1]] or self.blocks
+
+
+_READ = "page_id long, url string, host string, texts array<string>, central array<boolean>, hashes array<long>, firsts array<int>, ends array<int>"
 
 
 def _read(pages: DataFrame) -> DataFrame:
-    """Blocks of every page, with its host and a key shared by repeated rows only."""
+    """Blocks of every page, and the hash, first block and end of each subtree in which templates can hide."""
 
     def read_batches(batches):
         for batch in batches:
-            blocks = [[{"text": t, "subtrees": s} for t, s in PageText(html).main_blocks()] for html in batch.pop("html")]
-            yield batch.assign(blocks=pd.Series(blocks, index=batch.index, dtype=object))
+            rows = []
+            for html in batch.pop("html"):
+                page = PageText(html)
+                blocks = page.main_blocks()
+                rows.append([*_columns(blocks, 2), *_columns(page.subtrees if blocks is page.blocks else [], 3)])
+            yield batch.join(pd.DataFrame(rows, index=batch.index, columns=["texts", "central", "hashes", "firsts", "ends"], dtype=object))
 
     html = F.coalesce("html", F.lit(""))
-    keyed = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.xxhash64("page_id", "url", html).alias("page_key"), html.alias("html"))
-    schema = "page_id long, url string, host string, page_key long, blocks array<struct<text string, subtrees array<long>>>"
-    return keyed.mapInPandas(read_batches, schema)
+    return pages.select("page_id", "url", host_of(F.col("url")).alias("host"), html.alias("html")).mapInPandas(read_batches, _READ)
+
+
+def _columns(rows: list[tuple], width: int) -> list[list]:
+    return [list(column) for column in zip(*rows)] or [[] for _ in range(width)]
+
+
+def _templates(read: DataFrame, template_pages: int) -> DataFrame:
+    """The subtrees that each host repeats. Pages with the same text count as one, and pages without a host share no site."""
+    distinct = read.where("host != ''").groupBy("host", F.xxhash64("texts").alias("content")).agg(F.min("hashes").alias("hashes"))
+    pages = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    seen = distinct.select("host", F.explode(F.array_distinct("hashes")).alias("subtree")).groupBy("host", "subtree").count()
+    repeated = seen.where(F.col("count") >= template_pages).join(pages, "host").where(F.col("count") >= F.col("pages") * TEMPLATE_SHARE)
+    return repeated.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+
+
+def _main_text(texts, central, hashes, firsts, ends, templates) -> str:
+    """The blocks outside all templates, with an empty line between them."""
+    edges = [0] * (len(texts) + 1)
+    if templates is not None:
+        site = set(templates)
+        for subtree, first, end in zip(hashes, firsts, ends):
+            if subtree in site:
+                edges[first] += 1
+                edges[end] -= 1
+    return "\n\n".join(text for text, removed in zip(texts, accumulate(edges)) if not removed)
 
 
 def extract(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its length ``n_chars`` for every page.
 
     White space inside a block becomes one space, and an empty line separates
-    blocks. Null and empty pages have an empty text, repeated rows are read
-    alike, and pages without a host share an empty one.
+    blocks. Null and empty pages have an empty text. Pages are read once, into
+    a folder of their own, for counting and for removing what is repeated.
     """
-    workspace_root(pages.sparkSession)
-    read = _read(pages)
-    every = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["subtrees"])))
-    subtrees = read.select("host", "page_key", F.explode(every).alias("subtree")).checkpoint()
-    repeated = subtrees.groupBy("host", "subtree").count().where(F.col("count") >= template_pages)
-    removed = subtrees.join(repeated, ["host", "subtree"]).groupBy("page_key").agg(F.collect_set("subtree").alias("removed"))
-    # Only pages on which a template could hide need to meet the list of removed subtrees.
-    checked = F.size(every) > 0
-    plain = read.where(~checked).select("page_id", "url", "blocks")
-    kept = F.filter("blocks", lambda b: F.col("removed").isNull() | ~F.arrays_overlap(b["subtrees"], F.col("removed")))
-    cleaned = read.where(checked).join(removed, "page_key", "left").select("page_id", "url", kept.alias("blocks"))
-    text = F.array_join(F.transform("blocks", lambda b: b["text"]), "\n\n")
-    return plain.unionByName(cleaned).select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    spark = pages.sparkSession
+    folder = new_run_dir(spark, "main-text")
+    _read(pages).write.parquet(folder)
+    read = spark.read.parquet(folder)
+
+    def clean_batches(batches):
+        for batch in batches:
+            columns = [batch[c] for c in ("texts", "central", "hashes", "firsts", "ends", "templates")]
+            yield batch[["page_id", "url"]].assign(text=pd.Series([_main_text(*row) for row in zip(*columns)], index=batch.index, dtype=object))
+
+    cleaned = read.join(_templates(read, template_pages), "host", "left").mapInPandas(clean_batches, "page_id long, url string, text string")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,6 +86,20 @@ def test_repeated_paragraphs_of_articles_stay(spark):
     assert texts == {"Head & line\n\nOne twothree four\n\nFive\n\nsix\n\nseven"}
 
 
+def _texts(spark, rows):
+    return {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_copies_of_a_page_and_rare_repeats_are_no_templates(spark):
+    copies = [(i, "http://copies/x", "<div><p>Story</p></div>") for i in range(30)]
+    homeless = [(i, "no address", f"<p>Same</p><p>{i}</p>") for i in range(30, 40)]
+    large = [(i, "http://large/x", f"<div>Top</div><p>{'Often' if i % 10 == 0 else i}</p><p>Story {i}</p>") for i in range(40, 140)]
+    found = _texts(spark, copies + homeless + large)
+    assert {found[i] for i in range(30)} == {"Story"}
+    assert all(found[i] == f"Same\n\n{i}" for i in range(30, 40))
+    assert all(found[i] == f"{'Often' if i % 10 == 0 else i}\n\nStory {i}" for i in range(40, 140))
+
+
 def test_broken_markup_gives_text():
     for html in ("<p", "<a <b>>x", "</div>x<![CDATA[y", "<!-- open", "x" * 100_000, "<div>" * 3000 + "deep"):
         PageText(html).main_blocks()
