@@ -45,17 +45,25 @@ _SURROUNDING = frozenset(
     " pagination popup promo related replies respond share sharing sidebar signup social sponsor sponsored subscribe"
     " widget".split()
 )
-_WORD = re.compile(r"[a-z0-9]+")
+_PART = re.compile(r"[a-z0-9]+")
 #: An open element of the first kind ends when one of the second begins.
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+def _surrounds(name: str) -> bool:
+    """Whether a name is on the list, or made up of such words only: ``cookie-banner`` is, ``has-sidebar`` is not."""
+    return any((parts := _PART.findall(token)) and _SURROUNDING.issuperset(parts) for token in name.lower().split())
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "central", "first", "hash")
+    """``skipped`` holds by the element's kind and for good, ``named`` by its name and until an article is found inside."""
+
+    __slots__ = ("tag", "parent", "skipped", "named", "central", "first", "start", "hash")
 
-    def __init__(self, tag: str, parent: _Element | None, skipped: bool, central: bool, first: int, name: str):
-        self.tag, self.parent, self.skipped, self.central, self.first = tag, parent, skipped, central, first
-        self.hash = xxhash.xxh64(f"<{tag} {name}>".encode("utf-8", "surrogatepass"))
+    def __init__(self, tag: str, parent: _Element | None, skipped: bool, named: bool, central: bool, first: int, name: str):
+        self.tag, self.parent, self.skipped, self.named, self.central, self.first = tag, parent, skipped, named, central, first
+        self.start = f"<{tag} {name}>".encode("utf-8", "surrogatepass")
+        self.hash = xxhash.xxh64(self.start)
 
 
 class PageText(HTMLParser):
@@ -63,35 +71,49 @@ class PageText(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", None, False, False, 0, "")]
+        self.open = [_Element("", None, False, False, False, 0, "")]
         self.blocks: list[tuple[str, bool]] = []
         self.subtrees: list[tuple[int, int, int]] = []
-        self.pending: list[str] = []
+        self.pending: list[tuple[str, _Element]] = []
+        self._read: list[tuple[list[tuple[str, _Element]], bool]] = []
+        self._elements = self.open[:]
         self.feed(html)
         self.close()
         while len(self.open) > 1:
             self._end_element()
         self._end_block()
+        self._leave_out_named()
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.pending).split())
-        if text:
-            self.blocks.append((text, self.open[-1].central))
-        self.pending = []
+        if self.pending:
+            self._read.append((self.pending, self.open[-1].central))
+            self.pending = []
+
+    def _leave_out_named(self) -> None:
+        """Make blocks of what was read, now that it is known which named elements hold an article."""
+        left_out, before = {None: False}, [0]
+        for element in self._elements:
+            left_out[element] = element.named or left_out[element.parent]
+        for pieces, central in self._read:
+            text = " ".join("".join(data for data, element in pieces if not left_out[element]).split())
+            if text:
+                self.blocks.append((text, central))
+            before.append(len(self.blocks))
+        self.subtrees = [(key, before[first], before[end]) for key, first, end in self.subtrees if before[first] < before[end]]
 
     def _end_element(self) -> None:
         if self.open[-1].tag in _BLOCKS:
             self._end_block()
         done = self.open.pop()
-        self.open[-1].hash.update(done.hash.digest())
-        if done.tag in _REPEATABLE and done.first < len(self.blocks):
-            self.subtrees.append((done.hash.intdigest() - (1 << 63), done.first, len(self.blocks)))
+        self.open[-1].hash.update(done.start if done.named else done.hash.digest())
+        if done.tag in _REPEATABLE and done.first < len(self._read):
+            self.subtrees.append((done.hash.intdigest() - (1 << 63), done.first, len(self._read)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_block()
         if tag in _VOID:
-            self.pending.append(" " if tag == "br" else "")
+            self.pending += [(" ", self.open[-1])] if tag == "br" else []
             return
         for depth in range(len(self.open) - 1, 0, -1):
             held = self.open[depth].tag
@@ -109,9 +131,15 @@ class PageText(HTMLParser):
             or tag in _NEVER_TEXT
             or (tag == "header" and not parent.central)
             or "hidden" in named
-            or (tag not in ("html", "body", "main") and not _SURROUNDING.isdisjoint(_WORD.findall(name.lower())))
         )
-        self.open.append(_Element(tag, parent, skipped, central, len(self.blocks), name))
+        # An article inside another one is a comment or the like, and its name counts.
+        story = tag == "article" and all(e.tag != "article" for e in self.open)
+        if story:
+            for element in self.open:
+                element.named = False
+        surrounds = not story and tag not in ("html", "body", "main") and _surrounds(name)
+        self.open.append(_Element(tag, parent, skipped, surrounds, central, len(self._read), name))
+        self._elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if any(e.tag == tag for e in self.open[1:]):
@@ -123,7 +151,7 @@ class PageText(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].skipped:
-            self.pending.append(data)
+            self.pending.append((data, self.open[-1]))
             self.open[-1].hash.update(data.encode("utf-8", "surrogatepass"))
 
     def main_blocks(self) -> list[tuple[str, bool]]:

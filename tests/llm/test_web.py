@@ -73,6 +73,19 @@ def test_article_text_without_surroundings():
     assert [text for text, _ in PageText(PAGE).main_blocks()] == ["Head & line", "One twothree four", "Five", "six", "seven"]
 
 
+def test_only_whole_names_mark_surroundings_and_never_an_article():
+    for html in (
+        "<article class='post category-social'><p>Story</p></article>",
+        "<div class='content has-sidebar'>Story</div>",
+        "<div class='elementor-widget'><p>Story</p></div>",
+        "<article class='widget'>Story</article>",
+        "<div class='widget'><p><span class='promo'><article>Story</article></span></div><div class='x widget'>no</div>",
+        "<div class='cookie-banner'>no</div>Story <b class='ad'>no</b><div id='comments'><p>no</div>",
+        "<article>Story<div id='comments'><article class='comment'>no</article></div></article>",
+    ):
+        assert [text for text, _ in PageText(html).main_blocks()] == ["Story"], html
+
+
 def test_blocks_that_a_site_repeats_are_removed(spark):
     html = "<body><div><div class='top'>Welcome</div><p>Story {0}</p></div><div>Bye</div></body>"
     rows = [(i, "http://site/x", html.format(i), "x") for i in range(6)] + [(9, "http://other/", html.format(9), "x"), (10, None, None, "x"), (11, "", "", "x")]
