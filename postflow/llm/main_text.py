@@ -1,11 +1,11 @@
 """Extract the main text of web pages and remove what a site repeats.
 
 Elements that by their kind or name are menus, adverts, forms and the like
-are left out while a page is read, and an ``article`` or ``main`` element, if
-there is one, limits what counts. On pages without such an element, site
-templates are found by repetition: every element's subtree is hashed, Spark
-counts on how many different pages of its host each one occurs, and subtrees
-that a good part of these share are removed.
+are left out while a page is read. Site templates are found by repetition:
+every element's subtree is hashed, Spark counts on how many different pages of
+its host each one occurs, and subtrees that half of these share are
+removed. If most of the remaining text lies in ``article`` or ``main``
+elements, only that counts.
 """
 
 from __future__ import annotations
@@ -20,11 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm.url_rules import host_of
+from postflow.operators.joins import broadcast_if_small
 from postflow.workspace import new_run_dir
 
 #: A subtree on this many different pages of a host, and on this share of them, belongs to the site, not to a page.
+#: On small hosts, common sentences can stand on a third of the pages.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.2
+TEMPLATE_SHARE = 0.5
+#: Templates of up to this many hosts go to every task, so that no page's text is shuffled.
+_BROADCAST_HOSTS = 20_000
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
@@ -155,23 +159,22 @@ class PageText(HTMLParser):
             self.open[-1].hash.update(data.encode("utf-8", "surrogatepass"))
 
     def main_blocks(self) -> list[tuple[str, bool]]:
-        """The page's blocks, and whether each lies in an ``article`` or ``main`` element; only those that do, if any does."""
-        return [b for b in self.blocks if b[1]] or self.blocks
+        """The page's blocks, and whether each lies in an ``article`` or ``main`` element."""
+        return self.blocks
 
 
 _READ = "page_id long, url string, host string, texts array<string>, central array<boolean>, hashes array<long>, firsts array<int>, ends array<int>"
 
 
 def _read(pages: DataFrame) -> DataFrame:
-    """Blocks of every page, and the hash, first block and end of each subtree in which templates can hide."""
+    """Blocks of every page, and the hash, first block and end of each subtree."""
 
     def read_batches(batches):
         for batch in batches:
             rows = []
             for html in batch.pop("html"):
                 page = PageText(html)
-                blocks = page.main_blocks()
-                rows.append([*_columns(blocks, 2), *_columns(page.subtrees if blocks is page.blocks else [], 3)])
+                rows.append([*_columns(page.main_blocks(), 2), *_columns(page.subtrees, 3)])
             yield batch.join(pd.DataFrame(rows, index=batch.index, columns=["texts", "central", "hashes", "firsts", "ends"], dtype=object))
 
     html = F.coalesce("html", F.lit(""))
@@ -192,7 +195,7 @@ def _templates(read: DataFrame, template_pages: int) -> DataFrame:
 
 
 def _main_text(texts, central, hashes, firsts, ends, templates) -> str:
-    """The blocks outside all templates, with an empty line between them."""
+    """The blocks outside all templates, with an empty line between them; only the central ones if they hold most of the text."""
     edges = [0] * (len(texts) + 1)
     if templates is not None:
         site = set(templates)
@@ -200,7 +203,10 @@ def _main_text(texts, central, hashes, firsts, ends, templates) -> str:
             if subtree in site:
                 edges[first] += 1
                 edges[end] -= 1
-    return "\n\n".join(text for text, removed in zip(texts, accumulate(edges)) if not removed)
+    kept = [(text, inside) for text, inside, removed in zip(texts, central, accumulate(edges)) if not removed]
+    article = [text for text, inside in kept if inside]
+    mostly = 2 * sum(map(len, article)) > sum(len(text) for text, _ in kept)
+    return "\n\n".join(article if mostly else [text for text, _ in kept])
 
 
 def extract(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
@@ -220,7 +226,8 @@ def extract(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame
             columns = [batch[c] for c in ("texts", "central", "hashes", "firsts", "ends", "templates")]
             yield batch[["page_id", "url"]].assign(text=pd.Series([_main_text(*row) for row in zip(*columns)], index=batch.index, dtype=object))
 
-    cleaned = read.join(_templates(read, template_pages), "host", "left").mapInPandas(clean_batches, "page_id long, url string, text string")
+    templates = broadcast_if_small(_templates(read, template_pages).checkpoint(), _BROADCAST_HOSTS)
+    cleaned = read.join(templates, "host", "left").mapInPandas(clean_batches, "page_id long, url string, text string")
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -113,6 +113,13 @@ def test_copies_of_a_page_and_rare_repeats_are_no_templates(spark):
     assert all(found[i] == f"{'Often' if i % 10 == 0 else i}\n\nStory {i}" for i in range(40, 140))
 
 
+def test_articles_lose_templates_and_limit_the_text_only_if_they_hold_most_of_it(spark):
+    inside = [(i, "http://news/x", f"<div>Menu {i}</div><article><p>A long story number {i}</p><div>Join us</div></article>") for i in range(10)]
+    beside = [(i, "http://cards/x", f"<div><p>A long story number {i}</p></div><article>Card {i}</article>") for i in range(10, 20)]
+    found = _texts(spark, inside + beside)
+    assert found == {i: f"A long story number {i}" + (f"\n\nCard {i}" if i >= 10 else "") for i in range(20)}
+
+
 def test_broken_markup_gives_text():
     for html in ("<p", "<a <b>>x", "</div>x<![CDATA[y", "<!-- open", "x" * 100_000, "<div>" * 3000 + "deep"):
         PageText(html).main_blocks()
