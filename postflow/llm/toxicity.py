@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 
 from postflow.llm.words import whole_text, words
 
-#: Different labelled texts to learn from, at most about half of them toxic.
+#: Labelled texts to learn from, at most about half of them toxic.
 TRAINING_ROWS = 20_000
 _PARTS = 1 << 52
 #: Windows of this many bytes start every so many bytes, so that any common word lies in one.
 WINDOW, STEP = 40, 24
 #: Bytes of frequent ordinary text in both dictionaries, and the passages it is chosen from.
 _SHARED, _PASSAGES, _PASSAGE_WORDS = 32_768, 60_000, 16
+_PASSAGE = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){1,%d}" % _PASSAGE_WORDS
 #: A word is typical of a class if it is this much more frequent there, by a likelihood ratio of at least this.
 _RATIO, _SURE, _TYPICAL = 2, 12, 1000
 #: Inflected and compound words are recognised by so many first letters.
@@ -102,23 +103,20 @@ def _typical_words(texts: DataFrame) -> tuple[list[str], list[str]]:
     seen = texts.select("toxic", F.explode(F.array_distinct(F.concat(tokens, stems))).alias("word")).where(F.length("word") <= WINDOW)
     sizes = dict(texts.groupBy("toxic").count().collect())
     counts = seen.groupBy("word").agg(*[F.count(F.when(F.col("toxic") == c, 1)).alias(f"n{c}") for c in (0, 1)])
-    found = []
-    for own in (0, 1):
-        n, m, own_size, size = F.col(f"n{own}"), F.col(f"n{1 - own}"), sizes.get(own, 0), max(sizes.get(1 - own, 0), 1)
-        share = own_size / (own_size + size)
-        sure = 2 * (n * F.log(n / ((n + m) * share)) + F.when(m > 0, m * F.log(m / ((n + m) * (1 - share)))).otherwise(0))
-        typical = counts.where((n > 0) & (n * size > _RATIO * (m + 1) * own_size)).withColumn("sure", sure).where(f"sure > {_SURE}")
-        found.append([row.word for row in typical.orderBy(F.desc("sure"), "word").limit(_TYPICAL).collect()][::-1])
-    return found[0], found[1]
+    share = sizes.get(1, 0) / max(sum(sizes.values()), 1)
+    n0, n1 = F.col("n0"), F.col("n1")
+    evidence = [F.when(n > 0, n * F.log(n / ((n0 + n1) * part))).otherwise(0) for n, part in ((n0, 1 - share), (n1, share)) if part]
+    own = F.when(n1 * (1 - share) > _RATIO * (n0 + 1) * share, 1).when(n0 * share > _RATIO * (n1 + 1) * (1 - share), 0)
+    typical = counts.select("word", own.alias("own"), (2 * sum(evidence, F.lit(0.0))).alias("sure")).where(f"own is not null and sure > {_SURE}")
+    found = typical.orderBy(F.desc("sure"), "word").limit(_TYPICAL).collect()[::-1]
+    return [row.word for row in found if row.own == 0], [row.word for row in found if row.own == 1]
 
 
 def _frequent_text(texts: DataFrame) -> bytes:
     """What zstandard chooses as a dictionary for passages of ordinary text; all of it if there is little."""
-    tokens = words(F.lower("text"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1)), F.lit(_PASSAGE_WORDS))
-    passages = texts.where("toxic = 0").select(F.explode(F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, _PASSAGE_WORDS), " "))).alias("passage"))
+    passages = texts.where("toxic = 0").select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_PASSAGE), F.lit(0))).alias("passage"))
     usual = passages.where(F.length("passage").between(1, 20 * _PASSAGE_WORDS)).orderBy(F.xxhash64("passage"), "passage").limit(_PASSAGES)
-    samples = [b" %s " % row.passage.encode() for row in usual.collect()]
+    samples = [b" %s " % b" ".join(row.passage.encode().split()) for row in usual.collect()]
     if sum(map(len, samples)) < 10 * _SHARED:
         return b"".join(samples)[-_SHARED:]
     return zstandard.train_dictionary(_SHARED, samples, k=64, d=6).as_bytes()
@@ -133,22 +131,26 @@ def dictionaries(texts: DataFrame) -> tuple[bytes, bytes]:
     return ordinary, toxic
 
 
-def train(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> Detector | None:
-    """Learn from ``text`` and ``toxic`` (0 or 1; others do not count); None without texts of both labels.
+def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Detector | None:
+    """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1; others do not count); None without texts of both labels.
 
-    At most about ``training_rows`` different texts are used, chosen by hash;
-    toxic and ordinary ones at their own rates, for which the intercept makes
-    up. Two thirds make the dictionaries, the rest calibrates the thresholds.
+    About ``training_rows`` labels at most are used, chosen by hash; toxic and
+    ordinary ones at their own rates, for which the intercept makes up. As
+    their number is bounded they are sent to the documents, and only texts
+    that are used are moved. Of equal texts one is used. Two thirds of them
+    make the dictionaries, the rest calibrates the thresholds.
     """
-    key = F.xxhash64("text")
-    texts = labelled.where(F.col("toxic").isin(0, 1)).select(whole_text().alias("text"), F.col("toxic").cast("int").alias("toxic")).withColumn("key", key)
-    found = dict(texts.groupBy("toxic").agg(F.count_distinct("key")).collect())
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    found = dict(known.groupBy("toxic").count().collect())
     if len(found) < 2:
         return None
     rate = [int(_PARTS * min(1.0, training_rows / 2 / found[label])) for label in (0, 1)]
-    chosen = F.pmod("key", F.lit(_PARTS)) < F.when(F.col("toxic") == 0, rate[0]).otherwise(rate[1])
-    sample = texts.where(chosen).dropDuplicates(["key", "toxic"]).withColumn("calibrates", F.pmod(F.xxhash64("key"), F.lit(3)) == 0).persist()
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS)) < F.when(F.col("toxic") == 0, rate[0]).otherwise(rate[1]))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic", F.xxhash64("text").alias("key"))
+    sample = texts.dropDuplicates(["key", "toxic"]).withColumn("calibrates", F.pmod(F.xxhash64("key"), F.lit(3)) == 0).persist()
     try:
+        if sample.select("toxic").distinct().count() < 2:
+            return None
         ordinary, toxic = dictionaries(sample.where("not calibrates"))
         unseen = sample.where("calibrates")
         if unseen.select("toxic").distinct().count() < 2:  # too few texts to keep some back
@@ -190,5 +192,5 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document in the ``documents`` table, learned from labels that are not held out."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic").where(~is_held_out(F.col("doc_id")))
-    scored = score(docs, train(docs.join(labels, "doc_id")))
+    scored = score(docs, train(docs, labels))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

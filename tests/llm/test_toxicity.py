@@ -20,8 +20,9 @@ def _made_up(chance, insults, length=60):
 @pytest.fixture(scope="module")
 def detector(spark):
     chance = random.Random(5)
-    rows = [(_made_up(chance, 4 * (i % 4 == 0)), int(i % 4 == 0), "x") for i in range(1200)]
-    return train(spark.createDataFrame(rows, "text string, toxic int, score string"))
+    rows = [(i, _made_up(chance, 4 * (i % 4 == 0)), int(i % 4 == 0)) for i in range(1200)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return train(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
 
 
 def test_odd_texts_have_defined_scores(spark, detector):
@@ -35,8 +36,9 @@ def test_odd_texts_have_defined_scores(spark, detector):
 
 
 def test_without_both_labels_or_rows(spark, detector):
-    one = spark.createDataFrame([("text", 0), ("more", None)], "text string, toxic int")
-    assert train(one) is None and train(one.limit(0)) is None
+    one = spark.createDataFrame([(1, "text", 0), (2, "more", None)], "doc_id long, text string, toxic int")
+    docs, elsewhere = one.select("doc_id", "text"), spark.createDataFrame([(8, 0), (9, 1)], "doc_id long, toxic int")
+    assert train(docs, one.select("doc_id", "toxic")) is None and train(docs.limit(0), elsewhere) is None and train(docs, elsewhere) is None
     assert {(r.score, r.predicted) for r in score(one, None).collect()} == {(0.0, 0)}
     assert score(one.limit(0), detector).count() == 0
 
