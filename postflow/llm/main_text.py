@@ -11,6 +11,7 @@ elements, only that counts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from itertools import accumulate
 
@@ -49,14 +50,19 @@ _SURROUNDING = frozenset(
     " pagination popup promo related replies respond share sharing sidebar signup social sponsor sponsored subscribe"
     " widget".split()
 )
-_PART = re.compile(r"[a-z0-9]+")
+#: Words that only say where or how an element is laid out, and don't change what a name means.
+_LAYOUT = frozenset(
+    "area article block bottom box column container entry group inner item items left list main outer page panel post"
+    " posts right section site top wrap wrapper".split()
+)
+_PART = re.compile(r"[a-z]+")
 #: An open element of the first kind ends when one of the second begins.
-_ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+_ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 
 def _surrounds(name: str) -> bool:
-    """Whether a name is on the list, or made up of such words only: ``cookie-banner`` is, ``has-sidebar`` is not."""
-    return any((parts := _PART.findall(token)) and _SURROUNDING.issuperset(parts) for token in name.lower().split())
+    """Whether a name is made up of listed words, layout aside: ``comment-list`` is, ``has-sidebar`` and ``post`` are not."""
+    return any((parts := set(_PART.findall(token)) - _LAYOUT) and parts <= _SURROUNDING for token in name.lower().split())
 
 
 class _Element:
@@ -76,6 +82,10 @@ class PageText(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open = [_Element("", None, False, False, False, 0, "")]
+        # Found without walking all open elements, of which a broken page can have very many.
+        self.open_tags: Counter[str] = Counter()
+        self.open_blocks: list[int] = []
+        self.open_named: list[_Element] = []
         self.blocks: list[tuple[str, bool]] = []
         self.subtrees: list[tuple[int, int, int]] = []
         self.pending: list[tuple[str, _Element]] = []
@@ -109,6 +119,11 @@ class PageText(HTMLParser):
         if self.open[-1].tag in _BLOCKS:
             self._end_block()
         done = self.open.pop()
+        self.open_tags[done.tag] -= 1
+        if done.tag in _BLOCKS:
+            self.open_blocks.pop()
+        if self.open_named and self.open_named[-1] is done:
+            self.open_named.pop()
         self.open[-1].hash.update(done.start if done.named else done.hash.digest())
         if done.tag in _REPEATABLE and done.first < len(self._read):
             self.subtrees.append((done.hash.intdigest() - (1 << 63), done.first, len(self._read)))
@@ -119,14 +134,10 @@ class PageText(HTMLParser):
         if tag in _VOID:
             self.pending += [(" ", self.open[-1])] if tag == "br" else []
             return
-        for depth in range(len(self.open) - 1, 0, -1):
-            held = self.open[depth].tag
-            if tag in _ENDED_BY.get(held, ()):
-                while len(self.open) > depth:
-                    self._end_element()
-                break
-            if held in _BLOCKS:
-                break
+        if self.open_blocks and tag in _ENDED_BY.get(self.open[self.open_blocks[-1]].tag, ()):
+            depth = self.open_blocks[-1]
+            while len(self.open) > depth:
+                self._end_element()
         parent, named = self.open[-1], dict(attrs)
         name = " ".join(filter(None, (named.get(k) for k in ("class", "id", "role"))))
         central = parent.central or tag in ("article", "main")
@@ -137,16 +148,23 @@ class PageText(HTMLParser):
             or "hidden" in named
         )
         # An article inside another one is a comment or the like, and its name counts.
-        story = tag == "article" and all(e.tag != "article" for e in self.open)
+        story = tag == "article" and not self.open_tags["article"]
         if story:
-            for element in self.open:
+            for element in self.open_named:
                 element.named = False
+            self.open_named.clear()
         surrounds = not story and tag not in ("html", "body", "main") and _surrounds(name)
-        self.open.append(_Element(tag, parent, skipped, surrounds, central, len(self._read), name))
-        self._elements.append(self.open[-1])
+        element = _Element(tag, parent, skipped, surrounds, central, len(self._read), name)
+        if tag in _BLOCKS:
+            self.open_blocks.append(len(self.open))
+        if surrounds:
+            self.open_named.append(element)
+        self.open_tags[tag] += 1
+        self.open.append(element)
+        self._elements.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(e.tag == tag for e in self.open[1:]):
+        if self.open_tags[tag]:
             while self.open[-1].tag != tag:
                 self._end_element()
             self._end_element()

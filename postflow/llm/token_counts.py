@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm.tokenizing import REMEMBERED_WORDS, byte_characters, cut_words, literal, tokenizer_file
+from postflow.llm.tokenizing import WordMemory, byte_characters, literal, tokenizer_file
 from postflow.llm.words import whole_text
 
 #: How byte-level tokenizers cut text before merging.
@@ -27,10 +26,11 @@ _NEVER = np.iinfo(np.int32).max
 _ROWS = 500
 
 
-class TokenCounter:
+class TokenCounter(WordMemory):
     """Token counts by the merges of one byte-level tokenizer file."""
 
     def __init__(self, path: str):
+        super().__init__()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab, byte_of = spec["model"]["vocab"], byte_characters()
@@ -46,8 +46,6 @@ class TokenCounter:
         added = [t["content"] for t in spec["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, added))) if added else None
         self.pattern = regex.compile(PATTERN)
-        self.recent: dict[str, int] = {}
-        self.older: dict[str, int] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left * self.base + right
@@ -92,14 +90,7 @@ class TokenCounter:
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text; special tokens written in a text count as one each."""
-        cut = [cut_words(t) for t in texts]
-        if len(self.recent) > REMEMBERED_WORDS:
-            self.older, self.recent = self.recent, {}
-        wanted = set(chain.from_iterable(cut)).difference(self.recent)
-        again = {key for key in wanted if key in self.older}
-        self.recent.update((key, self.older[key]) for key in again)
-        self._learn(list(wanted - again))
-        return [sum(map(self.recent.__getitem__, keys)) for keys in cut]
+        return list(map(sum, self.look_up(texts)))
 
     def _learn(self, keys: list[str]) -> None:
         pretokens, owners, special = [], [], np.zeros(len(keys), dtype=np.int64)

@@ -20,8 +20,9 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0  -     　"
 _TWO_SPACES = re.compile(f"[{_SPACE}][{_SPACE}]")
 _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: A worker forgets words that did not come up while it met this many others.
-REMEMBERED_WORDS = 600_000
+#: A worker forgets words that did not come up while it met this many others, and at once those of more characters.
+#: Idle workers keep this memory for a while, so it has to fit beside whatever runs next.
+REMEMBERED_WORDS, _LONGEST = 250_000, 64
 #: New words are encoded this many at a time, with this special token between them.
 _JOINED = 500
 _BETWEEN = "<|endoftext|>"
@@ -56,10 +57,37 @@ def literal(key: str) -> str:
     return key[1:] if key[:1] == " " else key if key[:1] == "\n" else " " + key
 
 
-class WordEncoder:
+class WordMemory:
+    """What a worker has learned of recently met words; subclasses say how to learn new ones into ``recent``."""
+
+    def __init__(self):
+        self.recent: dict = {}
+        self.older: dict = {}
+
+    def look_up(self, texts: Iterable[str]) -> list[list]:
+        """For each text, what is known of each of its words."""
+        cut = [cut_words(t) for t in texts]
+        if len(self.recent) > REMEMBERED_WORDS:
+            self.older, self.recent = self.recent, {}
+        wanted = set(chain.from_iterable(cut)).difference(self.recent)
+        again = {key for key in wanted if key in self.older}
+        self.recent.update((key, self.older[key]) for key in again)
+        self._learn(list(wanted - again))
+        found = [list(map(self.recent.__getitem__, keys)) for keys in cut]
+        for key in wanted:
+            if len(key) > _LONGEST:
+                del self.recent[key]
+        return found
+
+    def _learn(self, keys: list[str]) -> None:
+        raise NotImplementedError
+
+
+class WordEncoder(WordMemory):
     """Whole-text encoding with a remembered id string (little-endian 32-bit) per word."""
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -67,19 +95,10 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.between = self.tokenizer.token_to_id(_BETWEEN)
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's ids as packed little-endian unsigned 32-bit numbers."""
-        cut = [cut_words(t) for t in texts]
-        if len(self.recent) > REMEMBERED_WORDS:
-            self.older, self.recent = self.recent, {}
-        wanted = set(chain.from_iterable(cut)).difference(self.recent)
-        again = {key for key in wanted if key in self.older}
-        self.recent.update((key, self.older[key]) for key in again)
-        self._learn(list(wanted - again))
-        return [b"".join(map(self.recent.__getitem__, keys)) for keys in cut]
+        return [b"".join(ids) for ids in self.look_up(texts)]
 
     def _learn(self, keys: list[str]) -> None:
         """Encode new words, many in one call, told apart by a special token between them."""

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+import time
+
 import pytest
 
 from postflow.llm.main_text import PageText, extract
@@ -82,6 +84,8 @@ def test_only_whole_names_mark_surroundings_and_never_an_article():
         "<div class='widget'><p><span class='promo'><article>Story</article></span></div><div class='x widget'>no</div>",
         "<div class='cookie-banner'>no</div>Story <b class='ad'>no</b><div id='comments'><p>no</div>",
         "<article>Story<div id='comments'><article class='comment'>no</article></div></article>",
+        "Story" + "".join(f"<div class='{name}'>no</div>" for name in ("comment-list", "comments-area", "post-comments", "left-sidebar", "ad-container", "site-footer", "widget-area")),
+        "<div class='post'><div class='entry-content main'>Story</div></div>",
     ):
         assert [text for text, _ in PageText(html).main_blocks()] == ["Story"], html
 
@@ -123,3 +127,10 @@ def test_articles_lose_templates_and_limit_the_text_only_if_they_hold_most_of_it
 def test_broken_markup_gives_text():
     for html in ("<p", "<a <b>>x", "</div>x<![CDATA[y", "<!-- open", "x" * 100_000, "<div>" * 3000 + "deep"):
         PageText(html).main_blocks()
+
+
+def test_reading_time_grows_with_the_page_only():
+    """A made-up page of very many elements that are never closed."""
+    start = time.perf_counter()
+    blocks = PageText("<i>x" * 100_000 + "</b>" * 1000 + "<article>story</article>" * 1000).main_blocks()
+    assert len(blocks) == 1001 and time.perf_counter() - start < 5
