@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +12,26 @@ from postflow.llm.tokenizing import tokenizer_file
 from postflow.workspace import new_run_dir
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Id and text beside the whole document, whose columns no stage can then overwrite."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``judge`` keeps, with their own columns.
+
+    It sees id and text; all other columns are put aside, where no column it adds can replace them.
+    """
+    own = [c for c in docs.columns if c not in ("doc_id", "text")]
+    aside = [F.struct(*[F.col(f"`{c}`") for c in own]).alias("_aside")] if own else []
+    kept = judge(docs.select("doc_id", "text", *aside)).where("kept")
+    return kept.select(*[F.col(f"_aside.`{c}`") if c in own else F.col(c) for c in docs.columns])
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality_rules.judge(_wrapped(docs)).where("kept").select("document.*")
+    return _kept(docs, quality_rules.judge)
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on these documents, keeps."""
     model = quality_classifier.train(docs)
-    return quality_classifier.score(_wrapped(docs), model).where("kept").select("document.*")
+    return _kept(docs, lambda known: quality_classifier.score(known, model))
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
