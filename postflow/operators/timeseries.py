@@ -50,10 +50,11 @@ def bucket_aggregate(points: DataFrame, width_seconds: float, aggs: list[Column]
 def bucket_grid(lo_us: Column, hi_us: Column, width_seconds: float, source: DataFrame) -> DataFrame:
     """Every bucket start from ``lo_us`` to ``hi_us`` (epoch micros), one row each.
 
-    ``lo_us``/``hi_us`` are expressions over the one-row ``source``.
+    ``lo_us``/``hi_us`` are expressions over the one-row ``source``. An empty
+    range has no bucket.
     """
     step = F.lit(_micros(width_seconds))
-    return source.select(F.explode(F.sequence(lo_us, hi_us, step)).alias("bucket_us"))
+    return source.where(lo_us <= hi_us).select(F.explode(F.sequence(lo_us, hi_us, step)).alias("bucket_us"))
 
 
 def _gaps_filled(series: DataFrame, width_seconds: float) -> DataFrame:

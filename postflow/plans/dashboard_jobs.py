@@ -64,6 +64,7 @@ def bucket_gap_fill(
     inside = points.where((F.col("time") >= lo_c) & (F.col("time") < hi_c))
     width = width_minutes * 60
     last = hi_c - F.expr("INTERVAL 1 MICROSECOND")
+    last = F.when(lo_c < hi_c, last)  # an empty range has no bucket, wherever it lies
     series = ts.filled_series(
         inside, width, [F.count("post_id").alias("post_count"), F.sum("num_comments").alias("comment_sum")], lo_c, last
     )

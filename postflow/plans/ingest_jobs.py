@@ -243,12 +243,14 @@ def dumped_submissions(lines: DataFrame) -> DataFrame:
 
     The source nests the author's and the channel's name in objects. A line
     is whole if it is one complete JSON object with values of the declared
-    types; blank lines are left out.
+    types; blank lines are left out. The parser stops after the first object,
+    so a line with anything behind it is told by counting what it holds.
     """
     parsed = lines.where(F.trim("value") != "").select(F.col("value").alias("line"), F.from_json("value", DUMPED_SUBMISSION, _DUMP_OPTIONS).alias("r"))
     nested = {"author": F.col("r.author.name"), "subreddit": F.col("r.subreddit.display_name")}
     fields = [nested.get(c, F.col(f"r.{c}")).alias(c) for c in SUBMISSION_COLUMNS]
-    whole = F.col("r").isNotNull() & F.col("r._broken").isNull()
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1, F.lit(False))
+    whole = F.col("r").isNotNull() & F.col("r._broken").isNull() & alone
     return parsed.select("line", whole.alias("whole"), *fields)
 
 

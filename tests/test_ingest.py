@@ -78,11 +78,12 @@ def test_dump_lines_keep_odd_text_and_broken_lines_stay_out(spark, tmp_path):
     lines = [
         whole, json.dumps(dict(reversed(fields.items())), ensure_ascii=False), json.dumps(fields | {"author": None}),
         whole[:-1], whole[:40], whole[:40] + whole, json.dumps(fields | {"score": "many"}), "", whole,
+        whole + whole, whole + "," + whole, whole + " stray",
     ]
     (tmp_path / "dump.json").write_text("\n".join(lines), encoding="utf-8", newline="")
     read = ingest_jobs.dumped_submissions(spark.read.text(str(tmp_path / "dump.json"))).collect()
-    assert [r.whole for r in read] == [True, True, True, False, False, False, False, True]
-    assert [r.line for r in read if not r.whole] == lines[3:7]
+    assert [r.whole for r in read] == [True, True, True, False, False, False, False, True, False, False, False]
+    assert [r.line for r in read if not r.whole] == lines[3:7] + lines[9:]
     posts = ingest_jobs.ingest_json_dump(spark.read.text(str(tmp_path / "dump.json")), f"{tmp_path}/store").collect()
     assert len(posts) == 3 and len(set(map(str, posts))) == 1
     assert (posts[0].post_title, posts[0].post_text) == (fields["title"], fields["selftext"])
