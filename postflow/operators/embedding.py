@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import whitespace_tokens
 from postflow.operators.joins import broadcast_if_small
+from postflow.operators.spelling import with_guesses
 
 EMBEDDING_DIM = 50
 # About 45 MB at 50 doubles a row; a larger vocabulary joins by shuffle instead.
@@ -61,16 +62,19 @@ def pooled_vectors(
 
     Rows sharing a key must share the text; they may repeat.
     ``oov='zero'`` counts unknown tokens in the denominator, ``'skip'``
-    leaves them out. With ``count_col`` the number of tokens is kept too.
+    leaves them out, and ``'spelling'`` gives them vectors guessed from known
+    words that are spelled alike. With ``count_col`` the number of tokens is kept too.
     The result is hash-partitioned by ``keys``.
     """
-    if oov not in ("zero", "skip"):
-        raise ValueError("oov must be 'zero' or 'skip'")
+    if oov not in ("zero", "skip", "spelling"):
+        raise ValueError("oov must be 'zero', 'skip' or 'spelling'")
     # explode_outer keeps blank texts as one row with a null token, so every
     # document survives the aggregation with its token count.
     occ = docs.select(*keys, text.alias("_text")).dropDuplicates(keys).select(
         *keys, F.explode_outer(whitespace_tokens(F.col("_text"))).alias("token")
     )
+    if oov == "spelling":
+        vocab = with_guesses(vocab, occ, dim)
     vec = broadcast_if_small(
         vocabulary_columns(vocab, dim).withColumn("_hit", F.lit(1)), VOCAB_BROADCAST_ROWS
     )
@@ -79,7 +83,7 @@ def pooled_vectors(
         F.count("_hit").alias("_known"),
         *[F.sum(f"v{i}").alias(f"_s{i}") for i in range(dim)],
     )
-    denom = F.col("_n") if oov == "zero" else F.col("_known")
+    denom = F.col("_known") if oov == "skip" else F.col("_n")
     mean = F.when(
         denom > 0, F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) / denom for i in range(dim)])
     )

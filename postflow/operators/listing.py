@@ -119,29 +119,11 @@ def rank_posts(posts: DataFrame, bucket_seconds: int = RANK_BUCKET_SECONDS) -> t
     return rank_within(posts, offsets, bucket_seconds), offsets
 
 
-def listings_at_clocks(
-    posts: DataFrame,
-    clocks: DataFrame,
-    bucket_seconds: int = RANK_BUCKET_SECONDS,
-    persist: bool = True,
-) -> DataFrame:
-    """Listings for many (clock, channel) pairs at once.
+def created_by(clocks: DataFrame, ranked: DataFrame, offsets: DataFrame, bucket_seconds: int = RANK_BUCKET_SECONDS) -> DataFrame:
+    """Add ``S`` to ``clocks`` (``clock_id, subreddit, now``): how many posts of the channel exist at ``now``.
 
-    ``posts``: distinct ``subreddit, id, created_utc``.
-    ``clocks``: ``clock_id, subreddit, now, k, lower`` -- ``lower`` an
-    exclusive creation-time bound applied after the listing cap (null: none).
-    Returns ``clock_id, subreddit, id, created_utc, position``.
+    ``ranked`` and ``offsets`` are those of :func:`rank_posts`; clocks of channels without posts are left out.
     """
-    if persist:
-        # The posts, their bucket offsets and their ranks are each read several
-        # times below; computing each once (into the shared checkpoint folder)
-        # keeps the feed scan and the distinct out of every later stage.
-        workspace_root(posts.sparkSession)
-        posts = posts.checkpoint(eager=True)
-        offsets = bucket_offsets(posts, bucket_seconds).checkpoint(eager=True)
-        ranked = rank_within(posts, offsets, bucket_seconds).checkpoint(eager=True)
-    else:
-        ranked, offsets = rank_posts(posts, bucket_seconds)
     span = offsets.groupBy("subreddit").agg(F.min("bucket").alias("b_lo"), F.max("bucket").alias("b_hi"))
     q = (
         clocks.join(span, "subreddit")
@@ -169,11 +151,37 @@ def listings_at_clocks(
         .where(F.col("kind") == 1)
         .select("clock_id", "subreddit", "bucket", "upto")
     )
-    sized = (
+    return (
         q.join(seen, ["clock_id", "subreddit", "bucket"])
         .join(offsets, ["subreddit", "bucket"])
         .withColumn("S", F.coalesce("upto", "before"))
     )
+
+
+def listings_at_clocks(
+    posts: DataFrame,
+    clocks: DataFrame,
+    bucket_seconds: int = RANK_BUCKET_SECONDS,
+    persist: bool = True,
+) -> DataFrame:
+    """Listings for many (clock, channel) pairs at once.
+
+    ``posts``: distinct ``subreddit, id, created_utc``.
+    ``clocks``: ``clock_id, subreddit, now, k, lower`` -- ``lower`` an
+    exclusive creation-time bound applied after the listing cap (null: none).
+    Returns ``clock_id, subreddit, id, created_utc, position``.
+    """
+    if persist:
+        # The posts, their bucket offsets and their ranks are each read several
+        # times below; computing each once (into the shared checkpoint folder)
+        # keeps the feed scan and the distinct out of every later stage.
+        workspace_root(posts.sparkSession)
+        posts = posts.checkpoint(eager=True)
+        offsets = bucket_offsets(posts, bucket_seconds).checkpoint(eager=True)
+        ranked = rank_within(posts, offsets, bucket_seconds).checkpoint(eager=True)
+    else:
+        ranked, offsets = rank_posts(posts, bucket_seconds)
+    sized = created_by(clocks, ranked, offsets, bucket_seconds)
     candidates = sized.where(F.col("S") >= 1).select(
         "clock_id", "subreddit", "S", "lower",
         F.explode(F.sequence(F.greatest(F.col("S") - F.col("k") + 1, F.lit(1)), F.col("S"))).alias("rank"),

@@ -28,13 +28,13 @@ class StreamPaths:
         return f"{self.root}/rejects"
 
 
-def start(stream: DataFrame, batch_fn, paths: StreamPaths, trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
+def start(stream: DataFrame, batch_fn, paths: StreamPaths, trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False, output_mode: str = "append") -> StreamingQuery:
     """Start ``stream`` with a ``foreachBatch`` writer and a checkpoint.
 
     ``available_now`` processes everything landed so far and stops;
     otherwise the query runs on a processing-time trigger.
     """
-    w = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", paths.checkpoint)
+    w = stream.writeStream.outputMode(output_mode).foreachBatch(batch_fn).option("checkpointLocation", paths.checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger or DEFAULT_TRIGGER)
     return w.start()
 
