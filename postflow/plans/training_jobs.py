@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postflow.functions.flags import normalize_flag
 from postflow.operators import metrics
 from postflow.operators.features import CHANNEL, FLAG, drop_unseen, frequency_index, split_store, usable_rows
-from postflow.operators.models import FittedModel, ModelSpec, fit_indexers, fit_model
+from postflow.operators.models import FittedModel, ModelSpec, feature_stages, fit_indexers, fit_model
 from postflow.operators.sampling import class_balance, with_split
 from postflow.plans.store_jobs import summarize
 from postflow.sources.tables import read_table
@@ -223,10 +223,11 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_assemble(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 55-wide feature vector of the text length model for every training row, exploded."""
-    model, corpus = fitted_model(spark, tables_dir, ModelSpec("length", "text", "linear"))
-    features_only = PipelineModel(stages=model.pipeline.stages[:-1])
-    assembled = features_only.transform(corpus.train)
+    """The 55-wide feature vector of the text length model for every training row, exploded; no model is fitted."""
+    with Fits(spark, tables_dir) as fits:
+        corpus = fits.corpus("text")
+    stages = feature_stages(TEXT_MODELS["length"], corpus.indexers)
+    assembled = PipelineModel(stages=stages).transform(corpus.train)
     return assembled.select("_id", F.posexplode(vector_to_array("features")).alias("position", "value")).select(
         "_id", F.col("position").cast("int").alias("position"), "value"
     )
