@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
+from threading import Lock, Timer
 
 import numpy as np
 
@@ -21,8 +22,9 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _TWO_SPACES = re.compile(f"[{_SPACE}][{_SPACE}]")
 _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A worker forgets words that did not come up while it met this many others, and at once those of more characters.
-#: Idle workers keep this memory for a while, so it has to fit beside whatever runs next.
-REMEMBERED_WORDS, _LONGEST = 250_000, 64
+REMEMBERED_WORDS, _LONGEST = 600_000, 64
+#: An idle worker forgets all words after so many seconds, as it may stay alive beside whatever runs next.
+_IDLE_SECONDS = 5.0
 #: New words are encoded this many at a time, with this special token between them.
 _JOINED = 500
 _BETWEEN = "<|endoftext|>"
@@ -63,9 +65,24 @@ class WordMemory:
     def __init__(self):
         self.recent: dict = {}
         self.older: dict = {}
+        self._in_use = Lock()
+        self._when_idle = Timer(_IDLE_SECONDS, self.forget)
+
+    def forget(self) -> None:
+        with self._in_use:
+            self.recent, self.older = {}, {}
 
     def look_up(self, texts: Iterable[str]) -> list[list]:
         """For each text, what is known of each of its words."""
+        self._when_idle.cancel()
+        with self._in_use:
+            found = self._look_up(texts)
+        self._when_idle = Timer(_IDLE_SECONDS, self.forget)
+        self._when_idle.daemon = True
+        self._when_idle.start()
+        return found
+
+    def _look_up(self, texts: Iterable[str]) -> list[list]:
         cut = [cut_words(t) for t in texts]
         if len(self.recent) > REMEMBERED_WORDS:
             self.older, self.recent = self.recent, {}

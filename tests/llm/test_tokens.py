@@ -1,6 +1,7 @@
 """Encoding, counting and packing against the tokenizer library itself."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from postflow.llm import tokenizing
 from postflow.llm.byte_pairs import TextCodec, decode, encode
 from postflow.llm.packing import combine, pack
 from postflow.llm.token_counts import TokenCounter, count_tokens
@@ -113,3 +115,12 @@ def test_empty_tables(docs, byte_level):
     nothing = docs.limit(0)
     assert encode(nothing, byte_level).count() == count_tokens(nothing, byte_level).count() == 0
     assert pack(nothing, tokenizer_file("word_bpe_49k.json")).count() == 0
+
+
+def test_idle_workers_forget_words_and_learn_them_again(byte_level, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_IDLE_SECONDS", 0.2)
+    encoder, text = WordEncoder(byte_level), "some words " + "x" * 1000
+    first = encoder.encode([text])
+    assert encoder.recent and max(map(len, encoder.recent)) < 100
+    time.sleep(1)
+    assert not encoder.recent and encoder.encode([text]) == first
