@@ -6,10 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postflow.plans import feed_jobs, poll_limit_jobs, post_history_jobs
 from postflow.schemas import SUBMISSION
+from postflow.streaming import polls as poll_stream
 from postflow.streaming import posts as post_stream
 from tests.compare import assert_same_rows
 
@@ -20,6 +22,7 @@ def test_jobs_match_their_reference_sql(spark, data_dir, which):
     assert_same_rows(post_history_jobs.post_value_history(spark, tables), tables, post_history_jobs.POST_VALUE_HISTORY_SQL)
     assert_same_rows(poll_limit_jobs.needed_poll_limits(spark, tables), tables, poll_limit_jobs.NEEDED_POLL_LIMITS_SQL)
     assert_same_rows(post_stream.stream_latest_posts(spark, tables), tables, post_stream.STREAM_LATEST_POSTS_SQL)
+    assert_same_rows(poll_stream.stream_poll_matching(spark, tables), tables, poll_stream.STREAM_POLL_MATCHING_SQL)
 
 
 def test_values_at_a_time_are_those_of_the_last_fetch_before_it(spark, sf0001):
@@ -68,3 +71,26 @@ def test_stream_restarts_tracking_after_a_pause_and_resumes(spark, tmp_path):
     found = {r.id: r for r in post_stream.stream_latest_posts(spark, str(tmp_path), root=f"{tmp_path}/run", max_files_per_trigger=1).collect()}
     assert {i: (r.title, r.score, r.score_gained) for i, r in found.items()} == {"a": ("t11", 21, 1), "b": ("t14", 2, 1), "c": ("t9.5", 1, 0)}
     assert {i: (r.fetched_at - r.tracked_since).days for i, r in found.items()} == {"a": 1, "b": 14, "c": 0}
+
+
+def test_poll_matching_does_not_depend_on_files_or_restarts(spark, sf0001, tmp_path):
+    """Posts land in four files by fetch time, polls in three by start; the stream stops halfway and resumes."""
+    os.symlink(f"{sf0001}/channels.parquet", f"{tmp_path}/channels.parquet")
+    feed = spark.read.parquet(f"{sf0001}/submission_feed.parquet").withColumn("part", F.ntile(4).over(Window.orderBy("fetched_at")))
+    ticks = spark.read.parquet(f"{sf0001}/poll_ticks.parquet").withColumn("part", F.ntile(3).over(Window.orderBy("started_at")))
+
+    def land(name, rows, part):
+        rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+
+    def run():
+        return poll_stream.stream_poll_matching(spark, str(tmp_path), root=f"{tmp_path}/run", max_files_per_trigger=1)
+
+    for part in (1, 2):
+        land("submission_feed", feed, part)
+    land("poll_ticks", ticks, 1)
+    run()
+    for part in (3, 4):
+        land("submission_feed", feed, part)
+    for part in (2, 3):
+        land("poll_ticks", ticks, part)
+    assert_same_rows(run(), sf0001, poll_stream.STREAM_POLL_MATCHING_SQL)
