@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postflow.sources.stores import read_written
+
 DEFAULT_TRIGGER = "60 seconds"
+BATCH = "batch_id"
 
 
 @dataclass
@@ -45,3 +48,13 @@ def drain(query: StreamingQuery) -> None:
     exc = query.exception()
     if exc is not None:
         raise exc
+
+
+def state_before(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame:
+    """The merged state that the preceding micro-batch left in ``folder``, empty for the first one.
+
+    Only that micro-batch's files are listed and read, so the cost of a
+    micro-batch does not grow with their number. One that is replayed still
+    finds its predecessor's state.
+    """
+    return read_written(spark, f"{folder}/{BATCH}={batch_id - 1}", schema)

@@ -15,14 +15,13 @@ from pyspark.sql import types as T
 from postflow.schemas import METRIC_POINT, METRIC_POINT_COLUMNS, POST_RECORD, POST_RECORD_COLUMNS
 from postflow.sources.stores import overwrite_partitions, read_written
 from postflow.sources.tables import read_stream_table, read_table
-from postflow.streaming.common import DEFAULT_TRIGGER, StreamPaths, drain, start
+from postflow.streaming.common import BATCH, DEFAULT_TRIGGER, StreamPaths, drain, start, state_before
 from postflow.workspace import new_run_dir
 
-BATCH = "batch_id"
 _POSTS_SINK = T.StructType(
     list(POST_RECORD.fields) + [T.StructField("fetched_at", T.TimestampType()), T.StructField(BATCH, T.LongType())]
 )
-_MINUTES = T.StructType([T.StructField("minute", T.LongType()), T.StructField("newest", T.DoubleType()), T.StructField(BATCH, T.LongType())])
+_MINUTES = "minute long, newest double"
 _POINTS_SINK = T.StructType(list(METRIC_POINT.fields) + [T.StructField(BATCH, T.LongType())])
 
 
@@ -111,6 +110,13 @@ def minute_maxima(batch: DataFrame) -> DataFrame:
     return authored.groupBy(_minute("fetched_at").alias("minute")).agg(F.max("created_utc").alias("newest"))
 
 
+def record_minutes(maxima: DataFrame) -> DataFrame:
+    """The minutes whose newest post beats those of all earlier minutes; no other minute can ever set a mark."""
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    merged = maxima.groupBy("minute").agg(F.max("newest").alias("newest")).withColumn("_before", F.max("newest").over(earlier))
+    return merged.where(F.col("_before").isNull() | (F.col("newest") > F.col("_before"))).drop("_before")
+
+
 def minute_marks(batch: DataFrame, base_mark: float | None, maxima: DataFrame) -> DataFrame:
     """``batch`` plus ``mark``: the high-water mark each record is compared against.
 
@@ -140,8 +146,8 @@ def start_incremental(
     """Stream feed records into the metric store behind a high-water mark.
 
     The base metric store's mark is read once at the start. Each micro-batch
-    leaves its newest creation time per minute beside the sink, and a record
-    is compared with all earlier minutes of this and earlier micro-batches.
+    leaves the minutes that set a mark beside the sink, merged with those of
+    all earlier micro-batches, and a record is compared with all earlier minutes.
     The marks thus survive restarts, and a replayed micro-batch never filters
     itself away. A record fetched in an earlier minute than one already
     processed is compared with its own past only.
@@ -151,8 +157,9 @@ def start_incremental(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
-        overwrite_partitions(minute_maxima(batch).withColumn(BATCH, F.lit(batch_id)), minutes, [BATCH])
-        marked = minute_marks(batch, base_mark, read_written(spark, minutes, _MINUTES).where(F.col(BATCH) <= batch_id))
+        seen = state_before(spark, minutes, batch_id, _MINUTES).unionByName(minute_maxima(batch))
+        overwrite_partitions(record_minutes(seen).coalesce(1).withColumn(BATCH, F.lit(batch_id)), minutes, [BATCH])
+        marked = minute_marks(batch, base_mark, seen)
         _write_rejects(batch, batch_id, paths)
         kept = marked.where(F.col("mark").isNull() | (F.col("created_utc") > F.col("mark")))
         overwrite_partitions(metric_points(kept, measurement).withColumn(BATCH, F.lit(batch_id)), sink, [BATCH])

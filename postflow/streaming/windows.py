@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.sources.stores import overwrite_partitions, read_written
 from postflow.sources.tables import read_stream_table, read_table
-from postflow.streaming.common import DEFAULT_TRIGGER, StreamPaths, drain, start
+from postflow.streaming.common import BATCH, DEFAULT_TRIGGER, StreamPaths, drain, start, state_before
 from postflow.workspace import new_run_dir
 
 WINDOW_COLUMNS = ["window_start", "window_end", "post_count", "comment_sum", "fetch_time_mean"]
@@ -85,11 +85,7 @@ def stream_window_metrics(spark: SparkSession, tables_dir: str, delay_minutes: i
 
 
 CREATION_WINDOW_SECONDS = 600
-BATCH = "batch_id"
-_SUMS_SCHEMA = (
-    "window_start timestamp, late boolean, post_count bigint, comment_sum bigint, fetch_time_sum double, closes bigint,"
-    " newest bigint, batch_id bigint"
-)
+_SUMS = "window_start timestamp, late boolean, post_count bigint, comment_sum bigint, fetch_time_sum double, closes bigint, newest bigint, changed boolean"
 
 
 def creation_window_sums(points: DataFrame, delay_seconds: int) -> DataFrame:
@@ -110,15 +106,15 @@ def creation_window_sums(points: DataFrame, delay_seconds: int) -> DataFrame:
     )
 
 
-def merged_windows(sums: DataFrame) -> DataFrame:
-    """The metrics of each (window, late) over all micro-batches in ``sums``."""
-    return sums.groupBy("window_start", "late").agg(
-        F.sum("post_count").alias("post_count"),
-        F.sum("comment_sum").alias("comment_sum"),
-        (F.sum("fetch_time_sum") / F.sum("post_count")).alias("fetch_time_mean"),
-        F.max("closes").alias("closes"),
-        F.max(BATCH).alias("last_batch"),
-    )
+def merged_sums(sums: DataFrame) -> DataFrame:
+    """One row per (window, late) of partial sums; ``changed`` if any part is."""
+    totals = [F.sum(c).alias(c) for c in ("post_count", "comment_sum", "fetch_time_sum")]
+    return sums.groupBy("window_start", "late").agg(*totals, F.max("closes").alias("closes"), F.max("newest").alias("newest"), F.max("changed").alias("changed"))
+
+
+def _metrics(sums: DataFrame) -> DataFrame:
+    mean = (F.col("fetch_time_sum") / F.col("post_count")).alias("fetch_time_mean")
+    return sums.select("window_start", "late", "post_count", "comment_sum", mean)
 
 
 def start_late_window_metrics(
@@ -133,7 +129,7 @@ def start_late_window_metrics(
 ):
     """Metrics per window of post creation, with late points as corrections.
 
-    Every micro-batch leaves its sums in ``sums``. Windows that the newest
+    Every micro-batch leaves the sums so far in ``sums``. Windows that the newest
     write time has closed are appended to ``windows``, corrections to
     ``corrections``. A window or correction that changes is written again in
     full; the row of the newest micro-batch is the valid one. A micro-batch
@@ -142,15 +138,15 @@ def start_late_window_metrics(
     sums_dir = paths.sink("sums")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(creation_window_sums(batch, delay_seconds).withColumn(BATCH, F.lit(batch_id)), sums_dir, [BATCH])
-        seen = read_written(spark, sums_dir, _SUMS_SCHEMA).where(F.col(BATCH) <= batch_id)
-        mark, before = seen.agg(F.max("newest"), F.max(F.when(F.col(BATCH) < batch_id, F.col("newest")))).first()
-        changed = F.col("last_batch") == batch_id
-        just_closed = F.col("closes") > F.lit(before or 0)
-        merged = merged_windows(seen).withColumn(BATCH, F.lit(batch_id))
-        closed = merged.where(~F.col("late") & (F.col("closes") <= F.lit(mark or 0)) & (changed | just_closed))
-        overwrite_partitions(closed.drop("closes", "last_batch"), paths.sink("windows"), [BATCH])
-        overwrite_partitions(merged.where(F.col("late") & changed).drop("closes", "last_batch"), paths.sink("corrections"), [BATCH])
+        before = state_before(spark, sums_dir, batch_id, _SUMS)
+        own = creation_window_sums(batch, delay_seconds).withColumn("changed", F.lit(True))
+        merged = merged_sums(before.withColumn("changed", F.lit(False)).unionByName(own))
+        overwrite_partitions(merged.coalesce(1).withColumn(BATCH, F.lit(batch_id)), sums_dir, [BATCH])
+        now = state_before(spark, sums_dir, batch_id + 1, _SUMS)
+        mark, last_mark = (sums.agg(F.max("newest")).first()[0] or 0 for sums in (now, before))
+        closed = now.where(~F.col("late") & (F.col("closes") <= mark) & (F.col("changed") | (F.col("closes") > last_mark)))
+        for rows, sink in ((closed, "windows"), (now.where("late and changed"), "corrections")):
+            overwrite_partitions(_metrics(rows).withColumn(BATCH, F.lit(batch_id)), paths.sink(sink), [BATCH])
 
     points = read_stream_table(spark, tables_dir, "metric_points", max_files_per_trigger).where(F.col("measurement") == measurement)
     return start(points, write_batch, paths, trigger, available_now)
@@ -166,7 +162,8 @@ def stream_window_metrics_late(
             spark, tables_dir, paths, delay_minutes * 60, available_now=True, max_files_per_trigger=max_files_per_trigger
         )
     )
-    return merged_windows(read_written(spark, paths.sink("sums"), _SUMS_SCHEMA)).drop("closes", "last_batch")
+    sums = read_written(spark, paths.sink("sums"), f"{_SUMS}, {BATCH} bigint")
+    return _metrics(sums.where(F.col(BATCH) == sums.agg(F.max(BATCH)).scalar()))
 
 
 # Reference SQL (DuckDB, over the tables registered as views under their names).

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -20,20 +21,54 @@ def test_linear_model_equals_numpy_least_squares(spark, sf001):
     assert np.allclose(X @ coef, [r.prediction for r in rows], rtol=1e-6, atol=1e-4)
 
 
+def _f1(labels, preds):
+    """Weighted F1 by its definition."""
+    total = 0.0
+    for k in set(labels):
+        support, predicted = labels.count(k), preds.count(k)
+        tp = sum(1 for a, b in zip(labels, preds) if a == b == k)
+        total += support / len(labels) * 2 * tp / (support + predicted)
+    return total
+
+
+def test_tabular_length_error_equals_numpy_least_squares(spark, sf001):
+    spec = ModelSpec("length", "tabular", "linear")
+    model, corpus = training_jobs.fitted_model(spark, sf001, spec)
+    sides = []
+    for rows in (corpus.train, corpus.test):
+        found = model.transform(with_label(rows, spec, None)).select(vector_to_array("features").alias("f"), "label").collect()
+        sides.append((np.array([[1.0, *r.f] for r in found]), np.array([r.label for r in found])))
+    (x, y), (test_x, test_y) = sides
+    slopes = np.linalg.lstsq(x, y, rcond=None)[0]
+    report = training_jobs.length_regression_tabular(spark, sf001).first()
+    assert report.value == pytest.approx(np.sqrt(np.mean((test_x @ slopes - test_y) ** 2)), rel=1e-6)
+    assert (report.train_rows, report.test_rows) == (len(y), len(test_y))
+
+
+def test_tabular_classifiers_report_the_f1_of_their_predictions(spark, sf001):
+    reported = {}
+    for job, kind in ((training_jobs.decision_tree_classifiers, "tree"), (training_jobs.random_forest_classifiers, "forest")):
+        reported |= {(r.task, kind): r.value for r in job(spark, sf001).where("features = 'tabular'").collect()}
+    for job, task in ((training_jobs.flag_classifier_tabular, "flag"), (training_jobs.channel_classifier_tabular, "channel")):
+        reported[task, "logistic"] = job(spark, sf001).first().value
+    assert len(reported) == 6
+    floor = {r.task: r.value for r in training_jobs.weighted_f1(spark, sf001).collect()}
+    with training_jobs.Fits(spark, sf001) as fits:
+        for (task, kind), value in reported.items():
+            model, corpus = fits.model(ModelSpec(task, "tabular", kind))
+            scored = model.transform(with_label(corpus.test, model.spec, model.label_indexer)).select("label", "prediction").collect()
+            assert value == pytest.approx(_f1([r.label for r in scored], [r.prediction for r in scored]), abs=1e-9)
+            assert value >= floor[task] - 0.01
+
+
 def test_weighted_f1_recomputed_from_predictions(spark, sf001):
     model, corpus = training_jobs.fitted_model(spark, sf001, ModelSpec("channel", "text", "logistic"))
     scored = model.transform(with_label(corpus.test, model.spec, model.label_indexer)).select("label", "prediction").collect()
     labels = [r.label for r in scored]
     preds = [r.prediction for r in scored]
     n = len(labels)
-    total = 0.0
-    for k in set(labels):
-        support = labels.count(k)
-        predicted = preds.count(k)
-        tp = sum(1 for a, b in zip(labels, preds) if a == b == k)
-        total += support / n * 2 * tp / (support + predicted)
     value = training_jobs.score_value(model, corpus)
-    assert abs(value - total) < 1e-12
+    assert n and abs(value - _f1(labels, preds)) < 1e-12
 
 
 def test_feature_vector_layout(spark, sf001):
@@ -73,8 +108,6 @@ def test_decoded_labels_follow_the_category_index(spark, sf001):
 def test_saving_over_a_model_needs_overwrite(spark, sf001):
     import tempfile
 
-    import pytest
-
     model, _ = training_jobs.fitted_model(spark, sf001, training_jobs.TEXT_MODELS["flag"])
     path = tempfile.mkdtemp(prefix="postflow-model-") + "/flag"
     model.save(path)

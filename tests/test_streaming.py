@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postflow.operators.records import metric_points, post_records
 from postflow.sources.stores import overwrite_partitions
 from postflow.streaming import ingest, scoring as stream_scoring, windows
-from postflow.streaming.common import StreamPaths
+from postflow.streaming.common import StreamPaths, state_before
 
 
 def _fresh() -> StreamPaths:
@@ -187,3 +187,20 @@ def test_late_points_become_corrections_however_batches_are_cut(spark, sf0001, t
         newest_point = points.where("measurement = 'submissions'").agg(F.max("time")).first()[0]
         closed = final if late else final.where(F.col("window_start") <= F.lit(newest_point - dt.timedelta(minutes=20)))
         assert closed.exceptAll(newest).count() == 0
+
+
+def test_late_micro_batches_read_no_more_state_than_early_ones(spark, sf0001, tmp_path):
+    """Twelve files, one a micro-batch: the last one finds its predecessor's state in as many files as the second does."""
+    import os
+
+    for name in ("metric_points", "submission_feed"):
+        os.makedirs(f"{tmp_path}/{name}")
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        for part in rows.randomSplit([1.0] * 12, seed=5):
+            part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}/{name}.parquet")
+    os.symlink(f"{sf0001}/metric_points.parquet", f"{tmp_path}/submission_feed/metric_points.parquet")
+    marks, sums = _fresh(), _fresh()
+    ingest.stream_incremental(spark, f"{tmp_path}/submission_feed", root=marks.root, max_files_per_trigger=1)
+    windows.stream_window_metrics_late(spark, f"{tmp_path}/metric_points", root=sums.root, max_files_per_trigger=1)
+    for folder, schema in ((marks.sink("minutes"), "minute long"), (sums.sink("sums"), "post_count long")):
+        assert [len(state_before(spark, folder, batch, schema).inputFiles()) for batch in (0, 1, 11)] == [0, 1, 1]
