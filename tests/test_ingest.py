@@ -140,7 +140,7 @@ def test_appended_points_join_the_stored_ones_unchanged(spark, sf0001, tmp_path)
     both = ingest_jobs.metric_point_append(spark, sf0001, measurement="appended", store_dir=f"{tmp_path}/points")
     old = both.where("measurement <> 'appended'")
     assert old.exceptAll(stored).count() == 0 and stored.exceptAll(old).count() == 0
-    wanted = feed.select("id", "fetched_at", "num_comments", F.length("title").cast("long"), F.regexp_replace("title", "'", "\\\\'"))
+    wanted = feed.select("id", "fetched_at", "num_comments", F.length("title").cast("long"), F.replace("title", F.lit("'"), F.lit("''")))
     new = both.where("measurement = 'appended'").select("post_id", "time", "num_comments", "post_title_length", "post_title")
     assert new.exceptAll(wanted).count() == 0 and wanted.exceptAll(new).count() == 0
 
