@@ -7,8 +7,7 @@ types and Parquet reads only the columns a job selects.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,12 +36,16 @@ def read_stream_table(spark: SparkSession, tables_dir: str, name: str, max_files
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)
-    if _is_local_file(path):
+    if _is_single_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
     # A table landed as a folder of part files: watch the folder itself.
     return reader.parquet(path)
 
 
-def _is_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in local and os.path.isfile(local)
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a table is one file instead of a folder of part files, in any store that Spark reads."""
+    try:
+        files = spark.read.schema("none string").parquet(path).inputFiles()
+    except AnalysisException:  # nothing has landed yet
+        return False
+    return len(files) == 1 and files[0].endswith("/" + path.rsplit("/", 1)[-1])
