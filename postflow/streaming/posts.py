@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postflow.sources.stores import overwrite_partitions, read_written
 from postflow.sources.tables import read_stream_table
@@ -18,49 +14,32 @@ from postflow.workspace import new_run_dir
 IDLE_DAYS = 7.0
 #: Records arrive in the order of their fetches; this much disorder is tolerated before state is dropped.
 DISORDER = "10 minutes"
-_TRACKED = "tracked_since long, first_score long, first_comments long, fetched_at long, score long, num_comments long, subreddit string, title string"
-_UPDATE = f"id string, {_TRACKED}"
-
-
-def _tracking(idle_us: int):
-    """Bring a post's state up to date with new records, and forget it when it was not fetched for too long."""
-
-    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        since = first_score = first_comments = last = score = comments = subreddit = title = None
-        if state.exists:
-            since, first_score, first_comments, last, score, comments, subreddit, title = state.get
-        records = pd.concat(batches).sort_values("at", kind="stable")
-        for at, new_score, new_comments, channel, name in zip(*(records[c].tolist() for c in ("at", "score", "num_comments", "subreddit", "title"))):
-            if last is None or at > last + idle_us:
-                since, first_score, first_comments = at, new_score, new_comments
-            elif at == since:
-                first_score, first_comments = min(first_score, new_score), min(first_comments, new_comments)
-            if last is None or at > last:
-                last, score, comments, subreddit, title = at, new_score, new_comments, channel, name
-            elif at == last:
-                score, comments = max(score, new_score), max(comments, new_comments)
-        values = (since, first_score, first_comments, last, score, comments, subreddit, title)
-        state.update(values)
-        state.setTimeoutTimestamp((last + idle_us) // 1000 + 1)
-        yield pd.DataFrame([(*key, *values)], columns=[c.split(" ")[0] for c in _UPDATE.split(", ")])
-
-    return track
+_SPAN = (
+    "id string, first_score struct<at: long, value: long>, first_comments struct<at: long, value: long>, "
+    "score struct<at: long, value: long>, num_comments struct<at: long, value: long>, post struct<at: long, subreddit: string, title: string>"
+)
+
+
+def _idle_us(idle_days: float) -> int:
+    return int(idle_days * 86_400_000_000)
 
 
 def start_latest_posts(
     feed: DataFrame, paths: StreamPaths, idle_days: float = IDLE_DAYS, trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False
 ) -> StreamingQuery:
-    """Write each micro-batch's updated posts to the ``posts`` sink; a post's newest update is its current row.
+    """Write each micro-batch's updated posts to the ``posts`` sink, from which :func:`current_posts` reads.
 
-    State is kept for posts fetched within the last ``idle_days`` only. A
+    A post's first and last values are kept per span of ``idle_days``. No pause
+    inside a span can end its tracking, so spans only have to be joined when
+    they are read, and the state of a span is dropped once it has passed. A
     replayed micro-batch replaces its own updates.
     """
     records = feed.withWatermark("fetched_at", DISORDER).withColumn("at", F.unix_micros("fetched_at"))
-    tracked = records.select("id", "fetched_at", "at", "score", "num_comments", "subreddit", "title").groupBy("id")
-    updates = tracked.applyInPandasWithState(_tracking(int(idle_days * 86_400_000_000)), _UPDATE, _TRACKED, "update", GroupStateTimeout.EventTimeTimeout)
+    score, comments = (F.struct("at", F.col(c).cast("long").alias("value")) for c in ("score", "num_comments"))
+    updates = records.groupBy("id", F.window("fetched_at", f"{max(1, _idle_us(idle_days))} microseconds")).agg(
+        F.min(score).alias("first_score"), F.min(comments).alias("first_comments"),
+        F.max(score).alias("score"), F.max(comments).alias("num_comments"), F.max(F.struct("at", "subreddit", "title")).alias("post"),
+    ).drop("window")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         overwrite_partitions(batch.withColumn("batch", F.lit(batch_id)), paths.sink("posts"), ["batch"])
@@ -68,14 +47,28 @@ def start_latest_posts(
     return start(updates, write, paths, trigger, available_now, output_mode="update")
 
 
-def current_posts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """One row per post ever fetched: its current values, since when it is tracked, and what it gained since."""
-    updates = read_written(spark, paths.sink("posts"), f"{_UPDATE}, batch long")
-    columns = [c for c in updates.columns if c not in ("id", "batch")]
-    newest = updates.groupBy("id").agg(F.max(F.struct("batch", *columns)).alias("r")).select("id", "r.*")
+def current_posts(spark: SparkSession, paths: StreamPaths, idle_days: float = IDLE_DAYS) -> DataFrame:
+    """One row per post ever fetched: its current values, since when it is tracked, and what it gained since.
+
+    ``idle_days`` is that of the stream. An update that a later one replaces
+    lies within it and changes nothing.
+    """
+    spans = read_written(spark, paths.sink("posts"), _SPAN)
+    in_order = Window.partitionBy("id").orderBy("first_score.at")
+    known_until = F.max("post.at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = known_until.isNull() | (F.col("first_score.at") > known_until + _idle_us(idle_days))
+    tracked = spans.withColumn("begins", F.when(begins, F.col("first_score.at"))).withColumn(
+        "since", F.max("begins").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    newest = tracked.groupBy("id").agg(
+        F.max("since").alias("since"), F.max("score").alias("score"), F.max("num_comments").alias("num_comments"), F.max("post").alias("post"),
+        *[F.min(F.struct(-F.col("since"), F.col(c))).getField(c).alias(c) for c in ("first_score", "first_comments")],
+    )
     return newest.select(
-        "id", "subreddit", "title", F.timestamp_micros("fetched_at").alias("fetched_at"), F.timestamp_micros("tracked_since").alias("tracked_since"),
-        "score", "num_comments", (F.col("score") - F.col("first_score")).alias("score_gained"), (F.col("num_comments") - F.col("first_comments")).alias("comments_gained"),
+        "id", "post.subreddit", "post.title", F.timestamp_micros("post.at").alias("fetched_at"), F.timestamp_micros("since").alias("tracked_since"),
+        F.col("score.value").alias("score"), F.col("num_comments.value").alias("num_comments"),
+        (F.col("score.value") - F.col("first_score.value")).alias("score_gained"),
+        (F.col("num_comments.value") - F.col("first_comments.value")).alias("comments_gained"),
     )
 
 
@@ -88,7 +81,7 @@ def stream_latest_posts(
     """
     paths = StreamPaths(root or new_run_dir(spark, "stream_latest_posts"))
     drain(start_latest_posts(read_stream_table(spark, tables_dir, "submission_feed", max_files_per_trigger), paths, idle_days, available_now=True))
-    return current_posts(spark, paths)
+    return current_posts(spark, paths, idle_days)
 
 
 STREAM_LATEST_POSTS_SQL = """

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from postflow.plans import feed_jobs, poll_limit_jobs, post_history_jobs
 from postflow.schemas import SUBMISSION
+from postflow.sources.tables import read_stream_table
 from postflow.streaming import polls as poll_stream
 from postflow.streaming import posts as post_stream
+from postflow.streaming.common import StreamPaths, drain
 from tests.compare import assert_same_rows
 
 
@@ -73,6 +75,25 @@ def test_stream_restarts_tracking_after_a_pause_and_resumes(spark, tmp_path):
     assert {i: (r.fetched_at - r.tracked_since).days for i, r in found.items()} == {"a": 1, "b": 14, "c": 0}
 
 
+def test_state_is_aggregated_by_spark_and_dropped_once_a_post_is_idle(spark, tmp_path):
+    """Made-up fetches of 50 posts on one day, then of one a month later; a record that arrives slightly late still counts."""
+    start, paths = dt.datetime(2026, 4, 1, 12, tzinfo=dt.timezone.utc), StreamPaths(f"{tmp_path}/run")
+
+    def run(fetches):
+        rows = [(i, "u", None, "Chan", "t", "", score, 0, 0, False, score, 0, 0.0, 0.1, start + dt.timedelta(minutes=minute)) for i, minute, score in fetches]
+        spark.createDataFrame(rows, SUBMISSION).coalesce(1).write.mode("append").parquet(f"{tmp_path}/submission_feed.parquet")
+        query = post_stream.start_latest_posts(read_stream_table(spark, str(tmp_path), "submission_feed"), paths, available_now=True)
+        drain(query)
+        (state,) = query.lastProgress["stateOperators"]
+        return state["operatorName"], state["numRowsTotal"]
+
+    assert run([(f"p{i}", 5, i) for i in range(50)]) == ("stateStoreSave", 50)
+    run([("p7", 0, 3)])
+    assert run([("late", 30 * 24 * 60, 1)]) == ("stateStoreSave", 1)
+    found = {r.id: r for r in post_stream.current_posts(spark, paths).collect()}
+    assert len(found) == 51 and (found["p7"].score, found["p7"].score_gained) == (7, 4)
+
+
 def test_poll_matching_does_not_depend_on_files_or_restarts(spark, sf0001, tmp_path):
     """Posts land in four files by fetch time, polls in three by start; the stream stops halfway and resumes."""
     os.symlink(f"{sf0001}/channels.parquet", f"{tmp_path}/channels.parquet")
