@@ -163,7 +163,7 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
         counted.unpersist()
     finally:
         sample.unpersist()
-    return Detector(ordinary, toxic, usual, model.coefficients.tolist(), model.intercept + log(rate[0] / rate[1]))
+    return Detector(ordinary, toxic, usual, model.coefficients.toArray().tolist(), model.intercept + log(rate[0] / rate[1]))
 
 
 def score(docs: DataFrame, detector: Detector | None, least_score: float = 0.3) -> DataFrame:
