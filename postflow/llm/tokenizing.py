@@ -21,12 +21,14 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0  -     　"
 _TWO_SPACES = re.compile(f"[{_SPACE}][{_SPACE}]")
 _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: Latin letters, whose lower case does not depend on their neighbours, and the punctuation after them.
+_PLAIN_WORD = re.compile(r"[ \n]*([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 #: A worker forgets words that did not come up while it met this many others, and at once those of more characters.
 REMEMBERED_WORDS, _LONGEST = 600_000, 64
 #: An idle worker forgets all words after so many seconds, as it may stay alive beside whatever runs next.
 _IDLE_SECONDS = 5.0
 #: New words are encoded this many at a time, with this special token between them.
-_JOINED = 500
+_JOINED = 100
 _BETWEEN = "<|endoftext|>"
 
 
@@ -112,13 +114,42 @@ class WordEncoder(WordMemory):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.between = self.tokenizer.token_to_id(_BETWEEN)
+        self.ends_word = self._word_ends()
+
+    def _word_ends(self) -> np.ndarray | None:
+        """For each id whether it ends a word, if the vocabulary marks that and ignores case and whitespace; else None."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        written, plain = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("\n Ab,", "ab ,"))
+        if not suffix or written != plain:
+            return None
+        vocabulary = self.tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's ids as packed little-endian unsigned 32-bit numbers."""
         return [b"".join(ids) for ids in self.look_up(texts)]
 
+    def _learn_plain(self, keys: list[str]) -> list[str]:
+        """Learn plain words from their small letters and their punctuation, which many words share; returns the other keys."""
+        words = [word for word in map(_PLAIN_WORD.fullmatch, keys) if word]
+        letters, marks = [word[1].lower() for word in words], [word[2] for word in words]
+        parts = {part: self.recent.get(part) for part in {*letters, *marks}} | {"": b""}
+        new = [part for part, ids in parts.items() if ids is None]
+        groups = [new[i : i + _JOINED] for i in range(0, len(new), _JOINED)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(list(map(" ".join, groups)), add_special_tokens=False)):
+            ids = np.array(encoded.ids, dtype="<u4")
+            packed, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            parts.update(zip(group, [packed[i:j] for i, j in zip([0, *ends], ends)], strict=True))
+        plain = {word[0]: parts[a] + parts[b] for word, a, b in zip(words, letters, marks)}
+        self.recent.update(plain)
+        return [key for key in keys if key not in plain]
+
     def _learn(self, keys: list[str]) -> None:
         """Encode new words, many in one call, told apart by a special token between them."""
+        if self.ends_word is not None:
+            keys = self._learn_plain(keys)
         if self.between is None:
             groups = [[key] for key in keys]
         else:

@@ -63,6 +63,36 @@ def test_remembered_words_give_the_library_ids(name):
     check()
 
 
+def test_words_that_differ_in_case_and_punctuation_are_encoded_once(monkeypatch):
+    path = tokenizer_file("word_bpe_49k.json")
+    encoder, encoded = WordEncoder(path), []
+
+    class Recording:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    library = encoder.tokenizer
+    monkeypatch.setattr(encoder, "tokenizer", Recording())
+    encoder.encode([" señorío , !? straße"])
+    encoded.clear()
+    text = "Señorío, SEÑORÍO!?\nseñorío,  Straße!? STRAßE"
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == _ids(path, text)
+    assert encoded == []
+
+
+def test_letters_and_punctuation_give_the_library_ids():
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.sampled_from([*"aZéÉßÿµª×²İΣ_'’.,<|>\x1c\x00 \n", "'s", "endoftext", "</w>", "́"]), max_size=40).map("".join))
+    def check(text):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == ids
+
+    check()
+
+
 def test_counts_equal_the_library(byte_level):
     counter, tokenizer = TokenCounter(byte_level), Tokenizer.from_file(byte_level)
 
