@@ -6,7 +6,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from postflow.operators.embedding import pooled_vectors
 from postflow.plans import dashboard_jobs, feed_jobs, least_squares_jobs, store_jobs
 
 
@@ -66,3 +68,14 @@ SCANS = [
 @pytest.mark.parametrize("job, most", SCANS, ids=[j.__name__ for j, _ in SCANS])
 def test_points_are_not_read_more_often_than_needed(spark, sf0001, job, most):
     assert 1 <= _scans(job(spark, sf0001)) <= most
+
+
+def test_each_token_takes_its_vector_along_as_one_column(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "b")], "id int, text string")
+    vocab = spark.createDataFrame([("a", [1.0] * 50), ("b", [3.0] * 50)], "token string, vector array<double>")
+    pooled = pooled_vectors(docs, ["id"], F.col("text"), vocab)
+    assert dict(pooled.collect()) == {1: [2.0] * 50, 2: [3.0] * 50}
+    node = pooled._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    assert node.output().size() <= 4
